@@ -23,6 +23,8 @@ from __future__ import annotations
 from html.parser import HTMLParser
 from urllib.parse import urldefrag, urljoin
 
+import pandas as pd
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -280,8 +282,6 @@ def explode_elements(parsed: DataFrame, key: str, keep=None, text: bool = True)
 
 def resolve_udf():
     """``resolve(base, href)`` as a vectorised pandas UDF."""
-    import pandas as pd
-
     @F.pandas_udf(T.StringType())
     def resolve(base: pd.Series, href: pd.Series) -> pd.Series:
         return pd.Series(
