@@ -1,13 +1,15 @@
 """Text jobs: lemma sets, dictionary matching, keyword hits and chunking.
 
-All of these run as JVM expressions and joins over the page text column;
-no Python runs after the page pass.
+These run as JVM expressions and joins over the page text column; only
+the greedy chunker, a sequential fold, is a pandas UDF.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from netsift.functions.text import WORD_PATTERN, tokens, ustrip
 
@@ -82,38 +84,32 @@ def keyword_hits(texts: DataFrame, key: str, keywords: DataFrame, text_col: str
     return folded.join(F.broadcast(kw), F.instr(F.col("_tf"), F.col("_kf")) > 0).drop("_tf", "_kf")
 
 
-def chunk_words(text_col: str = "text", limit: int = 10000):
-    """Greedy word chunks of a text as an array of strings.
-
-    Words are the pieces of the text split on single spaces.  Each word's
-    length is added to a counter; the word joins the current chunk; once the
-    counter exceeds ``limit`` the chunk closes and the counter restarts at 0.
-    The fold carries (closed chunk ends, counter) through the word list with
-    ``aggregate``, so it is one JVM expression per row.
+def split_chunks(text: str, limit: int) -> list[str]:
+    """Greedy word chunks of one text (see ``chunk_words``)."""
+    chunks, current, count = [], [], 0
+    for word in text.split(" "):
+        current.append(word)
+        count += len(word)
+        if count > limit:
+            chunks.append(" ".join(current))
+            current, count = [], 0
+    if current:
+        chunks.append(" ".join(current))
+    return chunks
+
+
+def chunk_words(text_col: str = "text", limit: int = 10000) -> Column:
+    """Greedy word chunks of a text column, as an array of strings.
+
+    Words are the pieces of the text split on single spaces (empty pieces
+    kept).  Each word's length is added to a counter and the word joins the
+    current chunk; once the counter exceeds ``limit`` the chunk closes and
+    the counter restarts at 0.  The counter reset makes this a sequential
+    fold, so it runs as an Arrow-batched pandas UDF, one pass per text.
     """
-    words = F.split(F.col(text_col), " ", -1)
-    lengths = F.transform(words, lambda w: F.length(w))
-    n = F.size(words)
-    # ends: 1-based index of the last word of every closed chunk
-    init = F.struct(F.array().cast("array<int>").alias("ends"), F.lit(0).alias("cnt"))
-    idx = F.sequence(F.lit(1), n)
-
-    def step(acc, i):
-        cnt = acc["cnt"] + F.element_at(lengths, i)
-        closes = cnt > F.lit(limit)
-        return F.struct(
-            F.when(closes, F.concat(acc["ends"], F.array(i))).otherwise(acc["ends"]).alias("ends"),
-            F.when(closes, F.lit(0)).otherwise(cnt).alias("cnt"),
-        )
-
-    folded = F.aggregate(idx, init, step)
-    ends = folded["ends"]
-    # a final chunk that did not close by itself
-    all_ends = F.when(
-        (F.size(ends) == 0) | (F.element_at(ends, -1) < n), F.concat(ends, F.array(n))
-    ).otherwise(ends)
-    starts = F.concat(F.array(F.lit(1)), F.transform(F.slice(all_ends, 1, F.size(all_ends) - 1), lambda e: e + 1))
-    return F.transform(
-        F.arrays_zip(starts.alias("s"), all_ends.alias("e")),
-        lambda z: F.array_join(F.slice(words, z["s"], z["e"] - z["s"] + 1), " "),
-    )
+
+    @F.pandas_udf(T.ArrayType(T.StringType()))
+    def chunks(texts: pd.Series) -> pd.Series:
+        return pd.Series([None if t is None else split_chunks(t, limit) for t in texts])
+
+    return chunks(F.col(text_col))
