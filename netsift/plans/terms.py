@@ -126,3 +126,33 @@ def write_profile(profile: DataFrame, matrix: DataFrame, out_dir: str) -> None:
     """Write the long profile and the group-by-term matrix as Parquet tables."""
     profile.write.mode("overwrite").parquet(f"{out_dir}/profile")
     matrix.write.mode("overwrite").parquet(f"{out_dir}/matrix")
+
+
+# --- clustering of the group profiles ---------------------------------------------
+
+def kmeans_term_profiles(spark: SparkSession, root: str, k: int = 4) -> DataFrame:
+    """Cities grouped into k clusters by Euclidean k-means on their term profiles."""
+    from netsift.operators import cluster
+
+    return cluster.kmeans(frequency_matrix(spark, root), k)
+
+
+def ward_clusters(spark: SparkSession, root: str, k: int = 4) -> DataFrame:
+    """Bottom-up Ward clustering of the cities' term profiles, cut at k clusters."""
+    from netsift.operators import cluster
+
+    return cluster.ward(group_term_profile(spark, root), k)
+
+
+def spectral_clusters(spark: SparkSession, root: str, k: int = 4) -> DataFrame:
+    """Clusters of the cities' nearest-neighbour graph by power iteration."""
+    from netsift.operators import cluster
+
+    return cluster.spectral(group_term_profile(spark, root), k)
+
+
+def pca_project(spark: SparkSession, root: str) -> DataFrame:
+    """Two-dimensional principal component coordinates of the cities' term profiles."""
+    from netsift.operators import cluster
+
+    return cluster.pca_project(frequency_matrix(spark, root))
