@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from netsift.operators import graph as gr
-from netsift.session import ensure_checkpoint_dir
+from netsift.session import ensure_checkpoint_dir, materialize
 
 
 def number_by_least(labels: DataFrame, key: str = "grp", label: str = "label") -> DataFrame:
@@ -32,7 +32,9 @@ def number_by_least(labels: DataFrame, key: str = "grp", label: str = "label") -
     return labels.join(ids, label).select(key, "cluster")
 
 
-def kmeans(matrix: DataFrame, k: int = 4, seed: int = 0, max_iter: int = 200) -> DataFrame:
+def kmeans(
+    matrix: DataFrame, k: int = 4, seed: int = 0, max_iter: int = 200, max_seeds: int = 20
+) -> DataFrame:
     """``(grp, cluster)`` by Euclidean k-means on the frequency vectors.
 
     Run to convergence (tolerance 0), so the assignment is a fixed point of
@@ -41,8 +43,20 @@ def kmeans(matrix: DataFrame, k: int = 4, seed: int = 0, max_iter: int = 200) ->
     ensure_checkpoint_dir(matrix.sparkSession)
     # MLlib passes over its input many times: materialise the small matrix once.
     data = matrix.select("grp", array_to_vector("freqs").alias("features")).checkpoint()
-    model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, featuresCol="features").fit(data)
-    labels = model.transform(data).select("grp", F.col("prediction").alias("label"))
+    # k clusters cannot all be filled by fewer distinct vectors.
+    n_distinct = matrix.select(F.col("freqs")).distinct().count()
+    k_fit = max(min(k, n_distinct), 1)
+    if k_fit == 1:
+        return number_by_least(data.select("grp", F.lit(0).alias("label")))
+    labels = None
+    for attempt in range(max_seeds):
+        model = KMeans(
+            k=k_fit, seed=seed + attempt, maxIter=max_iter, tol=0.0, featuresCol="features"
+        ).fit(data)
+        labels = model.transform(data).select("grp", F.col("prediction").alias("label"))
+        # a seeding that leaves a cluster empty is retried with the next seed
+        if labels.select("label").distinct().count() == k_fit:
+            break
     return number_by_least(labels)
 
 
@@ -92,7 +106,8 @@ def ward(profile: DataFrame, k: int = 4, max_rounds: int = 100_000) -> DataFrame
         from_b = nearest.filter(F.col("me") == F.col("best.b")).select("best")
         mutual = from_a.join(from_b, "best").select(
             F.col("best.a").alias("a"), F.col("best.b").alias("b"), F.col("best.cost").alias("cost")
-        ).checkpoint()
+        )
+        mutual = materialize(mutual, "ward-merges")
         n_merged = mutual.count()
         if n_merged == 0:
             raise RuntimeError("no mutual nearest pair found")
@@ -104,9 +119,9 @@ def ward(profile: DataFrame, k: int = 4, max_rounds: int = 100_000) -> DataFrame
             cent.join(moved, "cid")
             .groupBy(F.col("new").alias("cid"), "term")
             .agg((F.sum(F.col("value") * F.col("n")) / F.sum("n")).alias("value"))
-            .checkpoint()
         )
-        sizes = moved.groupBy(F.col("new").alias("cid")).agg(F.sum("n").alias("n")).checkpoint()
+        cent = materialize(cent, "ward-centroids")
+        sizes = materialize(moved.groupBy(F.col("new").alias("cid")).agg(F.sum("n").alias("n")), "ward-sizes")
         clusters -= n_merged
     all_merges = merges[0] if merges else spark.createDataFrame([], "a string, b string, cost double")
     for m in merges[1:]:

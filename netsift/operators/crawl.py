@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from netsift.functions.urls import url_path
-from netsift.session import ensure_checkpoint_dir
+from netsift.session import ensure_checkpoint_dir, materialize
 
 
 def reach(seeds: DataFrame, links: DataFrame, fetched: DataFrame, depth: int) -> DataFrame:
@@ -48,10 +48,11 @@ def reach(seeds: DataFrame, links: DataFrame, fetched: DataFrame, depth: int) ->
         frontier = best.select(
             "seed", "url", F.lit(hop).alias("hops"), F.col("b.path").alias("path"),
             F.col("b.positions").alias("positions"),
-        ).checkpoint()
+        )
+        frontier = materialize(frontier, "crawl-frontier")
         if frontier.isEmpty():
             break
-        reached = reached.unionByName(frontier).checkpoint()
+        reached = materialize(reached.unionByName(frontier), "crawl-reached")
     return reached.join(fetched.select("url").distinct().withColumn("fetched", F.lit(True)), "url", "left").select(
         "seed", "url", F.col("hops").cast("int"), "path", "positions",
         F.coalesce("fetched", F.lit(False)).alias("fetched"),

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from netsift.session import ensure_checkpoint_dir
+from netsift.session import ensure_checkpoint_dir, materialize
 
 # Rounds after which an iterative job is reported as not converging.
 MAX_ROUNDS = 200
@@ -144,10 +144,11 @@ def bfs_forest(vertices: DataFrame, pairs: DataFrame) -> DataFrame:
         frontier = nxt.select(
             F.col("dst").alias("vertex"), "p.root", F.lit(level).alias("level"),
             F.col("p.src").alias("parent"), F.concat("p.path", F.array("dst")).alias("path"),
-        ).checkpoint()
+        )
+        frontier = materialize(frontier, "bfs-frontier")
         if frontier.isEmpty():
             break
-        forest = forest.unionByName(frontier).checkpoint()
+        forest = materialize(forest.unionByName(frontier), "bfs-forest")
     return forest
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from netsift.operators import graph as gr
-from netsift.session import ensure_checkpoint_dir
+from netsift.session import ensure_checkpoint_dir, materialize
 from netsift.sources import wiki as wk
 from netsift.sources.tables import read_table
 
@@ -125,14 +125,16 @@ def link_walk(responses: DataFrame, seed: str, lang: str = DEFAULT_LANG, fan_out
         cand = cand.withColumn("_r", F.row_number().over(first)).filter("_r = 1").drop("_r")
         take = cand.orderBy("pv", "pos").limit(budget - count)
         order = Window.orderBy("pv", "pos")
-        new = take.withColumn("visit", (F.row_number().over(order) + count - 1).cast("int")).checkpoint()
+        new = materialize(take.withColumn("visit", (F.row_number().over(order) + count - 1).cast("int")), "walk-new")
         n_new = new.count()
         if n_new == 0:
             break
         level += 1
         frontier = new.select("key", "visit", F.lit(level).alias("level"))
-        visited = visited.unionByName(frontier).checkpoint()
-        edges = edges.unionByName(new.select("src", "dst", F.lit(level).alias("depth"), "visit")).checkpoint()
+        visited = materialize(visited.unionByName(frontier), "walk-visited")
+        edges = materialize(
+            edges.unionByName(new.select("src", "dst", F.lit(level).alias("depth"), "visit")), "walk-edges"
+        )
         count += n_new
     nodes = visited.join(arts, "key", "left").select(
         "key", "visit", "level", "title", (F.size(F.coalesce("links", F.array())) > 0).alias("expanded")

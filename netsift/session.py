@@ -13,7 +13,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _DEFAULTS = {
     "spark.sql.shuffle.partitions": "8",
@@ -25,6 +25,7 @@ _DEFAULTS = {
     # Pages can be large; keep Arrow batches handed to Python workers small.
     "spark.sql.execution.arrow.maxRecordsPerBatch": "512",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -68,3 +69,17 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unused path under the shared checkpoint folder for job tables."""
     base = ensure_checkpoint_dir(spark)
     return os.path.join(base, f"{name}-{uuid.uuid4().hex}")
+
+
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write ``df`` as a Parquet table under the shared checkpoint folder and read it back.
+
+    Iterative jobs whose state at step i depends on several states of step
+    i-1 use this instead of ``checkpoint()``: the re-read table starts a
+    fresh logical plan, so planning time stays flat over the rounds, and a
+    lost executor recomputes at most one round.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.mode("error").parquet(path)
+    return spark.read.parquet(path)
