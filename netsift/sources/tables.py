@@ -74,3 +74,13 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
     return reader.parquet(table_path(root, name))
+
+
+def stream_path(root: str, name: str) -> str:
+    """The path of a stored table for the file stream source.
+
+    The stream source takes a folder or a glob, not a single file, so the
+    table is named as a one-choice glob; it matches the table whether it is
+    stored as one Parquet file or as a folder of them.
+    """
+    return f"{root.rstrip('/')}/{{{name}.parquet}}"
