@@ -127,3 +127,19 @@ class CurrentPagesTable:
             "append"
         ).parquet(self.ledger_dir)
         return True
+
+
+# The current-page table of a whole snapshots table, stated in SQL.
+CURRENT_PAGES_SQL = """
+WITH ok AS (
+  SELECT * FROM snapshots
+  WHERE status = 200 AND ((html IS NOT NULL AND length(html) > 0) OR content IS NOT NULL)
+), best AS (
+  SELECT url, arg_max(snap_id, (fetched_at, snap_id)) AS snap_id FROM ok GROUP BY url
+), seen AS (
+  SELECT url, CAST(count(*) AS BIGINT) AS n_fetches, min(fetched_at) AS first_seen
+  FROM snapshots GROUP BY url
+)
+SELECT b.url, s.snap_id, s.fetched_at, s.content_type, s.html, s.content, n.n_fetches, n.first_seen
+FROM best b JOIN snapshots s ON s.snap_id = b.snap_id JOIN seen n ON n.url = b.url
+"""

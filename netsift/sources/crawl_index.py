@@ -147,14 +147,14 @@ LATEST_CAPTURE_SQL = """
 WITH usable AS (
   SELECT * FROM crawl_index
   WHERE status = '200'
-    AND regexp_matches(offset, '^[0-9]+$') AND TRY_CAST(offset AS BIGINT) IS NOT NULL
+    AND regexp_matches("offset", '^[0-9]+$') AND TRY_CAST("offset" AS BIGINT) IS NOT NULL
     AND regexp_matches(length, '^[0-9]+$') AND TRY_CAST(length AS BIGINT) IS NOT NULL
     AND TRY_CAST(length AS BIGINT) > 0
 )
 SELECT crawl, url, max(seq) AS seq,
        arg_max(timestamp, seq) AS timestamp,
        arg_max(filename, seq) AS filename,
-       CAST(arg_max(offset, seq) AS BIGINT) AS offset,
+       CAST(arg_max("offset", seq) AS BIGINT) AS "offset",
        CAST(arg_max(length, seq) AS BIGINT) AS length,
        CAST(count(*) AS BIGINT) AS n_lines
 FROM usable GROUP BY crawl, url
@@ -165,7 +165,7 @@ HOST_CAPTURE_STATS_SQL = """
 WITH l AS (
   SELECT crawl, lower(regexp_extract(url, '^[A-Za-z][A-Za-z0-9+.\\-]*://([^/?#]*)', 1)) AS host,
          url, timestamp,
-         (regexp_matches(offset, '^[0-9]+$') AND TRY_CAST(offset AS BIGINT) IS NOT NULL
+         (regexp_matches("offset", '^[0-9]+$') AND TRY_CAST("offset" AS BIGINT) IS NOT NULL
           AND regexp_matches(length, '^[0-9]+$') AND TRY_CAST(length AS BIGINT) IS NOT NULL) AS rok,
          status
   FROM crawl_index
