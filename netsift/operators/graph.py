@@ -188,21 +188,35 @@ def cycle_basis(vertices: DataFrame, pairs: DataFrame) -> DataFrame:
 
 # --- ego networks -------------------------------------------------------------------------
 
-def ego_edges(friends: DataFrame, adjacency: DataFrame) -> DataFrame:
+def ego_edges(friends: DataFrame, pairs: DataFrame) -> DataFrame:
     """``(ego, a, b)`` with ``a < b``: friend pairs of an ego joined by an edge.
 
-    ``friends(ego, friend)``; ``adjacency(src, dst)`` holds both directions
-    of every edge.  Each friend's neighbours are joined to it and kept when
-    they are also the ego's friends (a semi join), which lists wedges rather
-    than all friend pairs of an ego.
+    ``friends(ego, friend)`` are distinct list memberships without self
+    references; ``pairs(a, b)`` the distinct undirected edges.  Each edge is
+    expanded from its endpoint that fewer egos list (ties by id) and kept
+    where the ego also lists the other endpoint (a semi join).  The rows
+    made are the sum over edges of the smaller membership count, so a user
+    that appears in every list costs nothing extra for its own edges; the
+    plain expansion of every friend's adjacency would repeat a hot user's
+    whole neighbourhood once per ego listing it.
     """
-    wedges = friends.select("ego", F.col("friend").alias("src")).join(adjacency, "src")
-    inside = wedges.join(
-        friends.select("ego", F.col("friend").alias("dst")), ["ego", "dst"], "left_semi"
+    members = friends.groupBy(F.col("friend").alias("v")).agg(F.count(F.lit(1)).alias("m"))
+    # edges with an endpoint in no list belong to no ego network (inner joins)
+    p = (
+        pairs.select("a", "b")
+        .join(members.select(F.col("v").alias("a"), F.col("m").alias("ma")), "a")
+        .join(members.select(F.col("v").alias("b"), F.col("m").alias("mb")), "b")
     )
-    return inside.filter(F.col("src") < F.col("dst")).select(
-        "ego", F.col("src").alias("a"), F.col("dst").alias("b")
-    ).distinct()
+    a_first = (F.col("ma") < F.col("mb")) | ((F.col("ma") == F.col("mb")) & (F.col("a") < F.col("b")))
+    oriented = p.select(
+        F.when(a_first, F.col("a")).otherwise(F.col("b")).alias("x"),
+        F.when(a_first, F.col("b")).otherwise(F.col("a")).alias("y"),
+    )
+    expanded = oriented.join(friends.select("ego", F.col("friend").alias("x")), "x")
+    inside = expanded.join(
+        friends.select("ego", F.col("friend").alias("y")), ["ego", "y"], "left_semi"
+    )
+    return inside.select("ego", F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
 
 
 def ego_neighbours(friends: DataFrame, edges: DataFrame) -> DataFrame:

@@ -115,3 +115,20 @@ def test_ego_component_stats_consistent(spark, request, folder):
         assert r.n_components <= r.n_vertices
         assert (r.largest >= 1) == (r.n_vertices >= 1)
         assert r.n_edges <= r.n_vertices * (r.n_vertices - 1) // 2
+
+
+@pytest.mark.parametrize("folder", ["sf_small", "sf_odd"])
+def test_ego_networks_match_brute_force(spark, request, folder):
+    root = request.getfixturevalue(folder)
+    arcs = {(r.src, r.dst) for r in friends.friend_arcs(spark, root).collect()}
+    lists = defaultdict(set)
+    for s, d in arcs:
+        lists[s].add(d)
+    want = {}
+    for ego, members in lists.items():
+        for f in members:
+            want[(ego, f)] = sorted(
+                g for g in members if g != f and ((f, g) in arcs or (g, f) in arcs)
+            )
+    got = {(r.ego, r.friend): list(r.neighbours) for r in friends.friend_ego_networks(spark, root).collect()}
+    assert got == want
