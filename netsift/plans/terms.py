@@ -8,7 +8,7 @@ the share of its listed results whose page matches.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from netsift.operators import text as tx
@@ -51,12 +51,21 @@ def term_page_counts_df(results: DataFrame, snapshots, terms, lexicon) -> DataFr
     matches = url_term_matches(snapshots, terms, lexicon, urls=listed).select("url", "term")
     hits = per_url.join(matches, "url").groupBy("grp", "term").agg(F.sum("c").alias("n"))
     totals = listed.groupBy("grp").agg(F.count("*").alias("total"))
-    dictionary = tx.clean_terms(terms)
-    if dictionary.count() <= BROADCAST_TERMS_LIMIT:
-        dictionary = F.broadcast(dictionary)
-    # The output has one row per group and term by definition: the grid is the
-    # product of the two dimension tables (distinct groups, distinct terms).
-    grid = totals.crossJoin(dictionary)
+    # The report has one row per group and term by definition (a zero where no
+    # listed page matches).  The grid is a spine: terms get dense numbers, each
+    # group row expands over 0..n_terms-1, and an equi join on the number
+    # brings the term back; the numbered dictionary is broadcast when small.
+    dictionary = tx.clean_terms(terms).select("term")
+    numbered = dictionary.select(
+        "term", (F.row_number().over(Window.orderBy("term")) - 1).alias("term_no")
+    )
+    n_terms = numbered.count()
+    if n_terms <= BROADCAST_TERMS_LIMIT:
+        numbered = F.broadcast(numbered)
+    spine = totals.select(
+        "grp", "total", F.explode(F.sequence(F.lit(0), F.lit(n_terms - 1))).alias("term_no")
+    ) if n_terms else totals.select("grp", "total", F.lit(None).cast("int").alias("term_no"))
+    grid = spine.join(numbered, "term_no").select("grp", "total", "term")
     return (
         grid.join(hits, ["grp", "term"], "left")
         .select("grp", "term", F.coalesce("n", F.lit(0)).cast("long").alias("n"),

@@ -93,3 +93,22 @@ def test_kmeans_is_a_fixed_point(spark, sf_mid):
         own = float(np.sum((v - means[labels[g]]) ** 2))
         assert all(own <= float(np.sum((v - m) ** 2)) + 1e-12 for m in means.values())
     assert not math.isnan(sum(float(np.sum(m)) for m in means.values()))
+
+
+def test_term_page_counts_complete_grid(spark, sf_small):
+    from collections import Counter
+
+    from netsift.operators import text as tx
+    from netsift.sources.tables import read_table
+
+    results = pq.read_table(table_path(sf_small, "search_results")).to_pylist()
+    matches = {(r.url, r.term) for r in terms.dictionary_match(spark, sf_small).collect()}
+    dictionary = {r.term for r in tx.clean_terms(read_table(spark, sf_small, "terms")).collect()}
+    totals = Counter(r["grp"] for r in results)
+    want = {}
+    for grp, total in totals.items():
+        for term in dictionary:
+            n = sum(1 for r in results if r["grp"] == grp and (r["url"], term) in matches)
+            want[(grp, term)] = (n, total)
+    got = {(r.grp, r.term): (r.n, r.total) for r in terms.term_page_counts(spark, sf_small).collect()}
+    assert got == want
