@@ -13,6 +13,7 @@ lineage stays short and a lost executor only recomputes one round.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -276,8 +277,13 @@ def simple_cycles(arcs: DataFrame, max_length: int = 4, group=("ego",)) -> DataF
             paths.join(arcs.select(*g, F.col("src").alias("last"), F.col("dst").alias("nxt")), [*g, "last"])
             .filter((F.col("nxt") > F.col("start")) & ~F.array_contains("path", F.col("nxt")))
             .select(*g, "start", F.col("nxt").alias("last"), F.concat("path", F.array("nxt")).alias("path"))
-            .checkpoint()
         )
+        # The longest paths are the bulk of the work and are read once (by
+        # the closing semi join), so they stream straight to the output.
+        # Shorter levels are read twice (closed here, extended next) and are
+        # kept; the lineage is at most max_length joins long.
+        if length + 1 < max_length:
+            paths = paths.persist(StorageLevel.MEMORY_AND_DISK)
     out = found[0]
     for part in found[1:]:
         out = out.unionByName(part)
