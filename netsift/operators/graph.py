@@ -252,38 +252,50 @@ def ego_component_stats(egos: DataFrame, friends: DataFrame, edges: DataFrame) -
 def simple_cycles(arcs: DataFrame, max_length: int = 4, group=("ego",)) -> DataFrame:
     """Elementary directed cycles of 2..max_length vertices, once each.
 
-    A cycle is written from its least vertex: paths start at a vertex ``s``,
-    extend only to vertices greater than ``s`` not yet on the path, and close
-    when an arc leads back to ``s``.  ``max_length`` bounds the output, which
-    can otherwise grow exponentially.
+    A cycle is written from its least vertex ``s``: paths start at ``s``,
+    extend only to vertices greater than ``s`` not yet on the path, and a
+    path of k vertices is a k-cycle when an arc leads back to ``s`` (a semi
+    join).  The longest cycles are met in the middle instead of walked to
+    the end: a path of ``max_length - 1`` vertices ending in ``b`` is joined
+    on ``(b, s)`` with the two-arc closings ``b -> c -> s``, so the paths of
+    ``max_length`` vertices that never close are not built at all.
+    ``max_length`` bounds the output, which can otherwise grow exponentially.
     """
     if max_length < 2:
         raise ValueError("max_length must be at least 2")
-    spark = arcs.sparkSession
-    ensure_checkpoint_dir(spark)
     g = list(group)
-    arcs = arcs.select(*g, "src", "dst").filter(F.col("src") != F.col("dst")).distinct().checkpoint()
+    arcs = arcs.select(*g, "src", "dst").filter(F.col("src") != F.col("dst")).distinct()
+    arcs = arcs.persist(StorageLevel.MEMORY_AND_DISK)
     paths = arcs.filter(F.col("dst") > F.col("src")).select(
         *g, F.col("src").alias("start"), F.col("dst").alias("last"), F.array("src", "dst").alias("path")
     )
     back = arcs.select(*g, F.col("src").alias("last"), F.col("dst").alias("start"))
     found = []
-    for length in range(2, max_length + 1):
-        closed = paths.join(back, [*g, "last", "start"], "left_semi")
-        found.append(closed.select(*g, "path"))
-        if length == max_length:
+    for length in range(2, max_length):
+        # paths of `length` vertices are read twice: closed here, extended next
+        paths = paths.persist(StorageLevel.MEMORY_AND_DISK)
+        found.append(paths.join(back, [*g, "last", "start"], "left_semi").select(*g, "path"))
+        if length == max_length - 1:
             break
         paths = (
             paths.join(arcs.select(*g, F.col("src").alias("last"), F.col("dst").alias("nxt")), [*g, "last"])
             .filter((F.col("nxt") > F.col("start")) & ~F.array_contains("path", F.col("nxt")))
             .select(*g, "start", F.col("nxt").alias("last"), F.concat("path", F.array("nxt")).alias("path"))
         )
-        # The longest paths are the bulk of the work and are read once (by
-        # the closing semi join), so they stream straight to the output.
-        # Shorter levels are read twice (closed here, extended next) and are
-        # kept; the lineage is at most max_length joins long.
-        if length + 1 < max_length:
-            paths = paths.persist(StorageLevel.MEMORY_AND_DISK)
+    if max_length == 2:
+        found.append(paths.join(back, [*g, "last", "start"], "left_semi").select(*g, "path"))
+    else:
+        # closings b -> c -> s with b and c above s
+        closing = (
+            arcs.select(*g, F.col("src").alias("last"), F.col("dst").alias("mid"))
+            .join(arcs.select(*g, F.col("src").alias("mid"), F.col("dst").alias("start")), [*g, "mid"])
+            .filter((F.col("mid") > F.col("start")) & (F.col("last") > F.col("start")))
+        )
+        found.append(
+            paths.join(closing, [*g, "last", "start"])
+            .filter(~F.array_contains("path", F.col("mid")))
+            .select(*g, F.concat("path", F.array("mid")).alias("path"))
+        )
     out = found[0]
     for part in found[1:]:
         out = out.unionByName(part)

@@ -79,7 +79,8 @@ def _brute_cycles(adj, max_len):
     return out
 
 
-def test_simple_cycles_match_brute_force_on_random_graph(spark):
+@pytest.mark.parametrize("max_len", [2, 3, 4, 5])
+def test_simple_cycles_match_brute_force_on_random_graph(spark, max_len):
     rng = random.Random(3)
     pairs = {tuple(sorted(rng.sample(range(9), 2))) for _ in range(16)}
     adj = defaultdict(set)
@@ -87,8 +88,8 @@ def test_simple_cycles_match_brute_force_on_random_graph(spark):
         adj[a].add(b)
         adj[b].add(a)
     df = spark.createDataFrame([(1, a, b) for a, b in pairs], "ego long, a long, b long")
-    got = {tuple(r.cycle) for r in gr.simple_cycles(gr.symmetrize(df, group=["ego"]), 4, group=["ego"]).collect()}
-    assert got == _brute_cycles(adj, 4)
+    got = {tuple(r.cycle) for r in gr.simple_cycles(gr.symmetrize(df, group=["ego"]), max_len, group=["ego"]).collect()}
+    assert got == _brute_cycles(adj, max_len)
 
 
 def test_cycle_basis_counts_and_shapes(spark, sf_small):
