@@ -128,24 +128,33 @@ def zip_shards(files: DataFrame, shards: int) -> DataFrame:
     shard fits in a task's memory.
     """
     def pack(batches):
-        buf = io.BytesIO()
-        n = 0
-        shard = None
-        with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
-            for batch in batches:
-                for sid, path, content in zip(batch.column("_s").to_pylist(), batch.column("path").to_pylist(),
-                                              batch.column("content").to_pylist()):
-                    shard = sid
-                    zf.writestr(path, content or b"")
-                    n += 1
-        if n:
-            yield pa.RecordBatch.from_arrays(
+        # Rows arrive sorted by shard, then path; a partition can hold more
+        # than one shard (hash partitioning of the shard id), so an archive
+        # closes whenever the shard id changes.
+        shard, buf, zf, n = None, None, None, 0
+
+        def close():
+            zf.close()
+            return pa.RecordBatch.from_arrays(
                 [pa.array([shard], pa.int32()), pa.array([n], pa.int32()), pa.array([buf.getvalue()], pa.binary())],
                 ["shard", "n_files", "archive"],
             )
 
+        for batch in batches:
+            for sid, path, content in zip(batch.column("_s").to_pylist(), batch.column("path").to_pylist(),
+                                          batch.column("content").to_pylist()):
+                if sid != shard:
+                    if zf is not None:
+                        yield close()
+                    shard, buf, n = sid, io.BytesIO(), 0
+                    zf = zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED)
+                zf.writestr(path, content or b"")
+                n += 1
+        if zf is not None:
+            yield close()
+
     keyed = files.select("path", "content", F.pmod(F.hash("path"), F.lit(shards)).cast("int").alias("_s"))
-    return keyed.repartition(shards, "_s").sortWithinPartitions("path").mapInArrow(pack, SHARD_TYPE)
+    return keyed.repartition(shards, "_s").sortWithinPartitions("_s", "path").mapInArrow(pack, SHARD_TYPE)
 
 
 def zip_entries(archives: DataFrame, key: str, content: str = "content") -> DataFrame:
