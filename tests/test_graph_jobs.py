@@ -133,3 +133,44 @@ def test_ego_networks_match_brute_force(spark, request, folder):
             )
     got = {(r.ego, r.friend): list(r.neighbours) for r in friends.friend_ego_networks(spark, root).collect()}
     assert got == want
+
+
+def _classify(user_ref, response):
+    import json
+    import re
+
+    ref = user_ref.strip()
+    uid = int(ref) if re.fullmatch(r"-?[0-9]+", ref) else None
+    if uid is None or not -(2 ** 63) <= uid < 2 ** 63:
+        return None, "bad_id", None, None
+    try:
+        obj = json.loads(response)
+    except ValueError:
+        return uid, "bad_json", None, None
+    if isinstance(obj, dict) and isinstance(obj.get("error"), dict):
+        return uid, "api_error", obj["error"].get("error_code"), None
+    body = obj.get("response") if isinstance(obj, dict) else None
+    items = body.get("items") if isinstance(body, dict) else None
+    if not isinstance(items, list):
+        return uid, "no_items", None, None
+    return uid, None, None, len(items)
+
+
+@pytest.mark.parametrize("folder", ["sf_small", "sf_odd"])
+def test_split_friend_failures_match_json_rules(spark, request, folder):
+    import pyarrow.parquet as pq
+
+    from netsift.sources.tables import table_path
+
+    root = request.getfixturevalue(folder)
+    rows = pq.read_table(table_path(root, "friend_lists")).to_pylist()
+    want = sorted(
+        (r["user_ref"], r["fetched_at"].replace(tzinfo=None), *_classify(r["user_ref"], r["response"]))
+        for r in rows
+    )
+    got = sorted(
+        (r.user_ref, r.fetched_at, r.user_id, r.error, r.api_code, r.n_items)
+        for r in friends.split_friend_failures(spark, root).collect()
+    )
+    assert [g[3] for g in got] == [w[3] for w in want]
+    assert got == want
