@@ -15,7 +15,7 @@ from netsift.functions.urls import decode_path_style, strip_http
 from netsift.operators.html import parse_pages
 from netsift.operators.text import case_fold
 from netsift.sources import crawl_index as ci
-from netsift.sources.snapshots import latest_pages
+from netsift.sources.snapshots import usable_page
 from netsift.sources.tables import read_table
 
 # Default search: the whole archive, for words that occur in its URL paths.
@@ -85,20 +85,24 @@ def archive_keyword_search_df(index: DataFrame, snapshots: DataFrame, url_prefix
         .filter(F.size(ci.keyword_matches(F.col("url"), kws)) > 0)
         .select("crawl", "url", "seq", "timestamp")
     )
-    pages = latest_pages(
-        snapshots.select("snap_id", "url", "fetched_at", "status", "html")
-        .join(lines.select("url").distinct(), "url", "left_semi")
+    # Pick each URL's body by its light columns first; the markup is read
+    # again only for the winning snapshots, which are parsed once.
+    usable = snapshots.filter(usable_page()).select("snap_id", "url", "fetched_at")
+    best = (
+        usable.join(lines.select("url").distinct(), "url", "left_semi")
+        .groupBy("url")
+        .agg(F.max_by("snap_id", F.struct("fetched_at", "snap_id")).alias("snap_id"))
     )
     winners = (
-        lines.join(pages.select("url", "snap_id"), "url")
+        lines.join(best, "url")
         .groupBy("crawl", "url")
         .agg(F.max_by(F.struct("timestamp", "snap_id"), F.col("seq")).alias("w"))
         .select("crawl", "url", "w.timestamp", "w.snap_id")
     )
-    texts = parse_pages(
-        pages.join(winners.select("snap_id").distinct(), "snap_id", "left_semi").select("snap_id", "html"),
-        elements=False,
+    bodies = snapshots.select("snap_id", "html").join(
+        winners.select("snap_id").distinct(), "snap_id", "left_semi"
     )
+    texts = parse_pages(bodies, elements=False)
     kw_arr = F.array(*[F.struct(F.lit(k).alias("k"), case_fold(F.lit(k)).alias("f")) for k in kws])
     found = texts.select(
         "snap_id",
