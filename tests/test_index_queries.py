@@ -42,3 +42,46 @@ def test_latest_capture_keeps_greatest_seq_and_counts_repeats(spark):
     first = got[("c1", "https://a.example/x")]
     assert (first.seq, first.offset, first.length, first.n_lines) == (5, 10, 5, 3)
     assert got[("c2", "http://A.example/x")].offset == 0
+
+
+@pytest.mark.parametrize("folder", ["sf_small", "sf_odd"])
+def test_archive_keyword_search_matches_brute_force(spark, request, folder):
+    import re
+    from urllib.parse import quote, unquote
+
+    import pyarrow.parquet as pq
+
+    from netsift.plans import pages
+    from netsift.sources.tables import table_path
+
+    root = request.getfixturevalue(folder)
+    keywords = list(dict.fromkeys(archive.DEFAULT_KEYWORDS))
+    encoded = [quote(k, safe="") for k in keywords]
+
+    def plain(v):
+        return v is not None and re.fullmatch(r"[0-9]+", v) is not None and int(v) < 2 ** 63
+
+    best = {}
+    for r in pq.read_table(table_path(root, "snapshots"),
+                           columns=["snap_id", "url", "fetched_at", "status", "html"]).to_pylist():
+        if r["status"] == 200 and r["html"]:
+            key = (r["fetched_at"], r["snap_id"])
+            if r["url"] not in best or key > best[r["url"]][0]:
+                best[r["url"]] = (key, r["snap_id"])
+    winners = {}
+    for r in pq.read_table(table_path(root, "crawl_index")).to_pylist():
+        ok = (r["status"] == "200" and plain(r["offset"]) and plain(r["length"])
+              and any(e in r["url"] for e in encoded) and r["url"] in best)
+        if ok:
+            k = (r["crawl"], r["url"])
+            if k not in winners or r["seq"] > winners[k]["seq"]:
+                winners[k] = r
+    texts = {r.snap_id: r.text for r in pages.page_text(spark, root).collect()}
+    want = set()
+    for (crawl, url), r in winners.items():
+        text = (texts.get(best[url][1]) or "").casefold()
+        for kw in keywords:
+            if kw.casefold() in text:
+                want.add((crawl, unquote(url, errors="replace"), kw, r["timestamp"]))
+    got = {tuple(r) for r in archive.archive_keyword_search(spark, root).collect()}
+    assert got == want
