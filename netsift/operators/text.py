@@ -1,4 +1,4 @@
-"""Text jobs: lemma sets, dictionary matching, keyword hits and chunking.
+"""Text jobs: lemma sets, dictionary matching, case folding for keyword hits, and chunking.
 
 These run as JVM expressions and joins over the page text column; only
 the greedy chunker, a sequential fold, is a pandas UDF.
@@ -72,18 +72,6 @@ def case_fold(c):
     return F.translate(F.lower(F.upper(c)), "ς", "σ")
 
 
-def keyword_hits(texts: DataFrame, key: str, keywords: DataFrame, text_col: str = "text") -> DataFrame:
-    """``(key, keyword)`` for each text whose folded form contains the folded keyword.
-
-    ``keywords`` is a small table ``(keyword)``; it is broadcast, and the test
-    runs as a non-equi join that Spark evaluates per page against the
-    broadcast keyword list.
-    """
-    kw = keywords.select("keyword").distinct().withColumn("_kf", case_fold(F.col("keyword")))
-    folded = texts.withColumn("_tf", case_fold(F.col(text_col)))
-    return folded.join(F.broadcast(kw), F.instr(F.col("_tf"), F.col("_kf")) > 0).drop("_tf", "_kf")
-
-
 def split_chunks(text: str, limit: int) -> list[str]:
     """Greedy word chunks of one text (see ``chunk_words``)."""
     chunks, current, count = [], [], 0
