@@ -38,3 +38,14 @@ def test_media_path_example(spark):
         "file", wk.media_path(F.col("file")).alias("path")
     ).first()
     assert (row.file, row.path) == ("Blue_heron.jpg", "a/a1/Blue_heron.jpg")
+
+
+def test_resolution_filter_bounds(spark):
+    # made-up image sizes at and around the bounds
+    sizes = [(1, 99, 100), (2, 100, 100), (3, 4000, 4000), (4, 4000, 4001), (5, None, 500), (6, 2000, 99)]
+    df = spark.createDataFrame(
+        [(i, f"https://img.test/{i}.png", "png", w, h) for i, w, h in sizes],
+        "snap_id long, url string, format string, width int, height int",
+    )
+    got = sorted(r.snap_id for r in im.resolution_filter(df, (100, 100), (4000, 4000)).collect())
+    assert got == [2, 3]
