@@ -49,3 +49,16 @@ def test_resolution_filter_bounds(spark):
     )
     got = sorted(r.snap_id for r in im.resolution_filter(df, (100, 100), (4000, 4000)).collect())
     assert got == [2, 3]
+
+
+def test_asset_name_examples(spark):
+    # made-up image URLs and detected formats
+    cases = [
+        ("https://h.example/a%20b+c.jpg?x=1", "JPEG", "a b+c.jpeg"),
+        ("https://h.example/dir/photo.v2.PNG#top", "PNG", "photo.v2.png"),
+        ("https://h.example/img/noext", "WEBP", "noext.webp"),
+        ("https://h.example/%D1%84%D0%BE%D1%82%D0%BE.gif", "GIF", "фото.gif"),
+    ]
+    df = spark.createDataFrame([(u, f) for u, f, _ in cases], "url string, format string")
+    got = [r.n for r in df.select(im.asset_name(F.col("url"), F.col("format")).alias("n")).collect()]
+    assert got == [n for _, _, n in cases]
