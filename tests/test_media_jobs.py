@@ -62,3 +62,37 @@ def test_asset_name_examples(spark):
     df = spark.createDataFrame([(u, f) for u, f, _ in cases], "url string, format string")
     got = [r.n for r in df.select(im.asset_name(F.col("url"), F.col("format")).alias("n")).collect()]
     assert got == [n for _, _, n in cases]
+
+
+@pytest.mark.parametrize("folder", ["sf_small", "sf_odd"])
+def test_storage_keys_rule(spark, request, folder):
+    import pyarrow.parquet as pq
+
+    from netsift.plans import media
+    from netsift.sources.tables import table_path
+
+    root = request.getfixturevalue(folder)
+    urls = set(pq.read_table(table_path(root, "video_info"), columns=["webpage_url"]).column("webpage_url").to_pylist())
+    want = {u: "results_" + u.replace("://", "_").replace("/", "_") for u in urls}
+    got = {r.webpage_url: r.folder for r in media.storage_keys(spark, root).collect()}
+    assert got == want
+
+
+@pytest.mark.parametrize("folder", ["sf_small", "sf_odd"])
+def test_enumerate_assets_numbering(spark, request, folder):
+    from netsift.plans import pages
+
+    root = request.getfixturevalue(folder)
+    rows = pages.enumerate_assets(spark, root).collect()
+    by_page = {}
+    for r in rows:
+        by_page.setdefault(r.url, []).append(r)
+    for url, items in by_page.items():
+        items.sort(key=lambda r: r.idx)
+        assert [r.idx for r in items] == list(range(1, len(items) + 1))
+        assert [r.video_url for r in items] == sorted({r.video_url for r in items})
+        for r in items:
+            assert r.file_name.startswith(f"video_{r.idx}_")
+            ext = r.video_url.split("?", 1)[0].split("#", 1)[0].rsplit("/", 1)[-1]
+            ext = ext.rsplit(".", 1)[1] if "." in ext else "mp4"
+            assert r.file_name.endswith("." + ext)
