@@ -72,3 +72,41 @@ def test_decode_urls_odd_escapes(spark):
     df = spark.createDataFrame([(u,) for u in urls], "url string")
     got = [r.d for r in df.select(decode_path_style(F.col("url")).alias("d")).collect()]
     assert got == [unquote(u, errors="replace") for u in urls]
+
+
+class _TextOnly:
+    """Text nodes of a page outside script and style, by the standard library parser."""
+
+    def __init__(self, html):
+        from html.parser import HTMLParser
+
+        parts, skip = [], []
+
+        class P(HTMLParser):
+            def handle_starttag(self, tag, attrs):
+                if tag in ("script", "style"):
+                    skip.append(tag)
+
+            def handle_endtag(self, tag):
+                if skip and skip[-1] == tag:
+                    skip.pop()
+
+            def handle_data(self, data):
+                if not skip:
+                    parts.append(data)
+
+        p = P(convert_charrefs=True)
+        p.feed(html)
+        p.close()
+        self.text = "".join(parts)
+
+
+@pytest.mark.parametrize("folder", ["sf_small", "sf_odd"])
+def test_page_text_matches_standard_parser(spark, request, folder):
+    root = request.getfixturevalue(folder)
+    html = {r["snap_id"]: r["html"] for r in pq.read_table(
+        table_path(root, "snapshots"), columns=["snap_id", "html"]).to_pylist() if r["html"] is not None}
+    got = {r.snap_id: r.text for r in pages.page_text(spark, root).collect()}
+    assert set(got) == set(html)
+    mismatched = [sid for sid, h in html.items() if got[sid] != _TextOnly(h).text]
+    assert mismatched == []
