@@ -110,3 +110,56 @@ def test_page_text_matches_standard_parser(spark, request, folder):
     assert set(got) == set(html)
     mismatched = [sid for sid, h in html.items() if got[sid] != _TextOnly(h).text]
     assert mismatched == []
+
+
+def _first_alt(html):
+    from html.parser import HTMLParser
+
+    found = []
+
+    class P(HTMLParser):
+        def handle_starttag(self, tag, attrs):
+            if tag == "img" and not found:
+                alt = dict(attrs).get("alt")
+                if alt:
+                    found.append(alt)
+
+        handle_startendtag = handle_starttag
+
+    p = P(convert_charrefs=True)
+    p.feed(html)
+    p.close()
+    return found[0] if found else None
+
+
+@pytest.mark.parametrize("folder", ["sf_small", "sf_odd"])
+def test_image_caption_matches_standard_parser(spark, request, folder):
+    root = request.getfixturevalue(folder)
+    html = {r["snap_id"]: r["html"] for r in pq.read_table(
+        table_path(root, "snapshots"), columns=["snap_id", "html"]).to_pylist() if r["html"] is not None}
+    got = {r.snap_id: r.caption for r in pages.image_caption(spark, root).collect()}
+    assert got == {sid: _first_alt(h) for sid, h in html.items()}
+
+
+def _pick(srcset, how):
+    cands = []
+    for i, part in enumerate(srcset.split(",")):
+        bits = part.strip().split()
+        if not bits:
+            continue
+        width = None
+        if len(bits) > 1 and bits[1].endswith("w") and bits[1][:-1].isdigit():
+            width = int(bits[1][:-1])
+        cands.append((bits[0], width, i))
+    if not cands:
+        return None
+    if how == "first":
+        return cands[0][0]
+    return max(cands, key=lambda c: (c[1] if c[1] is not None else -1, -c[2]))[0]
+
+
+def test_pick_srcset_rule(spark, sf_small):
+    rows = pages.pick_srcset(spark, sf_small).collect()
+    assert rows
+    for r in rows:
+        assert r.chosen == _pick(r.srcset, r.pick), (r.srcset, r.pick)
