@@ -163,3 +163,34 @@ def test_pick_srcset_rule(spark, sf_small):
     assert rows
     for r in rows:
         assert r.chosen == _pick(r.srcset, r.pick), (r.srcset, r.pick)
+
+
+def _video_refs(html):
+    from html.parser import HTMLParser
+
+    refs = []
+
+    class P(HTMLParser):
+        def handle_starttag(self, tag, attrs):
+            a = dict(attrs)
+            if tag == "a" and a.get("href") is not None and a["href"].endswith((".mp4", ".webm", ".m3u8", ".mpd")):
+                refs.append(a["href"])
+            if tag == "video" and a.get("src") is not None:
+                refs.append(a["src"])
+
+        handle_startendtag = handle_starttag
+
+    p = P(convert_charrefs=True)
+    p.feed(html)
+    p.close()
+    return refs
+
+
+@pytest.mark.parametrize("folder", ["sf_small", "sf_odd"])
+def test_video_urls_match_standard_parser(spark, request, folder):
+    root = request.getfixturevalue(folder)
+    snaps = [r for r in pq.read_table(table_path(root, "snapshots"), columns=["snap_id", "url", "html"]).to_pylist()
+             if r["html"] is not None]
+    want = {(r["snap_id"], r["url"], _resolve(r["url"], h)) for r in snaps for h in _video_refs(r["html"])}
+    got = {tuple(r) for r in pages.video_urls(spark, root).collect()}
+    assert got == want
