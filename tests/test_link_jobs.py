@@ -194,3 +194,52 @@ def test_video_urls_match_standard_parser(spark, request, folder):
     want = {(r["snap_id"], r["url"], _resolve(r["url"], h)) for r in snaps for h in _video_refs(r["html"])}
     got = {tuple(r) for r in pages.video_urls(spark, root).collect()}
     assert got == want
+
+
+def _image_refs(html):
+    from html.parser import HTMLParser
+
+    refs, in_picture = [], []
+
+    def first(a, names):
+        for n in names:
+            if a.get(n):
+                return a[n]
+        return None
+
+    class P(HTMLParser):
+        def handle_starttag(self, tag, attrs):
+            a = dict(attrs)
+            if tag == "picture":
+                in_picture.append(tag)
+            v = None
+            if tag == "img":
+                v = first(a, ("data-src", "src", "data-srcset"))
+            elif tag == "source" and in_picture:
+                v = first(a, ("data-srcset", "srcset", "src"))
+            if v:
+                refs.append(_pick(v, "widest"))
+
+        def handle_startendtag(self, tag, attrs):
+            self.handle_starttag(tag, attrs)
+            if tag == "picture":
+                in_picture.pop()
+
+        def handle_endtag(self, tag):
+            if tag == "picture" and in_picture:
+                in_picture.pop()
+
+    p = P(convert_charrefs=True)
+    p.feed(html)
+    p.close()
+    return [r for r in refs if r is not None]
+
+
+@pytest.mark.parametrize("folder", ["sf_small", "sf_odd"])
+def test_image_urls_match_standard_parser(spark, request, folder):
+    root = request.getfixturevalue(folder)
+    snaps = [r for r in pq.read_table(table_path(root, "snapshots"), columns=["snap_id", "url", "html"]).to_pylist()
+             if r["html"] is not None]
+    want = {(r["snap_id"], r["url"], _resolve(r["url"], h)) for r in snaps for h in _image_refs(r["html"])}
+    got = {tuple(r) for r in pages.image_urls(spark, root).collect()}
+    assert got == want
