@@ -174,3 +174,27 @@ def test_split_friend_failures_match_json_rules(spark, request, folder):
     )
     assert [g[3] for g in got] == [w[3] for w in want]
     assert got == want
+
+
+@pytest.mark.parametrize("folder", ["sf_small", "sf_odd"])
+def test_friend_arcs_and_edges_match_brute_force(spark, request, folder):
+    import json
+
+    import pyarrow.parquet as pq
+
+    from netsift.sources.tables import table_path
+
+    root = request.getfixturevalue(folder)
+    best = {}
+    for r in pq.read_table(table_path(root, "friend_lists")).to_pylist():
+        uid, error, _, n_items = _classify(r["user_ref"], r["response"])
+        if error is None:
+            items = json.loads(r["response"])["response"]["items"]
+            key = (r["fetched_at"], n_items, r["response"])
+            if uid not in best or key > best[uid][0]:
+                best[uid] = (key, items)
+    want_arcs = {(u, d) for u, (_, items) in best.items() for d in items if d is not None and d != u}
+    got_arcs = {(r.src, r.dst) for r in friends.friend_arcs(spark, root).collect()}
+    assert got_arcs == want_arcs
+    want_edges = {(min(a, b), max(a, b)) for a, b in want_arcs}
+    assert {(r.a, r.b) for r in friends.undirected_edges(spark, root).collect()} == want_edges
