@@ -17,12 +17,13 @@ documents already in one component.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from netsift.llm.words import mix, shingle_sets
@@ -135,10 +136,17 @@ def _postings(docs: DataFrame, counts: np.ndarray) -> DataFrame:
     return docs.select("text").mapInArrow(prefixes, "shingle long, set_id long, place long")
 
 
-def _may_reach(n_a: Column, rank_a: Column, n_b: Column, rank_b: Column) -> Column:
-    """Whether sets that share shingles of these ranks can still overlap enough."""
-    most = F.least(rank_a, rank_b) + 1 + F.least(n_a - rank_a - 1, n_b - rank_b - 1)
-    return (F.least(n_a, n_b) * 5 >= F.greatest(n_a, n_b) * 4) & (most * 9 >= (n_a + n_b) * 4)
+def _may_reach(x: str, y: str) -> Column:
+    """Whether two holders of a shingle can still overlap enough.
+
+    Before it they have at most as many shingles in common as either has shared
+    ones (``before``), after it at most as many as either has left.
+    """
+    column = lambda side, name: F.col(f"{side}.{name}")
+    most_before = F.least(column(x, "before"), column(y, "before"))
+    n_x, n_y = column(x, "n"), column(y, "n")
+    most = most_before + F.least(n_x - column(x, "rank"), n_y - column(y, "rank"))
+    return (F.least(n_x, n_y) * 5 >= F.greatest(n_x, n_y) * 4) & (most * 9 >= (n_x + n_y) * 4)
 
 
 def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -205,21 +213,23 @@ def similar_document_groups(docs: DataFrame) -> DataFrame:
     postings = _postings(docs, counts)
     held_twice = postings.groupBy("shingle").agg(F.min("set_id").alias("x"), F.max("set_id").alias("y")).filter("x < y")
     shared = postings.join(held_twice.select("shingle"), "shingle", "left_semi").dropDuplicates(["shingle", "set_id"])
-    shared = materialize(
-        shared.select(
-            "shingle", "set_id",
-            F.shiftright("place", 32).alias("n"),
-            F.shiftright(F.col("place").bitwiseAND((1 << 32) - 1), 4).alias("rank"),
-            F.col("place").bitwiseAND(15).alias("k"),
-        ),
-        "shared-shingles",
+    shared = shared.select(
+        "shingle", "set_id",
+        F.shiftright("place", 32).alias("n"),
+        F.shiftright(F.col("place").bitwiseAND((1 << 32) - 1), 4).alias("rank"),
+        F.col("place").bitwiseAND(15).alias("k"),
     )
-
-    hubs = shared.groupBy("shingle").agg(F.min(F.struct("rank", "set_id", "n")).alias("hub"))
-    near_hub = (
-        shared.join(hubs, "shingle")
-        .filter((F.col("set_id") != F.col("hub.set_id")) & _may_reach(F.col("n"), F.col("rank"), F.col("hub.n"), F.col("hub.rank")))
-        .select(F.least("set_id", "hub.set_id").alias("a"), F.greatest("set_id", "hub.set_id").alias("b"))
+    before = F.row_number().over(Window.partitionBy("set_id").orderBy("rank")) - 1
+    shared = materialize(shared.withColumn("before", before), "shared-shingles")
+
+    # The fullest holder of about one size: the most shingles from this one on, and the fewest rarer ones.
+    band = F.floor(F.log("n") / math.log(1.1)).cast("int")
+    fullest = F.max(F.struct((F.col("n") - F.col("rank")).alias("rest"), (-F.col("n")).alias("less"), "set_id", "rank", "n", "before"))
+    hubs = shared.groupBy("shingle", band.alias("band")).agg(fullest.alias("hub")).select("shingle", "band", "hub.*")
+    x, y = shared.withColumn("band", F.explode(F.array(band, band + 1))).alias("x"), hubs.alias("y")
+    same_place = (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.band") == F.col("y.band"))
+    near_hub = x.join(y, same_place & (F.col("x.set_id") != F.col("y.set_id")) & _may_reach("x", "y")).select(
+        F.least("x.set_id", "y.set_id").alias("a"), F.greatest("x.set_id", "y.set_id").alias("b")
     )
     tried = materialize(near_hub.distinct(), "hub-pairs")
     links = _verified(docs, classes, tried)
@@ -235,7 +245,7 @@ def similar_document_groups(docs: DataFrame) -> DataFrame:
             (F.col("x.shingle") == F.col("y.shingle"))
             & (F.col("x.set_id") < F.col("y.set_id"))
             & (F.col("x.component") != F.col("y.component"))
-            & _may_reach(F.col("x.n"), F.col("x.rank"), F.col("y.n"), F.col("y.rank")),
+            & _may_reach("x", "y"),
         )
         .groupBy(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b"))
         .agg(F.count(F.lit(1)).alias("shared"), F.min(F.least("x.k", "y.k")).alias("k"))
