@@ -137,13 +137,14 @@ def _postings(docs: DataFrame, counts: np.ndarray) -> DataFrame:
 
 
 def _may_reach(x: str, y: str) -> Column:
-    """Whether two holders of a shingle can still overlap enough.
+    """Whether a shingle can be among the first common ones that a similar pair must share.
 
-    Before it they have at most as many shingles in common as either has shared
-    ones (``before``), after it at most as many as either has left.
+    From it on, two sets have at most as many shingles in common as either has
+    left.  Before it they have at most as many as either has shared ones
+    (``before``), and fewer than the matches asked for, as more need not count.
     """
     column = lambda side, name: F.col(f"{side}.{name}")
-    most_before = F.least(column(x, "before"), column(y, "before"))
+    most_before = F.least(column(x, "before"), column(y, "before"), column(x, "k") - 1, column(y, "k") - 1)
     n_x, n_y = column(x, "n"), column(y, "n")
     most = most_before + F.least(n_x - column(x, "rank"), n_y - column(y, "rank"))
     return (F.least(n_x, n_y) * 5 >= F.greatest(n_x, n_y) * 4) & (most * 9 >= (n_x + n_y) * 4)
@@ -224,7 +225,7 @@ def similar_document_groups(docs: DataFrame) -> DataFrame:
 
     # The fullest holder of about one size: the most shingles from this one on, and the fewest rarer ones.
     band = F.floor(F.log("n") / math.log(1.1)).cast("int")
-    fullest = F.max(F.struct((F.col("n") - F.col("rank")).alias("rest"), (-F.col("n")).alias("less"), "set_id", "rank", "n", "before"))
+    fullest = F.max(F.struct((F.col("n") - F.col("rank")).alias("rest"), (-F.col("n")).alias("less"), "set_id", "rank", "n", "before", "k"))
     hubs = shared.groupBy("shingle", band.alias("band")).agg(fullest.alias("hub")).select("shingle", "band", "hub.*")
     x, y = shared.withColumn("band", F.explode(F.array(band, band + 1))).alias("x"), hubs.alias("y")
     same_place = (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.band") == F.col("y.band"))
