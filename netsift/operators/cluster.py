@@ -14,6 +14,8 @@ groups, never over pages.
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.ml.clustering import KMeans, PowerIterationClustering
 from pyspark.ml.feature import PCA, StandardScaler
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -33,7 +35,7 @@ def number_by_least(labels: DataFrame, key: str = "grp", label: str = "label") -
 
 
 def kmeans(
-    matrix: DataFrame, k: int = 4, seed: int = 0, max_iter: int = 200, max_seeds: int = 20
+    matrix: DataFrame, k: int = 4, seed: int = 0
 ) -> DataFrame:
     """``(grp, cluster)`` by Euclidean k-means on the frequency vectors.
 
@@ -44,14 +46,13 @@ def kmeans(
     # MLlib passes over its input many times: materialise the small matrix once.
     data = matrix.select("grp", array_to_vector("freqs").alias("features")).checkpoint()
     # k clusters cannot all be filled by fewer distinct vectors.
-    n_distinct = matrix.select(F.col("freqs")).distinct().count()
+    n_distinct = data.select("features").distinct().count()
     k_fit = max(min(k, n_distinct), 1)
     if k_fit == 1:
         return number_by_least(data.select("grp", F.lit(0).alias("label")))
-    labels = None
-    for attempt in range(max_seeds):
+    for attempt in itertools.count(seed):
         model = KMeans(
-            k=k_fit, seed=seed + attempt, maxIter=max_iter, tol=0.0, featuresCol="features"
+            k=k_fit, seed=attempt, maxIter=2**31 - 1, tol=0.0, featuresCol="features"
         ).fit(data)
         labels = model.transform(data).select("grp", F.col("prediction").alias("label"))
         # a seeding that leaves a cluster empty is retried with the next seed
@@ -72,7 +73,7 @@ def pair_distances(vectors: DataFrame, key: str = "cid") -> DataFrame:
     )
 
 
-def ward(profile: DataFrame, k: int = 4, max_rounds: int = 100_000) -> DataFrame:
+def ward(profile: DataFrame, k: int = 4) -> DataFrame:
     """``(grp, cluster)``: agglomerative Ward clustering cut at ``k`` clusters.
 
     Each round every cluster finds its cheapest partner (merge cost
@@ -90,9 +91,7 @@ def ward(profile: DataFrame, k: int = 4, max_rounds: int = 100_000) -> DataFrame
     n_groups = sizes.count()
     merges = []
     clusters = n_groups
-    for _ in range(max_rounds):
-        if clusters <= 1:
-            break
+    while clusters > 1:
         d = pair_distances(cent).join(sizes.select(F.col("cid").alias("a"), F.col("n").alias("na")), "a").join(
             sizes.select(F.col("cid").alias("b"), F.col("n").alias("nb")), "b"
         )
@@ -100,13 +99,12 @@ def ward(profile: DataFrame, k: int = 4, max_rounds: int = 100_000) -> DataFrame
         both = cost.select(F.col("a").alias("me"), F.col("b").alias("other"), "cost", "a", "b").unionByName(
             cost.select(F.col("b").alias("me"), F.col("a").alias("other"), "cost", "a", "b")
         )
-        nearest = both.groupBy("me").agg(F.min(F.struct("cost", "a", "b")).alias("best"))
+        # Written once: a cost added up again could differ in its last digits.
+        nearest = materialize(both.groupBy("me").agg(F.min(F.struct("cost", "a", "b")).alias("best")), "ward-nearest")
         # a pair merges when each side is the other's cheapest partner
-        from_a = nearest.filter(F.col("me") == F.col("best.a")).select("best")
-        from_b = nearest.filter(F.col("me") == F.col("best.b")).select("best")
-        mutual = from_a.join(from_b, "best").select(
-            F.col("best.a").alias("a"), F.col("best.b").alias("b"), F.col("best.cost").alias("cost")
-        )
+        from_a = nearest.filter(F.col("me") == F.col("best.a")).select("best.a", "best.b", "best.cost")
+        from_b = nearest.filter(F.col("me") == F.col("best.b")).select("best.a", "best.b")
+        mutual = from_a.join(from_b, ["a", "b"]).select("a", "b", "cost")
         mutual = materialize(mutual, "ward-merges")
         n_merged = mutual.count()
         if n_merged == 0:

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import io
 import zipfile
+import zlib
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -158,7 +159,10 @@ def zip_shards(files: DataFrame, shards: int) -> DataFrame:
 
 
 def zip_entries(archives: DataFrame, key: str, content: str = "content") -> DataFrame:
-    """``(source, path, content)`` for every member of every zip body in ``archives``."""
+    """``(source, path, content)`` for every member of every zip body in ``archives``.
+
+    A member that cannot be read has null content; a body that is no archive has no members.
+    """
     def unpack(batches):
         for batch in batches:
             src, paths, bodies = [], [], []
@@ -168,9 +172,13 @@ def zip_entries(archives: DataFrame, key: str, content: str = "content") -> Data
                         for info in zf.infolist():
                             if info.is_dir():
                                 continue
+                            try:
+                                content = zf.read(info)
+                            except (zipfile.BadZipFile, zlib.error, OSError, EOFError, NotImplementedError, RuntimeError):
+                                content = None  # damaged, encrypted or of an unknown method
                             src.append(str(k))
                             paths.append(info.filename)
-                            bodies.append(zf.read(info))
+                            bodies.append(content)
                 except (zipfile.BadZipFile, OSError, EOFError):
                     continue
             yield pa.RecordBatch.from_arrays(

@@ -1,6 +1,6 @@
 """Extractors over the element table of the page pass.
 
-Every job here starts from ``parse_pages(...)`` rows ``(snap_id, text,
+Every job here starts from ``parse_pages(...)`` rows ``(snap_id, url, text,
 elements)`` and works with JVM expressions: element arrays are filtered with
 higher-order functions before anything is exploded, ancestors are found by
 walking ``parent`` pointers inside the array (an element's ``pos`` is its
@@ -14,11 +14,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from netsift.functions.text import WHITE_SPACE, ustrip
 from netsift.operators.html import element_text, has_class, resolve_udf
 
 VIDEO_SUFFIXES = (".mp4", ".webm", ".m3u8", ".mpd")
-# Longest ancestor chain followed when looking for an enclosing element.
-MAX_DEPTH = 256
 
 
 def _attr(e: Column, name: str) -> Column:
@@ -38,9 +37,9 @@ def nearest_ancestor(elements: Column, e: Column, pred) -> Column:
     """``pos`` of the nearest ancestor of ``e`` satisfying ``pred``, else -1.
 
     Walks the ``parent`` chain inside the page's element array with
-    ``aggregate``, ``depth`` steps at most.
+    ``aggregate``, one step per level.
     """
-    steps = F.sequence(F.lit(1), F.greatest(F.least(e["depth"], F.lit(MAX_DEPTH)), F.lit(1)))
+    steps = F.sequence(F.lit(1), F.greatest(e["depth"], F.lit(1)))
     init = F.struct(e["parent"].alias("cur"), F.lit(-1).alias("found"))
 
     def step(acc, _i):
@@ -64,21 +63,20 @@ def tag_class(tag: str, cls: str):
 
 # --- links -------------------------------------------------------------------
 
-def anchors(parsed: DataFrame, pages: DataFrame) -> DataFrame:
+def anchors(parsed: DataFrame) -> DataFrame:
     """Anchors with an href: ``(snap_id, url, pos, href, anchor_text)``.
 
     ``pos`` is the anchor's 0-based order among the page's anchors with href.
-    ``pages`` supplies ``(snap_id, url)``.
     """
     keep = lambda e: (e["tag"] == "a") & F.map_contains_key(e["attrs"], "href")
     arr = F.filter("elements", keep)
     rows = parsed.select(
-        "snap_id",
+        "snap_id", "url",
         F.posexplode(F.transform(arr, lambda e: F.struct(
             _attr(e, "href").alias("href"), element_text(F.col("text"), e).alias("anchor_text")
         ))).alias("pos", "a"),
     )
-    return rows.join(pages.select("snap_id", "url"), "snap_id").select(
+    return rows.select(
         "snap_id", "url", F.col("pos").cast("int").alias("pos"), "a.href", "a.anchor_text"
     )
 
@@ -88,9 +86,9 @@ def with_targets(links: DataFrame, base: str = "url", href: str = "href", out: s
     return links.withColumn(out, resolve_udf()(F.col(base), F.col(href)))
 
 
-def page_links(parsed: DataFrame, pages: DataFrame) -> DataFrame:
+def page_links(parsed: DataFrame) -> DataFrame:
     """Every anchor with its raw and resolved target, in document order."""
-    return with_targets(anchors(parsed, pages)).select(
+    return with_targets(anchors(parsed)).select(
         "snap_id", "url", "pos", "href", "target", "anchor_text"
     )
 
@@ -102,7 +100,8 @@ def pdf_links(links: DataFrame) -> DataFrame:
 
 def subpage_links(links: DataFrame) -> DataFrame:
     """Anchors whose raw href has no '.' and no line break (empty, '#x', '?x' kept)."""
-    return links.filter(F.col("href").rlike(r"^[^.\n\r]*$"))
+    unwanted = [F.col("href").contains(c) for c in (".", "\n", "\r")]
+    return links.filter(~(unwanted[0] | unwanted[1] | unwanted[2]))
 
 
 def resolve_pairs(links: DataFrame) -> DataFrame:
@@ -121,7 +120,7 @@ def pick_srcset(value: Column, pick: str = "widest") -> Column:
     ties and missing widths by first position; ``first`` the first candidate.
     """
     cands = F.filter(
-        F.transform(F.split(value, ","), lambda c: F.split(F.trim(c), r"\s+")),
+        F.transform(F.split(value, ","), lambda c: F.split(ustrip(c), f"{WHITE_SPACE}+")),
         lambda p: F.length(F.try_element_at(p, F.lit(1))) > 0,
     )
     if pick == "first":
@@ -164,12 +163,11 @@ def _image_choice(elements: Column, pick: str) -> Column:
     )
 
 
-def image_urls(parsed: DataFrame, pages: DataFrame, pick: str = "widest") -> DataFrame:
+def image_urls(parsed: DataFrame, pick: str = "widest") -> DataFrame:
     """Distinct resolved image URLs per snapshot from img and picture source tags."""
     refs = parsed.select(
-        "snap_id", F.explode(F.array_distinct(_image_choice(F.col("elements"), pick))).alias("ref")
+        "snap_id", "url", F.explode(F.array_distinct(_image_choice(F.col("elements"), pick))).alias("ref")
     )
-    refs = refs.join(pages.select("snap_id", "url"), "snap_id")
     return (
         with_targets(refs, href="ref", out="image_url")
         .filter(F.col("image_url").isNotNull())
@@ -203,7 +201,7 @@ def pick_srcset_table(parsed: DataFrame) -> DataFrame:
     ).select("srcset", "p.pick", "p.chosen")
 
 
-def video_urls(parsed: DataFrame, pages: DataFrame) -> DataFrame:
+def video_urls(parsed: DataFrame) -> DataFrame:
     """Distinct resolved video URLs: video-file anchors and video src attributes.
 
     The suffix test is case-sensitive on the raw href, so '.MP4' and
@@ -218,8 +216,7 @@ def video_urls(parsed: DataFrame, pages: DataFrame) -> DataFrame:
         return F.when(is_video_anchor, href).when(e["tag"] == "video", e["attrs"]["src"])
 
     refs = F.filter(F.transform(F.filter("elements", tag_is("a", "video")), ref), lambda v: v.isNotNull())
-    rows = parsed.select("snap_id", F.explode(F.array_distinct(refs)).alias("ref"))
-    rows = rows.join(pages.select("snap_id", "url"), "snap_id")
+    rows = parsed.select("snap_id", "url", F.explode(F.array_distinct(refs)).alias("ref"))
     return (
         with_targets(rows, href="ref", out="video_url")
         .filter(F.col("video_url").isNotNull())
@@ -368,7 +365,7 @@ def heading_lists(parsed: DataFrame) -> DataFrame:
 
 # --- listings -----------------------------------------------------------------------
 
-def listing_pages(parsed: DataFrame, pages: DataFrame, item_class: str = "item") -> DataFrame:
+def listing_pages(parsed: DataFrame, item_class: str = "item") -> DataFrame:
     """Per page: ``(snap_id, url, items, next_href, is_listing)``.
 
     ``items`` are the texts of anchors inside list items of ``item_class``
@@ -380,10 +377,9 @@ def listing_pages(parsed: DataFrame, pages: DataFrame, item_class: str = "item")
     next_link = F.try_element_at(F.filter(els, lambda e: (e["tag"] == "a") & F.array_contains(
         F.split(F.coalesce(e["attrs"]["rel"], F.lit("")), r"\s+"), "next"
     ) & F.map_contains_key(e["attrs"], "href")), F.lit(1))
-    out = parsed.select(
-        "snap_id",
+    return parsed.select(
+        "snap_id", "url",
         F.transform(F.filter(els, item_anchor), lambda e: element_text(F.col("text"), e)).alias("items"),
         next_link["attrs"]["href"].alias("next_href"),
         F.exists(els, tag_class("li", item_class)).alias("is_listing"),
     )
-    return out.join(pages.select("snap_id", "url"), "snap_id")

@@ -13,14 +13,14 @@ lineage stays short and a lost executor only recomputes one round.
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from netsift.session import ensure_checkpoint_dir, materialize
 
-# Rounds after which an iterative job is reported as not converging.
-MAX_ROUNDS = 200
 
 
 def undirected(edges: DataFrame, src: str = "src", dst: str = "dst", group=()) -> DataFrame:
@@ -72,8 +72,10 @@ def _small_star(e: DataFrame, g: list[str]) -> DataFrame:
     )
 
 
-def _same(x: DataFrame, y: DataFrame) -> bool:
-    return x.exceptAll(y).isEmpty() and y.exceptAll(x).isEmpty()
+def _digest(edges: DataFrame) -> tuple:
+    """Number of distinct rows and the sum of their 64-bit hashes: equal for equal edge sets."""
+    hashed = F.xxhash64(*edges.columns).cast("decimal(38,0)")
+    return tuple(edges.agg(F.count(F.lit(1)), F.sum(hashed), F.bit_xor(F.xxhash64(F.lit(1), *edges.columns))).first())
 
 
 def component_labels(pairs: DataFrame, group=()) -> DataFrame:
@@ -87,16 +89,14 @@ def component_labels(pairs: DataFrame, group=()) -> DataFrame:
     spark = pairs.sparkSession
     ensure_checkpoint_dir(spark)
     g = list(group)
-    e = pairs.select(*g, "a", "b").distinct().checkpoint()
-    for _ in range(MAX_ROUNDS):
-        large = _large_star(e, g).checkpoint()
-        small = _small_star(large, g).checkpoint()
-        if _same(small, e):
-            e = small
+    e = materialize(pairs.select(*g, "a", "b").distinct(), "edges")
+    before = _digest(e)
+    while True:
+        e = materialize(_small_star(materialize(_large_star(e, g), "large-star"), g), "small-star")
+        now = _digest(e)
+        if now == before:
             break
-        e = small
-    else:
-        raise RuntimeError("connected components did not converge within the round limit")
+        before = now
     stars = e.select(*g, F.col("b").alias("vertex"), F.col("a").alias("component")).unionByName(
         e.select(*g, F.col("a").alias("vertex"), F.col("a").alias("component"))
     )
@@ -133,23 +133,26 @@ def bfs_forest(vertices: DataFrame, pairs: DataFrame) -> DataFrame:
         F.lit(None).cast(vertices.schema["vertex"].dataType).alias("parent"),
         F.array("vertex").alias("path"),
     )
-    forest = roots.checkpoint()
-    frontier = forest
-    for level in range(1, MAX_ROUNDS * 1000):
+    forest = above = frontier = materialize(roots, "bfs-forest")
+    for level in itertools.count(1):
+        # Neighbours of one level lie on it, on the one above it or on the next.
+        near = above.select("vertex").unionByName(frontier.select("vertex"))
         cand = (
             frontier.select(F.col("vertex").alias("src"), "root", "path")
             .join(adj, "src")
-            .join(forest.select(F.col("vertex").alias("dst")), "dst", "left_anti")
+            .join(near.withColumnRenamed("vertex", "dst"), "dst", "left_anti")
         )
         nxt = cand.groupBy("dst").agg(F.min_by(F.struct("src", "root", "path"), F.col("src")).alias("p"))
-        frontier = nxt.select(
+        above, frontier = frontier, nxt.select(
             F.col("dst").alias("vertex"), "p.root", F.lit(level).alias("level"),
             F.col("p.src").alias("parent"), F.concat("p.path", F.array("dst")).alias("path"),
         )
         frontier = materialize(frontier, "bfs-frontier")
         if frontier.isEmpty():
             break
-        forest = materialize(forest.unionByName(frontier), "bfs-forest")
+        forest = forest.unionByName(frontier)
+        if level % 32 == 0:  # keeps the plan short on long paths
+            forest = materialize(forest, "bfs-forest")
     return forest
 
 

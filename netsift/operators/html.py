@@ -20,6 +20,7 @@ pruning must happen before the pass: Catalyst cannot push them through it.
 
 from __future__ import annotations
 
+import re
 from html.parser import HTMLParser
 from urllib.parse import urldefrag, urljoin
 
@@ -188,19 +189,41 @@ def page_text_value(html: str | None, separator: str = "") -> str | None:
     return parse_page(html, separator, keep_elements=False)[0]
 
 
+_WITH_HOST = re.compile(r"([^:/?#]+://[^/?#]*)(/[^?#]*)(.*)", re.S)
+
+
+def _without_dots(path: str) -> str:
+    """A path with its '.' and '..' segments worked out."""
+    parts = path.split("/")
+    out: list[str] = []
+    for part in parts:
+        if part == "..":
+            del out[max(1, len(out) - 1) :]
+        elif part != ".":
+            out.append(part)
+    if parts[-1] in (".", ".."):
+        out.append("")
+    return "/".join(out)
+
+
 def resolve_reference(base: str | None, href: str | None) -> str | None:
     """RFC 3986 resolution of ``href`` against ``base``; fragments are kept."""
     if base is None or href is None:
         return None
+    page = urldefrag(base).url
     if href == "":
-        return urldefrag(base).url
+        return page
+    if href.startswith("?"):
+        return page.partition("?")[0] + href
     try:
-        return urljoin(base, href)
+        target = urljoin(base, href)
     except ValueError:
         return None
+    found = _WITH_HOST.fullmatch(target)
+    return found[1] + _without_dots(found[2]) + found[3] if found else target
 
 
-def _records(batch: pa.RecordBatch, key: str, separator: str, keep: bool):
+def _records(batch: pa.RecordBatch, carried: list[str], separator: str, keep: bool):
     htmls = batch.column("html").to_pylist()
     texts, elems = [], []
     for h in htmls:
@@ -218,8 +241,8 @@ def _records(batch: pa.RecordBatch, key: str, separator: str, keep: bool):
                     for e in elements
                 ]
             )
-    cols = [batch.column(key), pa.array(texts, pa.string())]
-    names = [key, "text"]
+    cols = [*(batch.column(name) for name in carried), pa.array(texts, pa.string())]
+    names = [*carried, "text"]
     if keep:
         cols.append(pa.array(elems, pa.list_(_ARROW_ELEMENT)))
         names.append("elements")
@@ -229,14 +252,14 @@ def _records(batch: pa.RecordBatch, key: str, separator: str, keep: bool):
 def parse_pages(
     pages: DataFrame, key: str = "snap_id", separator: str = "", elements: bool = True
 ) -> DataFrame:
-    """Run the page pass over ``pages(key, html)``.
+    """Run the page pass over ``pages(key[, url], html)``.
 
-    Returns ``(key, text, elements)`` (``elements`` only when asked for).  Only
-    the key and the markup travel to the Python worker; join other columns
-    back on the key afterwards, and filter rows before calling this.
+    Returns ``(key[, url], text, elements)`` (``elements`` only when asked
+    for).  The URL passes through, so that nothing has to be joined back to the
+    page's text; filter rows before calling this.
     """
-    key_type = pages.schema[key].dataType
-    fields = [T.StructField(key, key_type), T.StructField("text", T.StringType())]
+    carried = [name for name in (key, "url") if name in pages.columns]
+    fields = [*(T.StructField(name, pages.schema[name].dataType) for name in carried), T.StructField("text", T.StringType())]
     if elements:
         fields.append(T.StructField("elements", T.ArrayType(ELEMENT_TYPE)))
     schema = T.StructType(fields)
@@ -246,9 +269,9 @@ def parse_pages(
             # Bound the rows per output batch: long pages make large element lists.
             step = 128
             for start in range(0, batch.num_rows, step):
-                yield _records(batch.slice(start, step), key, separator, elements)
+                yield _records(batch.slice(start, step), carried, separator, elements)
 
-    return pages.select(key, "html").mapInArrow(run, schema)
+    return pages.select(*carried, "html").mapInArrow(run, schema)
 
 
 def element_text(text: Column | str, element: Column) -> Column:

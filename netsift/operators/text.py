@@ -1,15 +1,14 @@
 """Text jobs: lemma sets, dictionary matching, case folding for keyword hits, and chunking.
 
-These run as JVM expressions and joins over the page text column; only
-the greedy chunker, a sequential fold, is a pandas UDF.
+These run as JVM expressions and joins over the page text column; only case
+folding, which Spark lacks, runs in Python.
 """
 
 from __future__ import annotations
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from netsift.functions.text import WORD_PATTERN, tokens, ustrip
 
@@ -63,41 +62,46 @@ def dictionary_match(page_lemmas: DataFrame, key: str, term_lemma: DataFrame) ->
     )
 
 
-def case_fold(c):
-    """Full Unicode case folding as far as JVM expressions reach.
+def case_fold(text: Column) -> Column:
+    """Full Unicode case folding, as ``str.casefold``: 'Straße' folds to 'strasse'.
 
-    ``lower(upper(x))`` folds 'ß' to 'ss' and most special cases; the final
-    sigma is mapped to the plain sigma as folding does.
+    Spark has only ``lower`` and ``upper``, which leave 'ß' and the final sigma apart.
     """
-    return F.translate(F.lower(F.upper(c)), "ς", "σ")
 
+    @F.arrow_udf("string")
+    def fold(texts: pa.Array) -> pa.Array:
+        return pa.array((None if t is None else t.casefold() for t in texts.to_pylist()), pa.string())
 
-def split_chunks(text: str, limit: int) -> list[str]:
-    """Greedy word chunks of one text (see ``chunk_words``)."""
-    chunks, current, count = [], [], 0
-    for word in text.split(" "):
-        current.append(word)
-        count += len(word)
-        if count > limit:
-            chunks.append(" ".join(current))
-            current, count = [], 0
-    if current:
-        chunks.append(" ".join(current))
-    return chunks
+    return fold(text)
 
 
 def chunk_words(text_col: str = "text", limit: int = 10000) -> Column:
-    """Greedy word chunks of a text column, as an array of strings.
+    """Word chunks of a text, as an array of strings: each ends with the word that takes it past ``limit``.
 
-    Words are the pieces of the text split on single spaces (empty pieces
-    kept).  Each word's length is added to a counter and the word joins the
-    current chunk; once the counter exceeds ``limit`` the chunk closes and
-    the counter restarts at 0.  The counter reset makes this a sequential
-    fold, so it runs as an Arrow-batched pandas UDF, one pass per text.
+    Words are what lies between single spaces, so some can be empty; spaces do
+    not count.  A fold over the words' lengths finds how many words are in each
+    chunk; the chunks are then slices of the word array.
     """
+    words = F.split(F.col(text_col), " ")
+    start = F.struct(
+        F.array().cast("array<int>").alias("ends"), F.lit(0).alias("words"), F.lit(0).cast("bigint").alias("length")
+    )
 
-    @F.pandas_udf(T.ArrayType(T.StringType()))
-    def chunks(texts: pd.Series) -> pd.Series:
-        return pd.Series([None if t is None else split_chunks(t, limit) for t in texts])
-
-    return chunks(F.col(text_col))
+    def read(state: Column, word: Column) -> Column:
+        place = state["words"] + 1
+        length = state["length"] + F.char_length(word)
+        full = length > limit
+        return F.struct(
+            F.when(full, F.array_append(state["ends"], place)).otherwise(state["ends"]).alias("ends"),
+            place.alias("words"),
+            F.when(full, F.lit(0).cast("bigint")).otherwise(length).alias("length"),
+        )
+
+    # An end at the last word would come twice if the last chunk is full.
+    ends = F.array_distinct(F.array_append(F.aggregate(words, start, read, lambda s: s["ends"]), F.size(words)))
+    return F.transform(
+        ends,
+        lambda end, i: F.array_join(
+            F.slice(words, F.coalesce(F.get(ends, i - 1), F.lit(0)) + 1, end - F.coalesce(F.get(ends, i - 1), F.lit(0))), " "
+        ),
+    )

@@ -102,11 +102,11 @@ def archive_keyword_search_df(index: DataFrame, snapshots: DataFrame, url_prefix
     bodies = snapshots.select("snap_id", "html").join(
         winners.select("snap_id").distinct(), "snap_id", "left_semi"
     )
-    texts = parse_pages(bodies, elements=False)
-    kw_arr = F.array(*[F.struct(F.lit(k).alias("k"), case_fold(F.lit(k)).alias("f")) for k in kws])
+    texts = parse_pages(bodies, elements=False).withColumn("folded", case_fold(F.col("text")))
+    kw_arr = F.array(*[F.struct(F.lit(k).alias("k"), F.lit(k.casefold()).alias("f")) for k in kws])
     found = texts.select(
         "snap_id",
-        F.explode(F.filter(kw_arr, lambda p: F.instr(case_fold(F.col("text")), p["f"]) > 0)).alias("p"),
+        F.explode(F.filter(kw_arr, lambda p: F.instr(F.col("folded"), p["f"]) > 0)).alias("p"),
     ).select("snap_id", F.col("p.k").alias("keyword"))
     hits = winners.join(found, "snap_id").select(
         "crawl", decode_path_style("url").alias("url"), "keyword", "timestamp"

@@ -23,8 +23,6 @@ from netsift.sources.tables import read_table
 
 # Keywords searched for by default in page texts.
 DEFAULT_KEYWORDS = ("страсse", "Москва", "район", "STRASSE", "фильм")
-# Chains of next-page links longer than this are reported as an error.
-MAX_CHAIN = 100_000
 
 
 def _snapshots(spark: SparkSession, root: str) -> DataFrame:
@@ -36,20 +34,19 @@ def with_markup(snapshots: DataFrame) -> DataFrame:
 
 
 def parse(snaps: DataFrame, elements: bool = True, separator: str = "") -> DataFrame:
-    return parse_pages(snaps.select("snap_id", "html"), elements=elements, separator=separator)
+    return parse_pages(snaps, elements=elements, separator=separator)
 
 
 # --- text and links ------------------------------------------------------------------
 
 def page_text_df(snapshots: DataFrame, separator: str = "") -> DataFrame:
     snaps = with_markup(snapshots).select("snap_id", "url", "html")
-    texts = parse(snaps, elements=False, separator=separator)
-    return texts.join(snaps.select("snap_id", "url"), "snap_id").select("snap_id", "url", "text")
+    return parse(snaps, elements=False, separator=separator)
 
 
 def page_links_df(snapshots: DataFrame) -> DataFrame:
     snaps = with_markup(snapshots).select("snap_id", "url", "html")
-    return ex.page_links(parse(snaps), snaps)
+    return ex.page_links(parse(snaps))
 
 
 def page_text(spark: SparkSession, root: str) -> DataFrame:
@@ -75,7 +72,7 @@ def subpage_links(spark: SparkSession, root: str) -> DataFrame:
 def resolve_url(spark: SparkSession, root: str) -> DataFrame:
     """Resolved target of every distinct (base, href) pair found in pages."""
     snaps = with_markup(_snapshots(spark, root)).select("snap_id", "url", "html")
-    return ex.resolve_pairs(ex.anchors(parse(snaps), snaps)).select("base", "href", "target")
+    return ex.resolve_pairs(ex.anchors(parse(snaps))).select("base", "href", "target")
 
 
 def select_elements(spark: SparkSession, root: str, tag: str = "a", classes=(),
@@ -91,7 +88,7 @@ def select_elements(spark: SparkSession, root: str, tag: str = "a", classes=(),
 
 def image_urls_df(snapshots: DataFrame, pick: str = "widest") -> DataFrame:
     snaps = with_markup(snapshots).select("snap_id", "url", "html")
-    return ex.image_urls(parse(snaps), snaps, pick)
+    return ex.image_urls(parse(snaps), pick)
 
 
 def image_urls(spark: SparkSession, root: str) -> DataFrame:
@@ -102,7 +99,7 @@ def image_urls(spark: SparkSession, root: str) -> DataFrame:
 def video_urls(spark: SparkSession, root: str) -> DataFrame:
     """Distinct absolute video URLs per page from video-file anchors and video tags."""
     snaps = with_markup(_snapshots(spark, root)).select("snap_id", "url", "html")
-    return ex.video_urls(parse(snaps), snaps)
+    return ex.video_urls(parse(snaps))
 
 
 def pick_srcset(spark: SparkSession, root: str) -> DataFrame:
@@ -127,8 +124,8 @@ def heading_lists(spark: SparkSession, root: str) -> DataFrame:
 
 def enumerate_assets_df(snapshots: DataFrame) -> DataFrame:
     pages = latest_pages(snapshots.select("snap_id", "url", "fetched_at", "status", "html"))
-    parsed = parse(pages.select("snap_id", "html"))
-    videos = ex.video_urls(parsed, pages)
+    parsed = parse(pages.select("snap_id", "url", "html"))
+    videos = ex.video_urls(parsed)
     titles = ex.page_title(parsed)
     from pyspark.sql import Window
 
@@ -252,8 +249,8 @@ def follow_pagination_df(snapshots: DataFrame, starts: DataFrame | None = None,
     spark = snapshots.sparkSession
     ensure_checkpoint_dir(spark)
     pages = latest_pages(snapshots.select("snap_id", "url", "fetched_at", "status", "html"))
-    parsed = parse(pages.select("snap_id", "html"))
-    listing = ex.listing_pages(parsed, pages, item_class)
+    parsed = parse(pages.select("snap_id", "url", "html"))
+    listing = ex.listing_pages(parsed, item_class)
     listing = ex.with_targets(listing, href="next_href", out="next_url").select(
         "url", "items", "next_url", "is_listing"
     ).checkpoint()
@@ -264,7 +261,7 @@ def follow_pagination_df(snapshots: DataFrame, starts: DataFrame | None = None,
         F.array("start_url").alias("seen"),
     ).distinct()
     found = []
-    for _ in range(MAX_CHAIN):
+    while True:  # no page comes twice in a chain, so chains end
         step = frontier.join(listing, frontier["page_url"] == listing["url"]).checkpoint()
         found.append(step.select("start_url", "page_no", "page_url", "items"))
         frontier = step.filter(
@@ -275,8 +272,6 @@ def follow_pagination_df(snapshots: DataFrame, starts: DataFrame | None = None,
         )
         if frontier.isEmpty():
             break
-    else:
-        raise RuntimeError("a next-page chain is longer than the round limit")
     chains = found[0]
     for part in found[1:]:
         chains = chains.unionByName(part)
@@ -293,13 +288,13 @@ def follow_pagination(spark: SparkSession, root: str) -> DataFrame:
 def keyword_hits_df(snapshots: DataFrame, keywords) -> DataFrame:
     kws = list(dict.fromkeys(keywords))
     pages = latest_pages(snapshots.select("snap_id", "url", "fetched_at", "status", "html"))
-    texts = parse(pages.select("snap_id", "html"), elements=False)
-    kw_arr = F.array(*[F.struct(F.lit(k).alias("k"), case_fold(F.lit(k)).alias("f")) for k in kws])
-    folded = texts.select("snap_id", case_fold(F.col("text")).alias("ft"))
+    texts = parse(pages.select("snap_id", "url", "html"), elements=False)
+    kw_arr = F.array(*[F.struct(F.lit(k).alias("k"), F.lit(k.casefold()).alias("f")) for k in kws])
+    folded = texts.select("snap_id", "url", case_fold(F.col("text")).alias("ft"))
     hits = folded.select(
-        "snap_id", F.explode(F.filter(kw_arr, lambda p: F.instr(F.col("ft"), p["f"]) > 0)).alias("p")
+        "snap_id", "url", F.explode(F.filter(kw_arr, lambda p: F.instr(F.col("ft"), p["f"]) > 0)).alias("p")
     )
-    return hits.join(pages.select("snap_id", "url"), "snap_id").select(
+    return hits.select(
         "url", F.col("p.k").alias("keyword"), "snap_id"
     )
 

@@ -16,9 +16,6 @@ from netsift.operators.html import parse_pages
 from netsift.sources.snapshots import latest_pages
 from netsift.sources.tables import read_table
 
-# Terms of a dictionary are a dimension table; above this many rows the grid
-# of groups by terms is built without broadcasting them.
-BROADCAST_TERMS_LIMIT = 200_000
 
 
 def page_lemmas(snapshots: DataFrame, lexicon: DataFrame, urls: DataFrame | None = None) -> DataFrame:
@@ -54,14 +51,12 @@ def term_page_counts_df(results: DataFrame, snapshots, terms, lexicon) -> DataFr
     # The report has one row per group and term by definition (a zero where no
     # listed page matches).  The grid is a spine: terms get dense numbers, each
     # group row expands over 0..n_terms-1, and an equi join on the number
-    # brings the term back; the numbered dictionary is broadcast when small.
+    # brings the term back.
     dictionary = tx.clean_terms(terms).select("term")
     numbered = dictionary.select(
         "term", (F.row_number().over(Window.orderBy("term")) - 1).alias("term_no")
     )
     n_terms = numbered.count()
-    if n_terms <= BROADCAST_TERMS_LIMIT:
-        numbered = F.broadcast(numbered)
     spine = totals.select(
         "grp", "total", F.explode(F.sequence(F.lit(0), F.lit(n_terms - 1))).alias("term_no")
     ) if n_terms else totals.select("grp", "total", F.lit(None).cast("int").alias("term_no"))

@@ -83,9 +83,8 @@ def articles(responses: DataFrame, lang: str, fan_out: int) -> DataFrame:
     parsed = responses.filter((F.col("api") == "parse") & (F.col("lang") == lang)).withColumn(
         "key", wk.article_key("name")
     )
-    valid = parsed.filter(wk.parses())
     w = Window.partitionBy("key").orderBy(F.col("fetched_at").desc(), F.col("resp_id").desc())
-    latest = valid.withColumn("_r", F.row_number().over(w)).filter("_r = 1").drop("_r")
+    latest = parsed.withColumn("_r", F.row_number().over(w)).filter("_r = 1").drop("_r").filter(wk.parses())
     arts = wk.article_parses(latest.drop("key")).withColumn("key", wk.article_key("name"))
     return arts.filter(~F.col("is_error")).select(
         "key", "title", F.slice("links", 1, fan_out).alias("links")
@@ -113,6 +112,7 @@ def link_walk(responses: DataFrame, seed: str, lang: str = DEFAULT_LANG, fan_out
     edges = spark.createDataFrame([], "src string, dst string, depth int, visit int")
     frontier = visited
     count, level = 1, 0
+    last_expanded = -1  # visit number up to which articles were expanded
     while count < budget:
         cand = (
             frontier.join(arts, "key")
@@ -128,7 +128,10 @@ def link_walk(responses: DataFrame, seed: str, lang: str = DEFAULT_LANG, fan_out
         new = materialize(take.withColumn("visit", (F.row_number().over(order) + count - 1).cast("int")), "walk-new")
         n_new = new.count()
         if n_new == 0:
+            last_expanded = count
             break
+        # Once the budget is used up, the parents after the last one served are not expanded.
+        last_expanded = count - 1 if count + n_new < budget else new.agg(F.max("pv")).first()[0]
         level += 1
         frontier = new.select("key", "visit", F.lit(level).alias("level"))
         visited = materialize(visited.unionByName(frontier), "walk-visited")
@@ -137,7 +140,7 @@ def link_walk(responses: DataFrame, seed: str, lang: str = DEFAULT_LANG, fan_out
         )
         count += n_new
     nodes = visited.join(arts, "key", "left").select(
-        "key", "visit", "level", "title", (F.size(F.coalesce("links", F.array())) > 0).alias("expanded")
+        "key", "visit", "level", "title", ((F.size(F.coalesce("links", F.array())) > 0) & (F.col("visit") <= last_expanded)).alias("expanded")
     )
     return nodes, edges
 
@@ -178,6 +181,8 @@ def write_dot_graph(spark: SparkSession, root: str, seed: str | None = None, lan
     responses = _responses(spark, root)
     if seed is None:
         seed = default_seed(articles(responses, lang, FAN_OUT))
+    if seed is None:
+        return spark.createDataFrame([], "line_no int, line string")
     nodes, edges = link_walk(responses, seed, lang)
     return dot_lines(nodes, edges)
 

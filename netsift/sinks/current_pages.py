@@ -19,11 +19,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from netsift.sinks.keyed import read_if_written
 from netsift.sources.snapshots import successful_fetch
 
 STORED_SCHEMA = T.StructType([
@@ -88,10 +88,7 @@ class CurrentPagesTable:
         self.ledger_dir = os.path.join(root, "ledger")
 
     def _ledger(self, spark: SparkSession) -> DataFrame | None:
-        try:
-            return spark.read.parquet(self.ledger_dir)
-        except AnalysisException:
-            return None
+        return read_if_written(spark, self.ledger_dir)
 
     def _head(self, spark: SparkSession) -> tuple[int, set[str]]:
         ledger = self._ledger(spark)

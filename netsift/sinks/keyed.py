@@ -15,6 +15,7 @@ batch, overwritten on a re-run), used for usable rows and their quarantine.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -23,16 +24,23 @@ from pyspark.sql import functions as F
 BATCH_COL = "batch_id"
 
 
+def read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if there is none; a damaged one is an error."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def _batch_folder(root: str, batch_id: int) -> str:
     return os.path.join(root, f"{BATCH_COL}={batch_id}")
 
 
 def _read_batches(spark: SparkSession, root: str) -> DataFrame | None:
     """All batch folders under ``root``, or None before the first batch is written."""
-    try:
-        return spark.read.parquet(root)
-    except AnalysisException:
-        return None
+    return read_if_written(spark, root)
 
 
 class BatchAppendTable:
@@ -88,6 +96,7 @@ class KeyedUpdateLog:
         """
         current = self.read(spark, schema)
         path = _batch_folder(self.root, base_batch_id)
-        tmp = path + ".compacting"
+        # Spark skips names that begin with an underscore, so readers never see the copy.
+        tmp = os.path.join(self.root, f"_compacted-{base_batch_id}-{uuid.uuid4().hex}")
         current.write.mode("overwrite").parquet(tmp)
         spark.read.parquet(tmp).write.mode("overwrite").parquet(path)

@@ -10,41 +10,34 @@ from netsift.plans import media, terms
 from netsift.sources.tables import table_path
 
 
-def _chunks(text, limit):
-    out, cur, count = [], [], 0
-    for word in text.split(" "):
-        count += len(word)
-        cur.append(word)
-        if count > limit:
-            out.append(" ".join(cur))
-            cur, count = [], 0
-    if cur:
-        out.append(" ".join(cur))
-    return out or [""]
-
-
-def test_chunk_text_matches_rule(spark, sf_small):
+def test_chunks_put_texts_back_together(spark, sf_small):
     for limit in (10000, 40):
-        got = sorted(
-            (r.doc_url, r.page_no, r.chunk_no, r.chunk, r.n_chars)
-            for r in media.chunk_text(spark, sf_small, limit=limit).collect()
-        )
-        rows = pq.read_table(table_path(sf_small, "pdf_pages")).to_pylist()
-        want = sorted(
-            (row["doc_url"], row["page_no"], i, c, len(c))
-            for row in rows if row["text"] is not None
-            for i, c in enumerate(_chunks(row["text"], limit))
-        )
-        assert got == want
-
-
-def test_chunk_words_edge_cases(spark):
+        chunks = {}
+        for r in media.chunk_text(spark, sf_small, limit=limit).collect():
+            assert r.n_chars == len(r.chunk)
+            chunks.setdefault((r.doc_url, r.page_no, r.chunk_no), []).append(r.chunk)
+            letters = len(r.chunk.replace(" ", ""))
+            # Without its last word, no chunk is past the limit.
+            assert letters - len(r.chunk.rpartition(" ")[2]) <= limit
+        rows = [r for r in pq.read_table(table_path(sf_small, "pdf_pages")).to_pylist() if r["text"] is not None]
+        for row in rows:
+            parts = [chunks.get((row["doc_url"], row["page_no"], i)) for i in range(1 + len(row["text"]))]
+            parts = [p[0] for p in parts if p]
+            assert " ".join(parts) == row["text"]
+            # All but the last chunk are past the limit.
+            assert all(len(p.replace(" ", "")) > limit for p in parts[:-1])
+
+
+def test_chunk_words_examples(spark):
     from netsift.operators.text import chunk_words
 
-    # made-up texts: empty, double spaces, one long word
-    df = spark.createDataFrame([("",), ("a  b",), ("x" * 12 + " y",)], "text string")
-    got = [r.c for r in df.select(chunk_words("text", 10).alias("c")).collect()]
-    assert got == [[""], ["a  b"], ["x" * 12, "y"]]
+    # made-up texts: empty, double spaces, long words, a last chunk that is just full
+    texts = ["", "a  b", "x" * 12 + " y", "aaaaaa bbbbbb", "aaaaaa bbbb c", "aaaaaa bbbbbb "]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, text string")
+    got = {r.i: r.c for r in df.select("i", chunk_words("text", 10).alias("c")).collect()}
+    assert [got[i] for i in range(len(texts))] == [
+        [""], ["a  b"], ["x" * 12, "y"], ["aaaaaa bbbbbb"], ["aaaaaa bbbb c"], ["aaaaaa bbbbbb", ""],
+    ]
 
 
 def _ward(vectors, k):
