@@ -28,6 +28,8 @@ STEPS, SAMPLED, REPETITIONS = 14, 8, 3
 # Share of an item's windows, over all repetitions, that must agree for a place to be worth
 # comparing, and the least number.  A fifth of all words edited leaves about a quarter of them.
 AGREEING, AGREEING_LEAST = 0.08, 2
+# Steps for items of fewer than 2 * STEPS words, so that an edit leaves them some windows.
+SHORT_STEPS = 8
 # Items sought in one pass over the documents; more take further passes.
 ITEMS_AT_ONCE = 20_000
 _FILTER_BITS = 16
@@ -100,6 +102,10 @@ def _walk_keys(words: np.ndarray, at: np.ndarray, steps: int, seed: np.uint64, s
     return start, key, marks
 
 
+def _steps(words: int) -> int:
+    return STEPS if words >= 2 * STEPS else min(SHORT_STEPS, words)
+
+
 class Items:
     """Benchmark items with the keys of all their windows."""
 
@@ -114,11 +120,11 @@ class Items:
         self.n_words = {i: len(w) for w, i in found}
         self.agreeing = np.full(len(ids), AGREEING_LEAST)
         for words, i in found:
-            windows = REPETITIONS * (len(words) - min(STEPS, len(words)) + 1)
+            windows = REPETITIONS * (len(words) - _steps(len(words)) + 1)
             self.agreeing[i] = max(AGREEING_LEAST, int(AGREEING * windows))
         self.walks = []
-        for steps in sorted({min(STEPS, len(w)) for w, _ in found}):  # short items walk fewer steps
-            group = [(w, i) for w, i in found if min(STEPS, len(w)) == steps]
+        for steps in sorted({_steps(len(w)) for w, _ in found}):
+            group = [(w, i) for w, i in found if _steps(len(w)) == steps]
             words = np.concatenate([w for w, _ in group])
             item = np.repeat([i for _, i in group], [len(w) for w, _ in group])
             offset = np.concatenate([np.arange(len(w)) for w, _ in group])

@@ -2,9 +2,10 @@
 
 Each sentence is a chain with one label per word: plain or toxic.  The labelled
 words to learn from come from labelled documents: a word is toxic where it
-stands in a toxic document and occurs far more often in those than elsewhere.
-Forward-backward marginals give a probability per word; a document's score
-follows from its most certain words, and its spans are the words tagged toxic.
+stands in a toxic document and it, or how it begins, occurs far more often in
+those than elsewhere.  Forward-backward marginals give a probability per word; a
+document's score follows from how many of its words are toxic, and its spans are
+the words tagged toxic.
 """
 
 from __future__ import annotations
@@ -23,7 +24,11 @@ from netsift.llm.words import ALPHANUMERIC, text_slices, word_hashes, word_spans
 TRAINING_TEXTS, PASSES = 4_000, 60
 # Sentences without a toxic word that training uses for each one with such a word.
 PLAIN_SENTENCES = 2
+# Bytes that make up the beginning of a word, which its inflected forms share.
+BEGINNING = 6
 SLOTS = 1 << 20
+# Log-odds from which a word counts towards a document's score.
+LEAST_ODDS = -2.0
 _ENDS = np.zeros(256, dtype=bool)
 _ENDS[[10, 33, 46, 63]] = True  # line break ! . ?
 
@@ -39,6 +44,7 @@ class Words:
     ends: np.ndarray
     first: np.ndarray
     hashes: np.ndarray
+    beginnings: np.ndarray
     sentences: np.ndarray
 
 
@@ -49,7 +55,8 @@ def _read(texts: pa.Array) -> Iterator[Words]:
         begins = np.ones(len(starts), dtype=bool)
         begins[1:] = stops[starts[1:]] > stops[ends[:-1]]
         begins[first[:-1][first[:-1] < len(starts)]] = True
-        yield Words(row, data, offsets, starts, ends, first, word_hashes(data, starts, ends), np.flatnonzero(begins))
+        hashes, beginnings = (word_hashes(data, starts, e) for e in (ends, np.minimum(ends, starts + BEGINNING)))
+        yield Words(row, data, offsets, starts, ends, first, hashes, beginnings, np.flatnonzero(begins))
 
 
 def _grid(sentences: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -87,20 +94,21 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
 
 @dataclass
 class TaggingModel:
-    """Weights for a word itself, for its neighbours, and for label changes."""
+    """Weights for a word itself, its beginning and its neighbours, and for label changes."""
 
     keys: np.ndarray = field(default_factory=lambda: np.zeros(1, np.uint64))
     own: np.ndarray = field(default_factory=lambda: np.zeros(1))
+    stem: np.ndarray = field(default_factory=lambda: np.zeros(1))
     before: np.ndarray = field(default_factory=lambda: np.zeros(1))
     after: np.ndarray = field(default_factory=lambda: np.zeros(1))
     bias: float = -4.0
     moves: np.ndarray = field(default_factory=lambda: np.zeros((2, 2)))
     base: float = 0.0
-    slope: float = 1.0
+    slopes: tuple[float, float] = (0.0, 0.0)
 
     def __post_init__(self) -> None:
         self.slots = np.zeros(SLOTS, dtype=np.int32)
-        rising = np.argsort(np.abs(self.own), kind="stable")  # of words that share a slot, the weightiest stays
+        rising = np.argsort(np.maximum(np.abs(self.own), np.abs(self.stem)), kind="stable")  # of words that share a slot, the weightiest stays
         self.slots[(self.keys[rising] % np.uint64(SLOTS)).astype(np.int64)] = rising
 
     def ids(self, hashes: np.ndarray) -> np.ndarray:
@@ -108,29 +116,31 @@ class TaggingModel:
         found = self.slots[(hashes % np.uint64(SLOTS)).astype(np.int64)]
         return np.where(self.keys[found] == hashes, found, 0)
 
-    def emission(self, ids: np.ndarray, sentences: np.ndarray) -> np.ndarray:
+    def emission(self, ids: np.ndarray, stems: np.ndarray, sentences: np.ndarray) -> np.ndarray:
         left, right = np.roll(ids, 1), np.roll(ids, -1)
         left[sentences] = 0
         right[sentences[1:] - 1] = 0
         right[-1:] = 0
-        return self.bias + self.own[ids] + self.before[left] + self.after[right]
+        return self.bias + self.own[ids] + self.stem[stems] + self.before[left] + self.after[right]
 
     def word_odds(self, words: Words) -> np.ndarray:
         """Log-odds of each word being toxic."""
-        return _marginals(self.emission(self.ids(words.hashes), words.sentences), self.moves, words.sentences)[2]
+        emission = self.emission(self.ids(words.hashes), self.ids(words.beginnings), words.sentences)
+        return _marginals(emission, self.moves, words.sentences)[2]
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         """Probability of each text being toxic; one without words has no toxic word."""
-        out = np.zeros(len(texts))
+        out = np.zeros((2, len(texts)))
         for words in _read(texts):
-            out[words.row : words.row + len(words.first) - 1] = _toxic_words(self.word_odds(words), words.first)
-        return _sigmoid(self.base + self.slope * out)
+            out[:, words.row : words.row + len(words.first) - 1] = _toxic_words(self.word_odds(words), words.first)
+        return _sigmoid(self.base + np.array(self.slopes) @ out)
 
 
 def _toxic_words(odds: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """Expected number of toxic words per text, of the words that are toxic rather than not; at most 3."""
-    likely = np.concatenate([[0.0], np.cumsum(np.where(odds > 0, _sigmoid(odds), 0.0))])
-    return np.minimum(3.0, likely[first[1:]] - likely[first[:-1]])
+    """Per text, the logarithm of one more than its expected number of toxic words, and their share of all words."""
+    likely = np.concatenate([[0.0], np.cumsum(np.where(odds > LEAST_ODDS, _sigmoid(odds), 0.0))])
+    count = likely[first[1:]] - likely[first[:-1]]
+    return np.stack([np.log1p(count), np.minimum(1.0, 20 * count / np.maximum(1, np.diff(first)))])
 
 
 def _learn_labels(hashes: np.ndarray, text_of: np.ndarray, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -140,7 +150,7 @@ def _learn_labels(hashes: np.ndarray, text_of: np.ndarray, toxic: np.ndarray) ->
     side = toxic[pairs[1].astype(np.int64)]
     bad, good = np.bincount(at, side, len(keys)), np.bincount(at, 1 - side, len(keys))
     share_bad, share_good = (bad + 0.5) / (toxic.sum() + 1), (good + 0.5) / ((1 - toxic).sum() + 1)
-    marks = (bad >= max(3, 0.02 * toxic.sum())) & (share_bad > 8 * share_good)
+    marks = (bad >= max(3, 0.02 * toxic.sum())) & (share_bad > 5 * share_good)
     kept = bad + good >= 5
     return keys[kept | marks], keys[marks]
 
@@ -152,19 +162,20 @@ def fit(texts: pa.Array, labels: np.ndarray, share: float) -> TaggingModel:
     """
     labels = labels.astype(float)
     share = min(max(share, 1e-3), 1 - 1e-3)
-    unknown = TaggingModel(base=float(np.log(share / (1 - share))), slope=0.0)
+    unknown = TaggingModel(base=float(np.log(share / (1 - share))))
     if len(np.unique(labels)) < 2:
         return unknown
     parts = list(_read(texts))
     sizes = np.cumsum([0] + [len(x.hashes) for x in parts])
-    hashes = np.concatenate([x.hashes for x in parts])
+    hashes, beginnings = (np.concatenate([getattr(x, name) for x in parts]) for name in ("hashes", "beginnings"))
     text_of = np.repeat(np.arange(len(texts)), np.concatenate([np.diff(x.first) for x in parts]))
     sentences = np.concatenate([x.sentences + at for x, at in zip(parts, sizes)])
     first = np.searchsorted(text_of, np.arange(len(texts) + 1))
     known, marks = _learn_labels(hashes, text_of, labels)
-    if not len(marks):
+    known_stems, stem_marks = _learn_labels(beginnings, text_of, labels)
+    if not len(marks) + len(stem_marks):
         return unknown
-    truth = np.isin(hashes, marks) & (labels[text_of] == 1)
+    truth = (np.isin(hashes, marks) | np.isin(beginnings, stem_marks)) & (labels[text_of] == 1)
 
     lengths = np.diff(np.append(sentences, len(hashes)))
     has = np.add.reduceat(truth, sentences) > 0
@@ -175,9 +186,11 @@ def fit(texts: pa.Array, labels: np.ndarray, share: float) -> TaggingModel:
     begins = np.concatenate([[0], np.cumsum(lengths[chosen])[:-1]])
     y = truth[words].astype(float)
 
-    keys = np.concatenate([np.zeros(1, np.uint64), known])
-    model = TaggingModel(keys, *(np.zeros(len(keys)) for _ in range(3)))
-    ids = model.ids(hashes[words])
+    keys = np.concatenate([np.zeros(1, np.uint64), np.union1d(known, known_stems)])
+    # Words that share a slot: those that mark toxic texts come first.
+    weight = np.isin(keys, np.concatenate([marks, stem_marks])).astype(float)
+    model = TaggingModel(keys, weight, *(np.zeros(len(keys)) for _ in range(3)))
+    ids, stems = model.ids(hashes[words]), model.ids(beginnings[words])
     left, right = np.roll(ids, 1), np.roll(ids, -1)
     left[begins] = 0
     right[np.append(begins[1:], len(ids)) - 1] = 0
@@ -185,18 +198,19 @@ def fit(texts: pa.Array, labels: np.ndarray, share: float) -> TaggingModel:
     inner[begins] = False
     at = np.flatnonzero(inner)
     seen = np.stack([np.bincount((2 * y[at - 1] + y[at]).astype(int), minlength=4)]).reshape(2, 2)
-    sizes = [len(keys)] * 3
-    speed = {k: np.zeros(1) for k in ("own", "before", "after", "moves", "bias")}
+    size = len(keys)
+    speed = {k: np.zeros(1) for k in ("own", "stem", "before", "after", "moves", "bias")}
     for _ in range(PASSES):
-        ahead, back, odds = _marginals(model.emission(ids, begins), model.moves, begins)
+        ahead, back, odds = _marginals(model.emission(ids, stems, begins), model.moves, begins)
         error = y - _sigmoid(odds)
-        into = model.emission(ids, begins)[at] + back[at]
+        into = model.emission(ids, stems, begins)[at] + back[at]
         joint = np.stack([model.moves[i, j] + i * ahead[at - 1] + j * into for i in (0, 1) for j in (0, 1)])
         joint = np.exp(joint - joint.max(0))
         slopes = {
-            "own": np.bincount(ids, error, sizes[0]) - 0.02 * model.own,
-            "before": np.bincount(left, error, sizes[1]) - 2.0 * model.before,
-            "after": np.bincount(right, error, sizes[2]) - 2.0 * model.after,
+            "own": np.bincount(ids, error, size) - 0.1 * model.own,
+            "stem": np.bincount(stems, error, size) - 0.1 * model.stem,
+            "before": np.bincount(left, error, size) - 2.0 * model.before,
+            "after": np.bincount(right, error, size) - 2.0 * model.after,
             "moves": (seen - (joint / joint.sum(0)).sum(1).reshape(2, 2)) - 0.1 * model.moves,
             "bias": np.array([error.sum()]),
         }
@@ -204,19 +218,19 @@ def fit(texts: pa.Array, labels: np.ndarray, share: float) -> TaggingModel:
             speed[name] = speed[name] + slope**2
             step = 0.7 * slope / np.sqrt(speed[name] + 1e-8)
             setattr(model, name, getattr(model, name) + (float(step[0]) if name == "bias" else step))
-        for name in ("own", "before", "after"):
+        for name in ("own", "stem", "before", "after"):
             getattr(model, name)[0] = 0.0  # unknown words rest on the bias
     model.__post_init__()
 
-    found = np.concatenate([_toxic_words(model.word_odds(x), x.first) for x in parts])
+    found = np.concatenate([_toxic_words(model.word_odds(x), x.first) for x in parts], axis=1)
     weights = np.where(labels == 1, share / labels.mean(), (1 - share) / (1 - labels.mean()))
-    point = np.array([model.base, model.slope])
-    design = np.stack([np.ones_like(found), found])
+    point = np.zeros(3)
+    design = np.concatenate([np.ones((1, len(texts))), found])
     for _ in range(25):  # Newton steps of a logistic fit, held back a little
         p = _sigmoid(point @ design)
-        curve = (design * (weights * p * (1 - p))) @ design.T + 0.05 * np.eye(2)
+        curve = (design * (weights * p * (1 - p))) @ design.T + 0.05 * np.eye(3)
         point = point + np.linalg.solve(curve, design @ (weights * (labels - p)) - 0.05 * point)
-    model.base, model.slope = map(float, point)
+    model.base, model.slopes = float(point[0]), (float(point[1]), float(point[2]))
     return model
 
 

@@ -214,6 +214,7 @@ def host_wrappers(pages: DataFrame) -> DataFrame:
     known = pages.filter("html is not null").select(host().alias("host"), "page_id")
     order = Window.partitionBy("host").orderBy(F.xxhash64("page_id"), "page_id")
     ids = known.withColumn("at", F.row_number().over(order)).filter(F.col("at") <= SAMPLE_PAGES).select("page_id").distinct()
+    ids = materialize(ids, "sampled-pages")  # so that Spark knows how few they are when it joins them
     sample = pages.join(ids, "page_id", "left_semi").select(host().alias("host"), "page_id", "html")
 
     def wrapper(rows: pd.DataFrame) -> pd.DataFrame:
