@@ -173,12 +173,12 @@ def zip_entries(archives: DataFrame, key: str, content: str = "content") -> Data
                             if info.is_dir():
                                 continue
                             try:
-                                content = zf.read(info)
+                                member = zf.read(info)
                             except (zipfile.BadZipFile, zlib.error, OSError, EOFError, NotImplementedError, RuntimeError):
-                                content = None  # damaged, encrypted or of an unknown method
+                                member = None  # damaged, encrypted or of an unknown method
                             src.append(str(k))
                             paths.append(info.filename)
-                            bodies.append(content)
+                            bodies.append(member)
                 except (zipfile.BadZipFile, OSError, EOFError):
                     continue
             yield pa.RecordBatch.from_arrays(

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from netsift.functions.urls import decode_path_style, strip_http
 from netsift.operators.html import parse_pages
 from netsift.operators.text import case_fold
+from netsift.sources import archive_files as af
 from netsift.sources import crawl_index as ci
 from netsift.sources.snapshots import usable_page
 from netsift.sources.tables import read_table
@@ -125,3 +126,8 @@ def archive_keyword_search(spark: SparkSession, root: str, url_prefix: str = DEF
 def write_keyword_hits(hits: DataFrame, path: str) -> None:
     """Write search hits as Parquet partitioned by crawl."""
     hits.write.mode("overwrite").partitionBy("crawl").parquet(path)
+
+
+def read_archive_ranges(spark: SparkSession, root: str) -> DataFrame:
+    """The page body behind every index line, from its byte range in the stored archive files."""
+    return af.archive_bodies(_index(spark, root), read_table(spark, root, "archive_files"))

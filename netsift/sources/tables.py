@@ -19,6 +19,9 @@ def _schema(*fields) -> T.StructType:
 
 SCHEMAS: dict[str, T.StructType] = {
     # One line of a crawl's URL index; offsets and lengths are still text.
+    "archive_files": _schema(
+        ("filename", T.StringType()), ("start", T.LongType()), ("content", T.BinaryType()),
+    ),
     "crawl_index": _schema(
         ("seq", L), ("crawl", S), ("url", S), ("timestamp", S), ("status", S),
         ("mime", S), ("filename", S), ("offset", S), ("length", S),
