@@ -4,7 +4,7 @@ Inputs are long-form profiles ``(id, term, value)`` with every term present
 for every id (zeros included), or the matching dense matrix rows
 ``(id, freqs)``.  k-means and PCA use MLlib; Ward merges mutual nearest
 pairs in Spark rounds; the spectral job builds the nearest-neighbour
-affinity graph with joins and clusters it with MLlib's power iteration.
+affinity graph with joins and embeds it by MLlib's distributed SVD.
 
 Pairwise distances are an equi join on ``term`` followed by a partial sum
 per pair.  The profiles are one row per group (city), a dimension that
@@ -16,9 +16,11 @@ from __future__ import annotations
 
 import itertools
 
-from pyspark.ml.clustering import KMeans, PowerIterationClustering
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import PCA, StandardScaler
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.mllib.linalg.distributed import IndexedRowMatrix
+from pyspark.mllib.util import MLUtils
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -150,22 +152,48 @@ def knn_affinity(profile: DataFrame, n_neighbors: int = 3) -> DataFrame:
     return ind.groupBy("a", "b").agg((F.count(F.lit(1)) / F.lit(2.0)).alias("weight"))
 
 
-def spectral(profile: DataFrame, k: int = 4, n_neighbors: int = 3, seed: int = 0, max_iter: int = 50) -> DataFrame:
-    """``(grp, cluster)`` from the nearest-neighbour graph by power iteration clustering."""
-    ensure_checkpoint_dir(profile.sparkSession)
-    profile = profile.select("grp", "term", "freq").checkpoint()
-    groups = profile.select("grp").distinct()
-    idx = groups.select("grp", (F.dense_rank().over(Window.orderBy("grp")) - 1).cast("bigint").alias("gid"))
-    aff = knn_affinity(profile, n_neighbors)
-    edges = aff.join(idx.select(F.col("grp").alias("a"), F.col("gid").alias("src")), "a").join(
-        idx.select(F.col("grp").alias("b"), F.col("gid").alias("dst")), "b"
-    ).select("src", "dst", "weight")
-    pic = PowerIterationClustering(k=k, maxIter=max_iter, weightCol="weight", initMode="degree")
-    assigned = pic.assignClusters(edges).select(F.col("id").alias("gid"), F.col("cluster").alias("label"))
-    labels = idx.join(assigned, "gid", "left").select(
-        "grp", F.coalesce(F.col("label").cast("string"), F.concat(F.lit("solo:"), "grp")).alias("label")
+def spectral_embedding(affinity: DataFrame, groups: DataFrame, k: int) -> DataFrame:
+    """``(grp, freqs)``: each group's place along the ``k`` smoothest directions of the affinity graph.
+
+    These are the leading eigenvectors of the affinity matrix scaled by the
+    groups' degrees, halved and shifted so that no eigenvalue is negative and
+    MLlib's singular vectors are the eigenvectors.
+    """
+    numbered = materialize(groups.select("grp", (F.row_number().over(Window.orderBy("grp")) - 1).cast("bigint").alias("index")), "groups")
+    n = numbered.count()
+    both = affinity.select(F.col("a").alias("grp"), F.col("b").alias("other"), "weight").unionByName(
+        affinity.select(F.col("b").alias("grp"), F.col("a").alias("other"), "weight")
     )
-    return number_by_least(labels)
+    degrees = both.groupBy("grp").agg(F.sum("weight").alias("degree"))
+    # A group without neighbours stands for itself alone.
+    known = materialize(numbered.join(degrees, "grp", "left").fillna(1.0, ["degree"]), "group-degrees")
+    other = known.select(F.col("grp").alias("other"), F.col("index").alias("j"), F.col("degree").alias("other_degree"))
+    scaled = both.join(known, "grp").join(other, "other").select(
+        "index", "j", (F.col("weight") / F.sqrt(F.col("degree") * F.col("other_degree")) / 2).alias("value")
+    )
+    itself = known.join(degrees.select("grp"), "grp", "left_anti").select("index", F.col("index").alias("j"), F.lit(0.5).alias("value"))
+    shift = known.select("index", F.col("index").alias("j"), F.lit(0.5).alias("value"))
+    cells = scaled.unionByName(itself).unionByName(shift).groupBy("index", "j").agg(F.sum("value").alias("value"))
+    places = F.map_from_entries(F.collect_list(F.struct("j", "value")))
+    rows = cells.groupBy("index").agg(places.alias("cells")).select(
+        "index", array_to_vector(F.transform(F.sequence(F.lit(0), F.lit(n - 1)), lambda j: F.coalesce(F.col("cells")[j.cast("bigint")], F.lit(0.0)))).alias("vector")
+    )
+    found = IndexedRowMatrix(MLUtils.convertVectorColumnsFromML(rows, "vector")).computeSVD(min(k, n), computeU=True)
+    vectors = found.U.rows.map(lambda row: (row.index, row.vector.toArray().tolist())).toDF("index long, place array<double>")
+    # Rounded, so that groups at one place count as equal.
+    return vectors.join(known, "index").select(
+        "grp", F.transform("place", lambda x: F.round(x / F.sqrt("degree"), 9)).alias("freqs")
+    )
+
+
+def spectral(profile: DataFrame, k: int = 4, n_neighbors: int = 3, seed: int = 0) -> DataFrame:
+    """``(grp, cluster)``: k-means on the spectral embedding of the nearest-neighbour graph."""
+    profile = materialize(profile.select("grp", "term", "freq"), "profile")
+    affinity = materialize(knn_affinity(profile, n_neighbors), "affinity")
+    groups = profile.select("grp").distinct()
+    if groups.isEmpty():
+        return groups.withColumn("cluster", F.lit(0))
+    return kmeans(spectral_embedding(affinity, groups, k), k, seed)
 
 
 def pca_project(matrix: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from netsift.functions.text import WHITE_SPACE, ustrip
 from netsift.operators.html import element_text, has_class, resolve_udf
+from netsift.session import materialize
 
 VIDEO_SUFFIXES = (".mp4", ".webm", ".m3u8", ".mpd")
 
@@ -201,9 +202,11 @@ def pick_srcset_table(parsed: DataFrame) -> DataFrame:
     ).select("srcset", "p.pick", "p.chosen")
 
 
-def video_urls(parsed: DataFrame) -> DataFrame:
+def video_urls(parsed: DataFrame, *carried: Column) -> DataFrame:
     """Distinct resolved video URLs: video-file anchors and video src attributes.
 
+    ``carried`` are columns of the page to add to each of its rows.
+
     The suffix test is case-sensitive on the raw href, so '.MP4' and
     'a.mp4?t=3' do not count; source elements inside video are ignored.
     """
@@ -216,11 +219,11 @@ def video_urls(parsed: DataFrame) -> DataFrame:
         return F.when(is_video_anchor, href).when(e["tag"] == "video", e["attrs"]["src"])
 
     refs = F.filter(F.transform(F.filter("elements", tag_is("a", "video")), ref), lambda v: v.isNotNull())
-    rows = parsed.select("snap_id", "url", F.explode(F.array_distinct(refs)).alias("ref"))
+    rows = parsed.select("snap_id", "url", *carried, F.explode(F.array_distinct(refs)).alias("ref"))
     return (
         with_targets(rows, href="ref", out="video_url")
         .filter(F.col("video_url").isNotNull())
-        .select("snap_id", "url", "video_url")
+        .drop("ref")
         .distinct()
     )
 
@@ -234,12 +237,10 @@ def image_caption(parsed: DataFrame) -> DataFrame:
     return parsed.select("snap_id", F.try_element_at(with_alt, F.lit(1))["attrs"]["alt"].alias("caption"))
 
 
-def page_title(parsed: DataFrame) -> DataFrame:
-    """Text of each page's first title element: ``(snap_id, title)``."""
+def page_title() -> Column:
+    """Text of a parsed page's first title element, or null."""
     first = F.try_element_at(F.filter("elements", tag_is("title")), F.lit(1))
-    return parsed.select(
-        "snap_id", F.when(first.isNotNull(), element_text(F.col("text"), first)).alias("title")
-    )
+    return F.when(first.isNotNull(), element_text(F.col("text"), first))
 
 
 # --- element selection ------------------------------------------------------------
@@ -334,7 +335,8 @@ def heading_lists(parsed: DataFrame) -> DataFrame:
     anchors; ``last(..., ignorenulls)`` over the preceding rows gives each
     list its district, which the members then take.
     """
-    entries = entry_anchors(parsed)
+    # Written once: members, lists and headings all come from it.
+    entries = materialize(entry_anchors(parsed), "entry-anchors")
     members = entries.filter(F.col("kind") == "member")
     probes = members.select("snap_id", F.col("list_pos").alias("opos")).distinct().select(
         "snap_id", "opos", F.lit(None).cast("string").alias("mark"), F.lit(0).alias("probe")

@@ -72,6 +72,34 @@ def _small_star(e: DataFrame, g: list[str]) -> DataFrame:
     )
 
 
+def link_rank(vertices: DataFrame, arcs: DataFrame, damping: float = 0.85, tolerance: float = 5e-6, steps: int = 4) -> DataFrame:
+    """``(vertex, rank)``: PageRank over distinct ``arcs(src, dst)`` without self-loops.
+
+    A vertex without arcs gives its rank to all vertices alike.  Every vertex
+    begins with one unit and hands on a damped share of what it last received;
+    its rank is its part of all that was received, so the units of vertices
+    without arcs need no step of their own.  ``steps`` steps run in each job.
+    Jobs go on until no vertex gains more than ``tolerance`` of its total.
+    """
+    out = arcs.groupBy("src").agg(F.count(F.lit(1)).alias("n"))
+    shares = materialize(arcs.join(out, "src").select("src", "dst", (F.lit(damping) / F.col("n")).alias("share")), "rank-shares")
+    nothing = F.lit(0.0).alias("last")
+    state = materialize(vertices.select("vertex", F.lit(1.0).alias("total"), F.lit(1.0).alias("last")), "rank-state")
+    while (state.agg(F.max(F.col("last") / F.col("total"))).first()[0] or 0.0) > tolerance:
+        gained = state.select("vertex", "total", nothing)
+        received = state.filter(F.col("last") > 0).select("vertex", F.col("last").alias("gain"))
+        for step in range(1, steps + 1):
+            received = (
+                shares.join(received.withColumnRenamed("vertex", "src"), "src")
+                .groupBy(F.col("dst").alias("vertex")).agg(F.sum(F.col("gain") * F.col("share")).alias("gain"))
+            )
+            last = F.col("gain").alias("last") if step == steps else nothing
+            gained = gained.unionByName(received.select("vertex", F.col("gain").alias("total"), last))
+        state = materialize(gained.groupBy("vertex").agg(F.sum("total").alias("total"), F.sum("last").alias("last")), "rank-state")
+    whole = state.agg(F.sum("total")).first()[0]
+    return state.select("vertex", (F.col("total") / F.lit(whole)).alias("rank"))
+
+
 def _digest(edges: DataFrame) -> tuple:
     """Number of distinct rows and the sum of their 64-bit hashes: equal for equal edge sets."""
     hashed = F.xxhash64(*edges.columns).cast("decimal(38,0)")

@@ -252,13 +252,13 @@ def _records(batch: pa.RecordBatch, carried: list[str], separator: str, keep: bo
 def parse_pages(
     pages: DataFrame, key: str = "snap_id", separator: str = "", elements: bool = True
 ) -> DataFrame:
-    """Run the page pass over ``pages(key[, url], html)``.
+    """Run the page pass over ``pages(key, ..., html)``.
 
-    Returns ``(key[, url], text, elements)`` (``elements`` only when asked
-    for).  The URL passes through, so that nothing has to be joined back to the
-    page's text; filter rows before calling this.
+    Returns ``(key, ..., text, elements)`` (``elements`` only when asked for).
+    All other columns pass through, so that nothing has to be joined back to
+    the page's text; filter rows and drop unused columns before calling this.
     """
-    carried = [name for name in (key, "url") if name in pages.columns]
+    carried = [key, *(name for name in pages.columns if name not in (key, "html"))]
     fields = [*(T.StructField(name, pages.schema[name].dataType) for name in carried), T.StructField("text", T.StringType())]
     if elements:
         fields.append(T.StructField("elements", T.ArrayType(ELEMENT_TYPE)))

@@ -7,10 +7,11 @@ folding, which Spark lacks, runs in Python.
 from __future__ import annotations
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from netsift.functions.text import WORD_PATTERN, tokens, ustrip
+from netsift.session import materialize
 
 NOUN_TAGS = ("NOUN", "PROPN")
 
@@ -62,6 +63,33 @@ def dictionary_match(page_lemmas: DataFrame, key: str, term_lemma: DataFrame) ->
     )
 
 
+def ranked_search(texts: DataFrame, key: str, queries: DataFrame, query: str, k: int) -> DataFrame:
+    """``(query, rank, key, score)``: the k texts that fit each query best, by BM25 (k1 = 1.2, b = 0.75).
+
+    A query's score adds up over its distinct words.  Texts are tokenised once;
+    of their words only those of some query are counted.  Ties, after rounding to
+    9 decimals, go by ``key``; texts without any of a query's words don't appear.
+    """
+    words = materialize(texts.select(key, tokens("text").alias("words")), "text-words")
+    n_texts, mean_length = words.agg(F.count(F.lit(1)), F.coalesce(F.avg(F.size("words")), F.lit(0.0))).first()
+    wanted = queries.select(query, F.explode(F.array_distinct(tokens(query))).alias("word"))
+    counts = materialize(
+        words.select(key, F.size("words").alias("length"), F.explode("words").alias("word"))
+        .join(wanted.select("word").distinct(), "word", "left_semi")
+        .groupBy(key, "length", "word").agg(F.count(F.lit(1)).alias("tf")),
+        "word-counts",
+    )
+    spread = counts.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
+    rarity = F.log(1 + (n_texts - F.col("df") + 0.5) / (F.col("df") + 0.5))
+    weight = rarity * 2.2 * F.col("tf") / (F.col("tf") + 0.3 + 0.9 * F.col("length") / F.lit(mean_length))
+    scores = (
+        counts.join(wanted.join(spread, "word"), "word")
+        .groupBy(query, key).agg(F.sum(weight).alias("score"))
+    )
+    best_first = Window.partitionBy(query).orderBy(F.round("score", 9).desc(), key)
+    return scores.withColumn("rank", F.row_number().over(best_first)).filter(F.col("rank") <= k).select(query, "rank", key, "score")
+
+
 def case_fold(text: Column) -> Column:
     """Full Unicode case folding, as ``str.casefold``: 'Straße' folds to 'strasse'.
 

@@ -131,3 +131,8 @@ def write_keyword_hits(hits: DataFrame, path: str) -> None:
 def read_archive_ranges(spark: SparkSession, root: str) -> DataFrame:
     """The page body behind every index line, from its byte range in the stored archive files."""
     return af.archive_bodies(_index(spark, root), read_table(spark, root, "archive_files"))
+
+
+def build_archive_index(spark: SparkSession, root: str) -> DataFrame:
+    """URL index of the stored archive files: where each response record lies and what it captured."""
+    return af.archive_index(read_table(spark, root, "archive_files"))[0]

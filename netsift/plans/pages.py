@@ -8,7 +8,7 @@ aggregates.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from netsift.functions.text import ustrip
@@ -16,9 +16,9 @@ from netsift.functions.urls import first_segment, host, last_segment
 from netsift.operators import extract as ex
 from netsift.operators import images as im
 from netsift.operators.html import parse_pages
-from netsift.operators.text import case_fold
-from netsift.session import ensure_checkpoint_dir
-from netsift.sources.snapshots import has_html, latest_by, latest_pages, latest_successful
+from netsift.operators.text import case_fold, clean_terms, ranked_search
+from netsift.session import ensure_checkpoint_dir, materialize
+from netsift.sources.snapshots import has_html, latest_by, latest_pages, latest_successful, usable_page
 from netsift.sources.tables import read_table
 
 # Keywords searched for by default in page texts.
@@ -125,10 +125,7 @@ def heading_lists(spark: SparkSession, root: str) -> DataFrame:
 def enumerate_assets_df(snapshots: DataFrame) -> DataFrame:
     pages = latest_pages(snapshots.select("snap_id", "url", "fetched_at", "status", "html"))
     parsed = parse(pages.select("snap_id", "url", "html"))
-    videos = ex.video_urls(parsed)
-    titles = ex.page_title(parsed)
-    from pyspark.sql import Window
-
+    videos = ex.video_urls(parsed, ex.page_title().alias("title"))
     order = Window.partitionBy("url").orderBy("video_url")
     seg = last_segment("video_url")
     ext = F.regexp_extract(seg, r"\.([^.]*)$", 1)
@@ -136,8 +133,7 @@ def enumerate_assets_df(snapshots: DataFrame) -> DataFrame:
     title = ustrip(F.coalesce("title", F.lit("")))
     title = F.when(F.length(title) > 0, title).otherwise(F.lit("video"))
     return (
-        videos.join(titles, "snap_id", "left")
-        .withColumn("idx", F.row_number().over(order).cast("int"))
+        videos.withColumn("idx", F.row_number().over(order).cast("int"))
         .select(
             "url", "idx", "video_url",
             F.concat(F.lit("video_"), F.col("idx").cast("string"), F.lit("_"), title, F.lit("."), ext)
@@ -175,9 +171,9 @@ def train_val_split(spark: SparkSession, root: str, p: float = 0.8, seed: str =
     return im.exact_split(rows, "snap_id", p, seed).select("snap_id", "url", "split")
 
 
-def image_candidates(snapshots: DataFrame) -> DataFrame:
+def image_candidates(snapshots: DataFrame, references: DataFrame | None = None) -> DataFrame:
     """Per referenced image URL: its latest status-200 stored body and header fields."""
-    refs = image_urls_df(snapshots).select("image_url").distinct()
+    refs = (references or image_urls_df(snapshots)).select("image_url").distinct()
     bodies = snapshots.filter((F.col("status") == 200) & F.col("content").isNotNull()).select(
         "snap_id", "url", "fetched_at", "content"
     ).join(refs.withColumnRenamed("image_url", "url"), "url", "left_semi")
@@ -222,12 +218,17 @@ def write_split_images(spark: SparkSession, root: str) -> DataFrame:
     return write_split_images_df(ds)
 
 
+def write_image_files(files: DataFrame, path: str) -> None:
+    """Write image files, bytes included, as Parquet partitioned by split."""
+    files.write.mode("error").partitionBy("split").parquet(path)
+
+
 def image_fetch_status(spark: SparkSession, root: str, lo=(100, 100), hi=(4000, 4000)) -> DataFrame:
     """Per referenced image URL: referencing pages, stored copy and its header."""
     snaps = _snapshots(spark, root)
-    refs = image_urls_df(snaps)
+    refs = materialize(image_urls_df(snaps), "image-references")
     counts = refs.groupBy("image_url").agg(F.countDistinct("url").alias("pages"))
-    cands = image_candidates(snaps).select(
+    cands = image_candidates(snaps, refs).select(
         F.col("url").alias("image_url"), F.lit(True).alias("stored"), "format", "width", "height"
     )
     return counts.join(cands, "image_url", "left").select(
@@ -309,9 +310,9 @@ PAGE_LANGS = ("ru", "en", "de")
 
 def page_text_corpus_df(snapshots: DataFrame) -> DataFrame:
     pages = latest_pages(snapshots.select("snap_id", "url", "fetched_at", "status", "html"))
-    texts = parse(pages.select("snap_id", "html"), elements=False)
+    texts = parse(pages.select("snap_id", "url", "fetched_at", "html"), elements=False)
     seg = first_segment("url")
-    return texts.join(pages.select("snap_id", "url", "fetched_at"), "snap_id").select(
+    return texts.select(
         "url", "snap_id", "fetched_at", host("url").alias("host"),
         F.when(seg.isin(*PAGE_LANGS), seg).alias("lang"),
         "text", F.length("text").alias("n_chars"),
@@ -328,6 +329,46 @@ def write_page_text_corpus(corpus: DataFrame, path: str) -> None:
     corpus.write.mode("overwrite").partitionBy("host").parquet(path)
 
 
+def page_versions_df(snapshots: DataFrame) -> DataFrame:
+    """Runs of successive captures of a URL with equal text, numbered from 1.
+
+    Pages are parsed once and their texts written.  Only ids, times and digests
+    are sorted by URL, so a URL with very many captures stays cheap; the texts of
+    the versions' first captures are joined back at the end.
+    """
+    captures = snapshots.filter(usable_page()).select("snap_id", "url", "fetched_at", "html")
+    texts = materialize(parse(captures, elements=False), "page-texts")
+    in_time = Window.partitionBy("url").orderBy("fetched_at", "snap_id")
+    seen = texts.select("snap_id", "url", "fetched_at", F.sha2("text", 256).alias("digest"))
+    changed = ~F.col("digest").eqNullSafe(F.lag("digest").over(in_time))
+    runs = seen.withColumn("changed", changed.cast("int")).withColumn("version", F.sum("changed").over(in_time).cast("int"))
+    first = F.min(F.struct("fetched_at", "snap_id")).alias("first")
+    versions = runs.groupBy("url", "version").agg(first, F.count(F.lit(1)).alias("n_captures"))
+    valid_to = F.lead("first.fetched_at").over(Window.partitionBy("url").orderBy("version"))
+    return (
+        versions.select("url", "version", "first.snap_id", F.col("first.fetched_at").alias("valid_from"), valid_to.alias("valid_to"), "n_captures")
+        .join(texts.select("snap_id", "text"), "snap_id")
+        .select("url", "version", "snap_id", "valid_from", "valid_to", "n_captures", "text")
+    )
+
+
+def page_versions(spark: SparkSession, root: str) -> DataFrame:
+    """History of every page: each version of its text and when it was seen."""
+    return page_versions_df(_snapshots(spark, root))
+
+
+def ranked_page_search_df(snapshots: DataFrame, terms: DataFrame, k: int = 10) -> DataFrame:
+    """``(term, rank, url, score)``: the k pages that fit each dictionary term best."""
+    pages = latest_pages(snapshots.select("snap_id", "url", "fetched_at", "status", "html"))
+    texts = parse_pages(pages.select("url", "html"), key="url", elements=False)
+    return ranked_search(texts, "url", clean_terms(terms), "term", k)
+
+
+def ranked_page_search(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """The ten stored pages that fit each dictionary term best, by BM25 relevance."""
+    return ranked_page_search_df(_snapshots(spark, root), read_table(spark, root, "terms"), k)
+
+
 def snapshot_lookup_df(requests: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Each request row with the body of its URL's latest successful fetch, or nulls."""
     best = latest_successful(snapshots).select(
@@ -366,8 +407,6 @@ def search_result_coverage(spark: SparkSession, root: str) -> DataFrame:
 
 def first_n_per_group(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
     """The first n search results of each query by rank."""
-    from pyspark.sql import Window
-
     results = read_table(spark, root, "search_results").select("query_id", "grp", "rank", "url")
     order = Window.partitionBy("query_id").orderBy("rank")
     return results.withColumn("_r", F.row_number().over(order)).filter(F.col("_r") <= n).drop("_r")

@@ -28,9 +28,8 @@ def page_lemmas(snapshots: DataFrame, lexicon: DataFrame, urls: DataFrame | None
     if urls is not None:
         snaps = snaps.join(urls.select("url").distinct(), "url", "left_semi")
     pages = latest_pages(snaps)
-    texts = parse_pages(pages.select("snap_id", "html"), elements=False)
-    lemmas = tx.lemma_sets(texts, "snap_id", lexicon)
-    return lemmas.join(pages.select("snap_id", "url"), "snap_id").select("url", "lemma")
+    texts = parse_pages(pages.select("url", "html"), key="url", elements=False)
+    return tx.lemma_sets(texts, "url", lexicon)
 
 
 def url_term_matches(snapshots, terms, lexicon, urls=None) -> DataFrame:
@@ -149,7 +148,7 @@ def ward_clusters(spark: SparkSession, root: str, k: int = 4) -> DataFrame:
 
 
 def spectral_clusters(spark: SparkSession, root: str, k: int = 4) -> DataFrame:
-    """Clusters of the cities' nearest-neighbour graph by power iteration."""
+    """Clusters of the cities' nearest-neighbour graph in its spectral embedding."""
     from netsift.operators import cluster
 
     return cluster.spectral(group_term_profile(spark, root), k)

@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 from netsift.operators import crawl, extract, html, text
 from netsift.plans import harvest, pages, wiki
 from netsift.sinks.keyed import KeyedUpdateLog
-from netsift.sources.archive_files import archive_bodies
+from netsift.sources.archive_files import archive_bodies, archive_index
 
 DAY = datetime(2024, 1, 1)
 
@@ -118,3 +118,18 @@ def test_bodies_from_archive_ranges(spark):
     index = spark.createDataFrame(lines + lines[:3], "seq long, url string, timestamp string, filename string, offset string, length string")
     got = {r.seq: (None if r.body is None else bytes(r.body), r.error) for r in archive_bodies(index, files).collect()}
     assert got == {i: (body, error) for i, (_, _, body, error) in enumerate(ranges)}
+
+
+def test_archive_index_ends_at_the_first_damaged_record(spark):
+    head = b"WARC/1.0\r\nwarc-type: response\r\nWARC-Target-URI: http://h/%s\r\nWARC-Date: 2024-05-01T23:30:00%s\r\nContent-Length: %d\r\n\r\n"
+    record = lambda name, zone, http: gzip.compress(head % (name, zone, len(http)) + http + b"\r\n\r\n")
+    first = record(b"a#x", b"Z", b"HTTP/1.1 200 OK\r\ncontent-TYPE:  Text/HTML ; charset=utf-8\r\n\r\n" + b"x" * 200_000)
+    second = record(b"b", b"-01:00", b"HTTP/1.0 404 Not Found\r\n\r\n")
+    request = _record(b"request", b"GET / HTTP/1.1\r\n\r\n")
+    rows = [("whole", 10, bytearray(first + request + second)), ("broken", 0, bytearray(request + second[:-3])), ("none", 0, bytearray())]
+    index, broken = archive_index(spark.createDataFrame(rows, "filename string, start long, content binary"))
+    assert sorted(tuple(r) for r in index.collect()) == [
+        ("whole", 10, len(first), "http://h/a#x", "20240501233000", "200", "text/html"),
+        ("whole", 10 + len(first + request), len(second), "http://h/b", "20240502003000", "404", None),
+    ]
+    assert [tuple(r) for r in broken.collect()] == [("broken", len(request))]
