@@ -105,3 +105,11 @@ def test_term_page_counts_complete_grid(spark, sf_small):
             want[(grp, term)] = (n, total)
     got = {(r.grp, r.term): (r.n, r.total) for r in terms.term_page_counts(spark, sf_small).collect()}
     assert got == want
+
+
+def test_spectral_clusters_are_the_parts_of_the_neighbour_graph(spark):
+    places = {"a": 0.0, "b": 0.1, "c": 0.2, "x": 5.0, "y": 5.1, "z": 5.2}
+    profile = spark.createDataFrame([(g, "t", v) for g, v in places.items()], "grp string, term string, freq double")
+    assert {r.grp: r.cluster for r in cluster.spectral(profile, k=2).collect()} == dict(a=0, b=0, c=0, x=1, y=1, z=1)
+    assert cluster.spectral(profile.filter("grp = 'a'"), k=2).collect() == [("a", 0)]
+    assert cluster.spectral(profile.filter("false"), k=2).collect() == []
