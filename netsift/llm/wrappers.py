@@ -6,10 +6,15 @@ all pages is required, one in some is optional, a run of one path is a repeated
 group, and a text that differs from page to page is a slot.  Aligning a host's
 pages one after the other yields its wrapper, a regular expression without
 alternatives.  A page's main text is what stands in content slots.
+
+A text in a content slot can still belong to the template.  Such texts are
+counted over all pages of a host: they stand beside different content on a large
+share of them.  Copies of a page have the same content, so they count once.
 """
 
 from __future__ import annotations
 
+import hashlib
 import html
 import json
 import re
@@ -27,8 +32,9 @@ from netsift.session import materialize
 
 # Pages of a host to infer its wrapper from, at most.
 SAMPLE_PAGES = 10
-# Pages with the same text outside an article that make it part of the template.
-CONSTANT_PAGES = 3
+# A text is part of the template if it stands beside this many different contents at least,
+# and beside this share of all different contents of the host.
+CONSTANT_PAGES, CONSTANT_SHARE = 3, 0.5
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<(?P<close>/?)(?P<name>[A-Za-z][^\s/>]*)(?P<rest>(?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<[!?][^>]*>", re.S
@@ -134,9 +140,8 @@ def _folded(page: list[Block]) -> list[dict]:
     for b in page:
         if parts and parts[-1]["path"] == b.path:
             parts[-1]["repeated"] = True
-            parts[-1]["texts"].setdefault(b.text, 1)
         else:
-            parts.append({"path": b.path, "optional": False, "repeated": False, "aside": b.aside, "main": b.main, "texts": {b.text: 1}})
+            parts.append({"path": b.path, "optional": False, "repeated": False, "aside": b.aside, "main": b.main})
     return parts
 
 
@@ -147,42 +152,54 @@ def _aligned(wrapper: list[dict], page: list[dict]) -> list[dict]:
     for kind, a, b, c, d in matcher.get_opcodes():
         if kind == "equal":
             for old, new in zip(wrapper[a:b], page[c:d]):
-                texts = dict(old["texts"])
-                for text in new["texts"]:
-                    texts[text] = texts.get(text, 0) + 1
-                out.append(old | {"repeated": old["repeated"] or new["repeated"], "texts": texts})
+                out.append(old | {"repeated": old["repeated"] or new["repeated"]})
         else:
             out += [x | {"optional": True} for x in (*wrapper[a:b], *page[c:d])]
     return out
 
 
 def infer(pages: list[str]) -> list[dict]:
-    """The wrapper of pages of one host: its groups in order, with what is constant in each."""
+    """The wrapper of pages of one host: its groups in order."""
     wrapper: list[dict] = []
     for i, page in enumerate(pages):
         parts = _folded(list(blocks(page)))
         wrapper = _aligned(wrapper, parts) if i else parts
-    return [
-        {k: x[k] for k in ("path", "optional", "repeated", "aside", "main")}
-        | {"constant": [] if x["main"] else sorted(t for t, n in x["texts"].items() if n >= CONSTANT_PAGES)}
-        for x in wrapper
-    ]
+    return wrapper
 
 
 @lru_cache(maxsize=256)
-def _slots(wrapper: str) -> tuple[bool, dict[str, tuple[bool, frozenset[str]]]]:
-    """Whether the host's template has a main element, and for each path whether it is a content slot and its constants."""
+def _slots(wrapper: str) -> tuple[bool, dict[str, bool]]:
+    """Whether the host's template has a main element, and for each path whether it is a content slot."""
     groups = json.loads(wrapper)
     has_main = any(x["main"] and not x["aside"] for x in groups)
-    slots: dict[str, tuple[bool, frozenset[str]]] = {}
+    slots: dict[str, bool] = {}
     for x in groups:
-        content, constant = slots.get(x["path"], (False, frozenset()))
-        slots[x["path"]] = content or (not x["aside"] and (x["main"] or not has_main)), constant | frozenset(x["constant"])
+        slots[x["path"]] = slots.get(x["path"], False) or (not x["aside"] and (x["main"] or not has_main))
     return has_main, slots
 
 
-def main_text(page: str, wrapper: str) -> str:
-    """Texts of a page in its wrapper's content slots, one block a line.
+def _digest(*parts: str) -> int:
+    return int.from_bytes(hashlib.blake2b("\0".join(parts).encode("utf-8", "replace"), digest_size=8).digest(), "big", signed=True)
+
+
+def template_evidence(page: str) -> Iterator[tuple[int | None, int]]:
+    """``(text, content)`` digests of every text that may be content, and ``(None, content)`` of the page.
+
+    The two longest texts stand for a page's content, and the two longest others
+    for what a text stands beside.  So copies that differ in a date or a counter
+    still have the same content.
+    """
+    found = [b for b in blocks(page) if not b.aside]
+    if any(b.main for b in found):
+        return
+    longest = sorted({b.text for b in found}, key=lambda t: (-len(t), t))[:3]
+    yield None, _digest(*longest[:2])
+    for path, text in {(b.path, b.text) for b in found}:
+        yield _digest(path, text), _digest(*[t for t in longest if t != text][:2])
+
+
+def main_text(page: str, wrapper: str, constant: frozenset[int] = frozenset()) -> str:
+    """Texts of a page in its wrapper's content slots, one block a line, without the host's ``constant`` ones.
 
     A path that the wrapper lacks counts as a slot of the page's own, judged by
     the elements around it.  A page without any main element, in a host that has
@@ -193,10 +210,10 @@ def main_text(page: str, wrapper: str) -> str:
     own_main = any(b.main and not b.aside for b in found)
     kept = []
     for b in found:
-        content, constant = slots.get(b.path, (None, frozenset()))
+        content = slots.get(b.path)
         if content is None or has_main != own_main or b.aside:
             content = not b.aside and (b.main or not own_main)
-        if content and b.text not in constant:
+        if content and not (constant and not own_main and _digest(b.path, b.text) in constant):
             kept.append(b.text)
     return "\n".join(kept)
 
@@ -224,17 +241,40 @@ def host_wrappers(pages: DataFrame) -> DataFrame:
     return sample.groupBy("host").applyInPandas(wrapper, "host string, wrapper string")
 
 
+def host_constants(pages: DataFrame) -> DataFrame:
+    """``(host, constant)``: digests of the texts that belong to a host's template, from all its pages.
+
+    Texts on a fixed share of a host's pages are at most a few times as many as
+    a page has, so a host's list stays short however many pages it has.
+    """
+
+    def evidence(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = [(h, *x) for h, p in zip(batch.column("host").to_pylist(), batch.column("html")) for x in template_evidence(p.as_py())]
+            columns = list(zip(*rows)) or [(), (), ()]
+            kinds = pa.string(), pa.int64(), pa.int64()
+            yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(columns, kinds)], ["host", "text", "content"])
+
+    known = pages.filter("html is not null").select(host().alias("host"), "html")
+    seen = known.mapInArrow(evidence, "host string, text long, content long").distinct()
+    counts = seen.groupBy("host", "text").count().filter(F.col("count") >= CONSTANT_PAGES)
+    counts = materialize(counts, "text-counts")
+    totals = counts.filter("text is null").select("host", F.col("count").alias("total"))
+    constant = counts.filter("text is not null").join(totals, "host").filter(F.col("count") >= CONSTANT_SHARE * F.col("total"))
+    return constant.groupBy("host").agg(F.collect_list("text").alias("constant"))
+
+
 def main_texts(pages: DataFrame) -> DataFrame:
     """``(page_id, url, text)`` for every row of ``pages(page_id, url, html)``.
 
     A null or empty page has an empty text.  Pages without a host share a wrapper.
     """
-    wrappers = materialize(host_wrappers(pages), "wrappers")
+    wrappers = materialize(host_wrappers(pages).join(host_constants(pages), "host", "left"), "wrappers")
 
     @F.arrow_udf("string")
-    def extract(page: pa.Array, wrapper: pa.Array) -> pa.Array:
-        rows = zip(page, wrapper)
-        return pa.array((main_text(p.as_py() or "", w.as_py() or "[]") for p, w in rows), pa.string())
+    def extract(page: pa.Array, wrapper: pa.Array, constant: pa.Array) -> pa.Array:
+        rows = zip(page, wrapper, constant)
+        return pa.array((main_text(p.as_py() or "", w.as_py() or "[]", frozenset(c.as_py() or ())) for p, w, c in rows), pa.string())
 
     joined = pages.select("page_id", "url", "html", host().alias("host")).join(wrappers, "host", "left")
-    return joined.select("page_id", "url", extract("html", "wrapper").alias("text"))
+    return joined.select("page_id", "url", extract("html", "wrapper", "constant").alias("text"))

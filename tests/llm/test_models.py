@@ -111,3 +111,14 @@ def test_main_text_by_host_wrapper(spark, element):
     assert [got[i] for i in range(12)] == [f"Head & n{i}\nOne bold word n{i}\nTwo n{i}" for i in range(12)]
     assert [got[i] for i in range(20, 24)] == ["", "", "just text <", "open end"]
     assert wrappers.main_texts(pages.limit(0)).count() == 0
+
+
+def test_copies_and_shared_passages_keep_their_text(spark):
+    page = "<div><h1>Head {0}</h1><p>A long first paragraph {0}<p>A second paragraph {0}<p>{1}</div><p>Follow us for more</p>"
+    copies = [(i, f"https://copies.example/{i}", page.format("of one article", f"Read {i} times")) for i in range(6)]
+    articles = [(10 + i, f"https://a.example/{i}", page.format(i, "A quoted law" if i < 4 else f"End {i}")) for i in range(12)]
+    pages = spark.createDataFrame(copies + articles, "page_id long, url string, html string")
+    got = {r.page_id: r.text.split("\n") for r in wrappers.main_texts(pages).collect()}
+    assert all(got[i][:3] == ["Head of one article", "A long first paragraph of one article", "A second paragraph of one article"] for i in range(6))
+    for i in range(12):
+        assert got[10 + i] == [f"Head {i}", f"A long first paragraph {i}", f"A second paragraph {i}", "A quoted law" if i < 4 else f"End {i}"]
