@@ -191,7 +191,7 @@ def template_evidence(page: str) -> Iterator[tuple[int | None, int]]:
     """
     found = [b for b in blocks(page) if not b.aside]
     if any(b.main for b in found):
-        return
+        found = [b for b in found if b.main]
     longest = sorted({b.text for b in found}, key=lambda t: (-len(t), t))[:3]
     yield None, _digest(*longest[:2])
     for path, text in {(b.path, b.text) for b in found}:
@@ -213,7 +213,7 @@ def main_text(page: str, wrapper: str, constant: frozenset[int] = frozenset()) -
         content = slots.get(b.path)
         if content is None or has_main != own_main or b.aside:
             content = not b.aside and (b.main or not own_main)
-        if content and not (constant and not own_main and _digest(b.path, b.text) in constant):
+        if content and not (constant and _digest(b.path, b.text) in constant):
             kept.append(b.text)
     return "\n".join(kept)
 

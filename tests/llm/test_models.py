@@ -122,3 +122,12 @@ def test_copies_and_shared_passages_keep_their_text(spark):
     assert all(got[i][:3] == ["Head of one article", "A long first paragraph of one article", "A second paragraph of one article"] for i in range(6))
     for i in range(12):
         assert got[10 + i] == [f"Head {i}", f"A long first paragraph {i}", f"A second paragraph {i}", "A quoted law" if i < 4 else f"End {i}"]
+
+
+def test_template_lines_inside_the_article_are_left_out(spark):
+    page = "<article><h1>Head {0}</h1><div class=x1>Read more stories in our app</div><p>A paragraph {0}<p>{1}</article>"
+    rows = [(i, f"https://a.example/{i}", page.format(i, "A quoted law" if i < 4 else f"End {i}")) for i in range(30)]
+    rows += [(100 + i, f"https://copies.example/{i}", page.format(0, "End")) for i in range(5)]
+    got = {r.page_id: r.text for r in wrappers.main_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert all(got[i] == f"Head {i}\nA paragraph {i}\n" + ("A quoted law" if i < 4 else f"End {i}") for i in range(30))
+    assert all("A paragraph 0\nEnd" in got[100 + i] for i in range(5))
