@@ -267,10 +267,27 @@ def similar_document_groups(docs: DataFrame) -> DataFrame:
 
 
 def one_of_each_group(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id`` is the least of its group of similar documents.
+    """One row of ``docs`` of each group of similar texts, that of the least ``doc_id``.
 
-    Of rows that repeat a ``doc_id``, one stays.
+    Rows are told apart by a number written with them, so rows of different text
+    stay even if their ``doc_id`` is null or shared.  Texts without words are
+    similar to none; of such rows that repeat both ``doc_id`` and text, one stays.
     """
-    groups = similar_document_groups(docs)
-    others = groups.filter("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").dropDuplicates(["doc_id"])
+    row = "row"
+    while row in docs.columns:
+        row += "_"
+    rows = materialize(docs.withColumn(row, F.monotonically_increasing_id()), "numbered-documents")
+    groups = similar_document_groups(rows.select(F.col(row).alias("doc_id"), "text"))
+    groups = groups.select(F.col("doc_id").alias("number"), "n_shingles", "component_id")
+    known = rows.select(F.col(row).alias("number"), "doc_id", F.xxhash64("text").alias("digest"))
+    repeated = (F.col("n_shingles") == 0) & F.col("doc_id").isNotNull()
+    members = groups.join(known, "number").select(
+        "number", "doc_id",
+        F.when(~repeated, F.col("component_id")).alias("component"),
+        F.when(repeated, F.struct("doc_id", "digest")).alias("same"),
+    )
+    members = materialize(members, "group-members")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "number")).alias("first")
+    kept = members.groupBy("component", "same").agg(first).select("first.number")
+    others = materialize(members.select("number").join(kept, "number", "left_anti"), "similar-others")
+    return rows.join(others, F.col(row) == F.col("number"), "left_anti").select(docs.columns)

@@ -59,6 +59,17 @@ def test_similar_groups_match_all_pairs(spark):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(group.values()))
 
 
+def test_rows_with_null_or_shared_ids_stay_unless_similar(spark):
+    rng = random.Random(11)
+    a, b, c, d = (_text(rng, 40) for _ in range(4))
+    near = a + " more"
+    rows = [(None, a), (None, b), (None, near), (5, c), (5, d), (7, c.upper()), (None, None), (8, " ")]
+    kept = jaccard_join.one_of_each_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    left = [(r.doc_id, r.text) for r in kept]
+    assert len(left) == 6 and {(None, b), (5, c), (5, d), (None, None), (8, " ")} < set(left)
+    assert ((None, a) in left) != ((None, near) in left)
+
+
 def test_similar_groups_of_an_empty_table(spark):
     assert jaccard_join.similar_document_groups(_frame(spark, [])).count() == 0
 
