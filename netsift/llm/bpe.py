@@ -15,12 +15,14 @@ import json
 from collections.abc import Iterable, Iterator
 from heapq import heapify, heappop, heappush
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
 # Where the vocabulary's split rule cuts: contractions, letters, numbers, others, white space.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+END_OF_TEXT = "<|endoftext|>"
 # Words whose ids a task remembers, and ids that it decodes at a time.
 REMEMBERED, DECODED_AT_ONCE = 500_000, 1 << 16
 
@@ -62,6 +64,10 @@ class ByteBPE:
         self.bytes_of = {i: token for token, i in vocabulary.items()} | {i: text.encode() for text, i in added.items()}
         self.lookahead = sufficient_lookahead(merges)
         self.added = added
+        unused = max(self.bytes_of) + 1
+        # What ends a text, what fills its last sequence, and the bytes of an id in a sequence.
+        self.end, self.padding = added.get(END_OF_TEXT, unused), unused + 1
+        self.sequence_type = np.dtype("<u2" if self.padding < 1 << 16 else "<u4")
         self._added = regex.compile("|".join(map(regex.escape, sorted(added, key=len, reverse=True)))) if added else None
         self._split = regex.compile(SPLIT)
         self._known: dict[str, list[int]] = {}
@@ -153,6 +159,15 @@ class ByteBPE:
 _tokenizers: dict[int, ByteBPE] = {}
 
 
+def _tokenizer(definition: str) -> ByteBPE:
+    """The tokenizer of a file's text; it stays in this worker for its later tasks."""
+    key = hash(definition)
+    if key not in _tokenizers:
+        _tokenizers.clear()
+        _tokenizers[key] = ByteBPE(definition)
+    return _tokenizers[key]
+
+
 def with_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """``(doc_id, ids, decoded)`` of every row of ``docs(doc_id, text)``.
 
@@ -163,11 +178,7 @@ def with_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
         shared = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key = hash(shared.value)
-        if key not in _tokenizers:  # stays in this worker for its later tasks
-            _tokenizers.clear()
-            _tokenizers[key] = ByteBPE(shared.value)
-        bpe = _tokenizers[key]
+        bpe = _tokenizer(shared.value)
         for batch in batches:
             for at in range(0, max(1, len(batch)), 256):
                 part = batch.slice(at, 256)
@@ -178,3 +189,32 @@ def with_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
                 )
 
     return docs.select("doc_id", "text").mapInArrow(encode, "doc_id long, ids array<int>, decoded string")
+
+
+def token_sequences(docs: DataFrame, tokenizer_path: str, length: int) -> DataFrame:
+    """``(doc_id, part, tokens)``: each text's token ids and an end id, cut to ``length`` ids, the last part padded.
+
+    ``tokens`` holds the ids as little-endian numbers of ``ByteBPE.sequence_type``:
+    two bytes each, or four for a vocabulary that needs them.  A null or empty text is one
+    sequence that holds the end id only.
+    """
+    with open(tokenizer_path, encoding="utf-8") as file:
+        shared = docs.sparkSession.sparkContext.broadcast(file.read())
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bpe = _tokenizer(shared.value)
+        width = length * bpe.sequence_type.itemsize
+        filling = np.full(length, bpe.padding, bpe.sequence_type).tobytes()
+        for batch in batches:
+            for at in range(0, len(batch), 256):
+                rows = []
+                for doc, text in zip(*(batch.slice(at, 256).column(x) for x in ("doc_id", "text"))):
+                    ids = np.array([*bpe.encode(text.as_py() or ""), bpe.end], bpe.sequence_type).tobytes()
+                    ids += filling[: -len(ids) % width]
+                    rows += [(doc.as_py(), i, ids[i * width : (i + 1) * width]) for i in range(len(ids) // width)]
+                doc_ids, parts, tokens = zip(*rows)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(doc_ids, pa.int64()), pa.array(parts, pa.int32()), pa.array(tokens, pa.binary())], ["doc_id", "part", "tokens"]
+                )
+
+    return docs.select("doc_id", "text").mapInArrow(cut, "doc_id long, part int, tokens binary")

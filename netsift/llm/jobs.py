@@ -69,8 +69,8 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
 
 
 def training_shards(spark: SparkSession, root: str) -> DataFrame:
-    """All documents as byte-level sequences of 2,048 ids, in shards of a keyed training order."""
-    sequences = training_order.byte_sequences(_table(spark, root, "documents"), 2048)
+    """All documents as sequences of 2,048 token ids, in shards of a keyed training order."""
+    sequences = bpe.token_sequences(_table(spark, root, "documents"), tokenizer_path(), 2048)
     return training_order.training_shards(sequences, key=20240601)
 
 

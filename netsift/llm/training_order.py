@@ -57,7 +57,8 @@ def training_shards(sequences: DataFrame, key: int, per_shard: int = 1024) -> Da
     """``(shard, first_slot, n_sequences, doc_ids, content)`` of ``sequences(doc_id, tokens)``.
 
     All ``tokens`` have one length.  ``content`` holds a shard's sequences end
-    to end in slot order, and ``doc_ids`` the document of each.  The sequences
+    to end in slot order, and ``doc_ids`` the document of each.  Each task packs
+    a range of consecutive shards.  The sequences
     are written once before they are numbered, so that a lost executor cannot
     renumber them.  The same table, key and task layout give the same order.
     """
@@ -100,12 +101,12 @@ def training_shards(sequences: DataFrame, key: int, per_shard: int = 1024) -> Da
         if docs:
             yield packed()
 
-    ordered = placed.repartition(partitions, "shard").sortWithinPartitions("slot").select("shard", "doc_id", "tokens")
+    ordered = placed.repartitionByRange(partitions, "shard").sortWithinPartitions("slot").select("shard", "doc_id", "tokens")
     return ordered.mapInArrow(pack, "shard long, first_slot long, n_sequences long, doc_ids array<long>, content binary")
 
 
 def sequences_from(shards: DataFrame, first_slot: int, length: int) -> DataFrame:
-    """``(slot, doc_id, tokens)`` of all slots from ``first_slot`` on, to resume reading there."""
+    """``(slot, doc_id, tokens)`` of all slots from ``first_slot`` on, to resume reading there; ``length`` is in bytes."""
     rows = shards.filter(F.col("first_slot") + F.col("n_sequences") > first_slot)
     rows = rows.select("first_slot", "content", F.posexplode("doc_ids").alias("at", "doc_id"))
     rows = rows.select((F.col("first_slot") + F.col("at")).alias("slot"), "doc_id", F.expr(f"substring(content, at * {length} + 1, {length})").alias("tokens"))

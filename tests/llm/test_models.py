@@ -3,10 +3,11 @@
 import os
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from netsift.llm import bpe, language, quality, toxicity, wrappers
+from netsift.llm import bpe, jobs, language, quality, toxicity, training_order, wrappers
 from netsift.llm.labelled import labelled_sample
 
 ODD = [None, "", " ", "!!!", "é", "word", "x" * 20_000]
@@ -95,6 +96,19 @@ def test_tokens_match_the_tokenizers_library(spark):
     assert [rows[i].decoded for i in range(len(ODD))] == [t or "" for t in ODD] and rows[0].ids == []
 
 
+def test_training_shards_hold_the_token_ids(spark, tmp_path):
+    path = jobs.tokenizer_path()
+    own = bpe.ByteBPE(open(path, encoding="utf-8").read())
+    texts = ["", None, "a short text", "the words of a longer text " * 700]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    width = 2048 * own.sequence_type.itemsize
+    read = training_order.sequences_from(jobs.training_shards(spark, str(tmp_path)), 0, width).collect()
+    for i, text in enumerate(texts):
+        found = sorted([x for x in np.frombuffer(r.tokens, own.sequence_type).tolist() if x != own.padding] for r in read if r.doc_id == i)
+        ids = [*own.encode(text or ""), own.end]
+        assert found == sorted(ids[at : at + 2048] for at in range(0, len(ids), 2048))
+
+
 PAGE = """<!DOCTYPE html><html><head><title>T</title><script>var a="<p>no</p>";</script></head><body class="page">
 <nav><ul><li><a href="/">Home</a><li>More</ul></nav><div class="ad">Buy {0}</div><!-- <p>hidden</p> -->
 <{1}><h1>Head &amp; {0}</h1><p>One <b>bold</b>
