@@ -1,38 +1,35 @@
 """Find documents that hold benchmark items, edited ones included.
 
-The CGK random walk maps a word sequence to one in which few edits change few
-places: a random bit of each word decides whether the walk repeats it or moves
-on.  So sequences a few edits apart agree on most sampled steps of the walk.
-Windows start at every word of a document and of an item; those whose sampled
-steps agree in any repetition are candidates, and an exact edit distance between
-the whole item and the text there decides.
+However an item is edited, some short stretches of its characters stay intact.
+Documents are searched for all stretches of every item.  Where enough of an
+item's stretches stand at about the places that they have in the item, an exact
+edit distance between the whole item and the text there decides.  How many are
+enough follows from the share of characters that may be edited and the share of
+such items to be found.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from netsift.llm.words import ALPHANUMERIC, mix, text_slices, word_hashes, word_spans
-
 # Share of an item's characters that may be edited.
 EDITED = 0.2
-# Steps of the walk over a window, steps sampled of them, and repetitions.  An
-# item of w words has about w windows, each with REPETITIONS chances to be found.
-STEPS, SAMPLED, REPETITIONS = 14, 8, 3
-# Share of an item's windows, over all repetitions, that must agree for a place to be worth
-# comparing, and the least number.  A fifth of all words edited leaves about a quarter of them.
-AGREEING, AGREEING_LEAST = 0.08, 2
-# Steps for items of fewer than 2 * STEPS words, so that an edit leaves them some windows.
-SHORT_STEPS = 8
-# Items sought in one pass over the documents; more take further passes.
-ITEMS_AT_ONCE = 20_000
-_FILTER_BITS = 16
+# Share of the items with that many characters edited, at random places, that the search must find.
+RECALL = 0.99
+# Bytes of a stretch, by the least length of the items that it serves.
+STRETCHES = ((80, 9), (40, 6), (4, 4), (3, 3), (2, 2), (1, 1))
+# Edits between two intact stretches move the second by so many bytes at most.
+DRIFT = 6
+# Items sought in one pass over the documents, and bytes of text searched at once.
+ITEMS_AT_ONCE, TEXT_AT_ONCE = 2_000, 1 << 20
+_FILTER_BITS = 22
+_APART = b"\xff"  # never occurs in UTF-8
 
 
 def plain(text: str) -> str:
@@ -64,122 +61,135 @@ def closest(item: str, text: str) -> tuple[int, int]:
     return best, end
 
 
-@dataclass
-class Walk:
-    """One repetition: which steps are sampled, and what its items' windows give there."""
-
-    steps: int
-    seed: np.uint64
-    sampled: list[int]
-    keys: np.ndarray
-    item: np.ndarray
-    offset: np.ndarray
-    partial: list[np.ndarray]
-
-
-def _walk_keys(words: np.ndarray, at: np.ndarray, steps: int, seed: np.uint64, sampled: list[int], partial=None):
-    """Keys of the windows that start at ``at``, those that last, and the marks of each sampled step.
-
-    With ``partial`` marks given, windows leave as soon as no item agrees with
-    what has been sampled.
-    """
-    bits = mix(words ^ seed)
-    start, position, key = at, at.copy(), np.full(len(at), seed)
-    marks = []
-    for step in range(max(sampled) + 1):
-        if step in sampled:
-            key = mix(key * np.uint64(31) + words[position])
-            high = (key >> np.uint64(64 - _FILTER_BITS)).astype(np.int64)
-            if partial is None:
-                mark = np.zeros(1 << _FILTER_BITS, dtype=bool)
-                mark[high] = True
-                marks.append(mark)
-            else:
-                stay = partial[len(marks)][high]
-                marks.append(None)
-                start, position, key = start[stay], position[stay], key[stay]
-        position = position + ((bits[position] >> np.uint64(step)) & np.uint64(1)).astype(np.int64)
-    return start, key, marks
-
-
-def _steps(words: int) -> int:
-    return STEPS if words >= 2 * STEPS else min(SHORT_STEPS, words)
+@lru_cache(maxsize=4096)
+def enough(length: int, width: int) -> int:
+    """Intact stretches that all but ``1 - RECALL`` of items of ``length`` characters keep after the most edits."""
+    random = np.random.default_rng(length)
+    edited = random.random((1000, length)).argsort(axis=1) < int(EDITED * length)
+    before = np.pad(edited.cumsum(axis=1), ((0, 0), (1, 0)))
+    intact = (before[:, width:] == before[:, :-width]).sum(axis=1)
+    return max(1, int(np.quantile(intact, 1 - RECALL, method="lower")))
+
+
+def _stretches(data: bytes, width: int) -> np.ndarray:
+    """A hash of the ``width`` bytes from every byte of ``data`` on; the last 16 bytes begin none."""
+    count = len(data) - 16
+    first = np.ndarray((count,), "<u8", data, 0, (1,))
+    if width < 8:
+        first = first << np.uint64(64 - 8 * width)
+    key = first * np.uint64(0x9E3779B97F4A7C15)
+    if width > 8:
+        last = np.ndarray((count,), "<u8", data, width - 8, (1,))
+        key = (key ^ (key >> np.uint64(29))) + last * np.uint64(0xC2B2AE3D27D4EB4F)
+    return key * np.uint64(0xD6E8FEB86659FD93)
+
+
+def _quads(text: str) -> set[str]:
+    return set(map("".join, zip(text, text[1:], text[2:], text[3:])))
+
+
+class _Index:
+    """The stretches of one width of some items: their hashes in order, with item and place."""
+
+    def __init__(self, width: int, items: list[tuple[int, bytes]]) -> None:
+        self.width = width
+        keys, item, offset = [], [], []
+        for i, data in items:
+            found, at = np.unique(_stretches(data + _APART * 16, width)[: len(data) - width + 1], return_index=True)
+            keys.append(found)
+            item.append(np.full(len(found), i))
+            offset.append(at)
+        self.keys, self.item, self.offset = (np.concatenate(x) for x in (keys, item, offset))
+        order = np.argsort(self.keys, kind="stable")
+        self.keys, self.item, self.offset = self.keys[order], self.item[order], self.offset[order]
+        self.known = np.zeros(1 << _FILTER_BITS, dtype=bool)
+        self.known[self._short(self.keys)] = True
+
+    @staticmethod
+    def _short(keys: np.ndarray) -> np.ndarray:
+        return (keys >> np.uint64(64 - _FILTER_BITS)).view(np.int64)
+
+    def hits(self, data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """``(place in data, item, place in the item)`` of every stretch of an item."""
+        keys = _stretches(data, self.width)
+        at = np.flatnonzero(self.known[self._short(keys)])
+        keys = keys[at]
+        low = np.searchsorted(self.keys, keys, "left")
+        count = np.searchsorted(self.keys, keys, "right") - low
+        hit = np.repeat(np.arange(len(keys)), count)
+        place = low[hit] + np.arange(len(hit)) - np.repeat(np.cumsum(count) - count, count)
+        return at[hit], self.item[place], self.offset[place]
 
 
 class Items:
-    """Benchmark items with the keys of all their windows."""
+    """Benchmark items with all their stretches."""
 
     def __init__(self, ids: list[int], texts: list[str]) -> None:
         self.ids, self.texts = ids, [plain(x) for x in texts]
-        data = pa.array(texts, pa.string())
-        found: list[tuple[np.ndarray, int]] = []
-        for row, raw, offsets in text_slices(data):
-            starts, ends, first = word_spans(raw, offsets, ALPHANUMERIC)
-            hashes = word_hashes(raw, starts, ends)
-            found += [(hashes[a:b], row + i) for i, (a, b) in enumerate(zip(first, first[1:])) if b > a]
-        self.n_words = {i: len(w) for w, i in found}
-        self.agreeing = np.full(len(ids), AGREEING_LEAST)
-        for words, i in found:
-            windows = REPETITIONS * (len(words) - _steps(len(words)) + 1)
-            self.agreeing[i] = max(AGREEING_LEAST, int(AGREEING * windows))
-        self.walks = []
-        for steps in sorted({_steps(len(w)) for w, _ in found}):
-            group = [(w, i) for w, i in found if _steps(len(w)) == steps]
-            words = np.concatenate([w for w, _ in group])
-            item = np.repeat([i for _, i in group], [len(w) for w, _ in group])
-            offset = np.concatenate([np.arange(len(w)) for w, _ in group])
-            left = np.concatenate([np.arange(len(w), 0, -1) for w, _ in group])
-            at = np.flatnonzero(left >= steps)
-            for repetition in range(REPETITIONS):
-                random = np.random.default_rng(1000 * steps + repetition)
-                seed = np.uint64(random.integers(1 << 62))
-                sampled = sorted(random.choice(steps, min(SAMPLED, steps), replace=False).tolist())
-                start, key, marks = _walk_keys(words, at, steps, seed, sampled)
-                order = np.argsort(key, kind="stable")
-                self.walks.append(Walk(steps, seed, sampled, key[order], item[start][order], offset[start][order], marks))
-
-    def candidates(self, words: np.ndarray, first: np.ndarray) -> Iterator[tuple[int, int, int]]:
-        """Distinct ``(text, item, word where the item would begin)`` with enough agreeing windows."""
-        found = []
-        for walk in self.walks:
-            at = np.arange(max(0, len(words) - walk.steps + 1))
-            start, key, _ = _walk_keys(words, at, walk.steps, walk.seed, walk.sampled, walk.partial)
-            low, high = np.searchsorted(walk.keys, key, "left"), np.searchsorted(walk.keys, key, "right")
-            hit = np.repeat(np.arange(len(key)), high - low)
-            if not len(hit):
+        data = [x.encode("utf-8", "replace") for x in self.texts]
+        self.sizes = [len(x) for x in data]
+        self.enough = np.ones(len(ids), dtype=np.int64)
+        # Stretches of four characters rule most places out before the slower edit distance.
+        self.quads = [_quads(x) for x in self.texts]
+        self.enough_quads = [enough(len(x), 4) * len(q) // (len(x) - 3) if len(x) >= 40 else 0 for x, q in zip(self.texts, self.quads)]
+        groups: dict[int, list[tuple[int, bytes]]] = {}
+        for i, x in enumerate(data):
+            if any(c.isalnum() for c in self.texts[i]):
+                width = next(w for least, w in STRETCHES if len(x) >= least)
+                groups.setdefault(width, []).append((i, x))
+        self.indexes = [_Index(width, items) for width, items in groups.items()]
+        for index in self.indexes:
+            distinct = np.bincount(index.item, minlength=len(ids))
+            for i, _ in groups[index.width]:
+                # An item that repeats itself has fewer stretches to keep.
+                all_of_it = self.sizes[i] - index.width + 1
+                length = max(len(self.texts[i]), index.width)
+                self.enough[i] = max(1, enough(length, index.width) * distinct[i] // all_of_it)
+
+    def candidates(self, data: bytes, starts: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+        """``(text, item, least and greatest byte where the item would begin)`` with enough intact stretches."""
+        for index in self.indexes:
+            at, item, offset = index.hits(data)
+            if not len(at):
+                continue
+            text, begin = np.searchsorted(starts, at, side="right") - 1, at - offset
+            order = np.lexsort((begin, text * len(self.ids) + item))
+            text, item, begin = text[order], item[order], begin[order]
+            fresh = np.ones(len(text), dtype=bool)
+            fresh[1:] = (text[1:] != text[:-1]) | (item[1:] != item[:-1]) | (begin[1:] > begin[:-1] + DRIFT)
+            first = np.flatnonzero(fresh)
+            last = np.append(first[1:], len(text)) - 1
+            keep = last - first + 1 >= self.enough[item[first]]
+            first, last = first[keep], last[keep]
+            yield from zip(text[first].tolist(), item[first].tolist(), begin[first].tolist(), begin[last].tolist())
+
+    def _search(self, texts: list[bytes]) -> Iterator[tuple[int, int, int, int]]:
+        starts = np.cumsum([0] + [len(x) + 1 for x in texts])
+        data = _APART.join(texts) + _APART * 17
+        best: dict[tuple[int, int], int] = {}
+        for text, item, least, greatest in self.candidates(data, starts):
+            wanted = self.texts[item]
+            most = int(EDITED * len(wanted))
+            spare = most if texts[text].isascii() else 4 * most  # bytes that edits can have added
+            left, right = max(starts[text], least - spare), min(starts[text + 1] - 1, greatest + self.sizes[item] + spare)
+            around = data[left:right].decode("utf-8", "ignore")
+            if len(self.quads[item] & _quads(around)) < self.enough_quads[item]:
                 continue
-            place = low[hit] + np.arange(len(hit)) - np.repeat(np.cumsum(high - low) - (high - low), high - low)
-            text = np.searchsorted(first, start[hit], side="right") - 1
-            begin = np.maximum(first[text], start[hit] - walk.offset[place])
-            found.append(np.stack([text, walk.item[place], begin], axis=1))
-        if not found:
-            return
-        rows, hits = np.unique(np.concatenate(found), axis=0, return_counts=True)
-        # Edits shift where an item seems to begin by a word or two: such hits belong together.
-        fresh = np.ones(len(rows), dtype=bool)
-        fresh[1:] = (rows[1:, :2] != rows[:-1, :2]).any(1) | (rows[1:, 2] > rows[:-1, 2] + 2)
-        first_hit = np.flatnonzero(fresh)
-        agreeing = np.add.reduceat(hits, first_hit)
-        yield from rows[first_hit[agreeing >= self.agreeing[rows[first_hit, 1]]]].tolist()
+            distance = closest(wanted, around)[0]
+            if distance <= min(most, best.get((text, item), most)):
+                best[text, item] = distance
+        for (text, item), distance in best.items():
+            yield text, self.ids[item], distance, len(self.texts[item])
 
     def matches(self, texts: pa.Array) -> Iterator[tuple[int, int, int, int]]:
         """``(row, item id, edits, item length)`` of each item that a text holds, at its closest place."""
-        for row, data, offsets in text_slices(texts):
-            starts, ends, first = word_spans(data, offsets, ALPHANUMERIC)
-            best: dict[tuple[int, int], int] = {}
-            for text, item, begin in self.candidates(word_hashes(data, starts, ends), first):
-                wanted = self.texts[item]
-                most = int(EDITED * len(wanted))
-                spare = most // 2 + 3  # words that edits can have added
-                a, b = max(first[text], begin - spare), min(first[text + 1], begin + self.n_words[item] + spare) - 1
-                left = offsets[text] if a == first[text] else starts[a]
-                right = offsets[text + 1] if b + 1 == first[text + 1] else ends[b] + 1
-                around = plain(data[left:right].tobytes().decode("utf-8", "ignore"))
-                distance = closest(wanted, around)[0]
-                if distance <= min(most, best.get((text, item), most)):
-                    best[text, item] = distance
-            for (text, item), distance in best.items():
-                yield row + text, self.ids[item], distance, len(self.texts[item])
+        held, size, row = [], 0, 0
+        for i, text in enumerate(texts):
+            held.append(plain(text.as_py() or "").encode("utf-8", "replace"))
+            size += len(held[-1])
+            if size >= TEXT_AT_ONCE or i + 1 == len(texts):
+                yield from ((row + text, *found) for text, *found in self._search(held))
+                held, size, row = [], 0, i + 1
 
 
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

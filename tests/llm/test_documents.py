@@ -4,6 +4,7 @@ import hashlib
 import random
 import re
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -112,6 +113,20 @@ def test_benchmark_items_are_found_when_edited(spark):
     assert decontaminate.benchmark_matches(docs, benchmark.limit(0)).count() == 0
 
 
+def test_items_are_found_up_to_the_most_edits():
+    """Made-up items with a fifth of their characters changed, dropped or added at random places."""
+    rng = random.Random(8)
+    items = [_text(rng, rng.randint(20, 90)) for _ in range(200)]
+    texts = []
+    for item in items:
+        chars = list(decontaminate.plain(item))
+        for i in rng.sample(range(len(chars)), int(decontaminate.EDITED * len(chars))):
+            chars[i] = rng.choice(["", chars[i] + "q", "q", "w", "z"])
+        texts.append(f"{_text(rng, 30)} {''.join(chars)} {_text(rng, 30)}")
+    found = {(row, i) for row, i, *_ in decontaminate.Items(list(range(200)), items).matches(pa.array(texts))}
+    assert sum((i, i) in found for i in range(200)) >= 194
+
+
 def test_closest_is_the_least_edit_distance():
     def slow(item, text):
         row = [0] * (len(text) + 1)
