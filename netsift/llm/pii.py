@@ -22,8 +22,6 @@ from netsift.session import materialize
 KINDS = ("email", "ip", "card", "phone", "identifier")
 # Rounds of scoring, the score that makes a context trusted, and the distinct values it must have held.
 ROUNDS, TRUSTED, VALUES = 3, 0.5, 5
-# A trusted context makes up at least this share of all contexts found, so there are at most a million.
-LEAST_SHARE = 1e-6
 
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _BEFORE_AT = re.compile(r"[^A-Za-z0-9._%+-]")
@@ -110,7 +108,7 @@ def trusted_contexts(docs: DataFrame) -> list[str]:
             )
 
     found = docs.select("text").mapInArrow(seen, "context string, value string, seed double")
-    links = found.groupBy("context", "value").agg(F.max("seed").alias("seed"), F.count(F.lit(1)).alias("times"))
+    links = found.groupBy("context", "value").agg(F.max("seed").alias("seed"))
     links = materialize(links, "identifier-contexts")
     values = links.select("context", "value", F.col("seed").alias("trust"))
     for _ in range(ROUNDS):
@@ -118,9 +116,7 @@ def trusted_contexts(docs: DataFrame) -> list[str]:
         best = links.join(contexts, "context").groupBy("value").agg(F.max("seed").alias("seed"), F.max("context_trust").alias("best"))
         best = best.select("value", F.greatest("seed", "best").alias("trust"))
         values = links.select("context", "value").join(best, "value")
-    least = LEAST_SHARE * (links.agg(F.sum("times")).first()[0] or 0)
-    common = links.groupBy("context").agg(F.sum("times").alias("times")).filter(F.col("times") >= least)
-    good = contexts.filter((F.col("context_trust") >= TRUSTED) & (F.col("values") >= VALUES)).join(common, "context")
+    good = contexts.filter((F.col("context_trust") >= TRUSTED) & (F.col("values") >= VALUES))
     return sorted(row.context for row in good.select("context").collect())
 
 

@@ -206,3 +206,11 @@ def test_contexts_of_long_keys_reveal_short_ones(spark):
     assert by_id[20].m == 'api_key = "<identifier>"' and by_id[21].m == texts[21]
     assert by_id[26].m is None and by_id[26].s == []
     assert pii.trusted_contexts(docs.limit(0)) == []
+
+
+def test_rare_contexts_stay_trusted_among_millions_of_others(spark):
+    # The keys are made up for this test.
+    keys = [f'api_key = "{hashlib.md5(str(i).encode()).hexdigest()}"' for i in range(pii.VALUES)]
+    others = spark.range(0, 60, 1, 8).select(F.expr("repeat('id: 12345678 ', 100000)").alias("text"))
+    docs = others.unionByName(spark.createDataFrame([(k,) for k in keys], "text string"))
+    assert pii.trusted_contexts(docs) == ["api_key="]
