@@ -13,6 +13,12 @@ all other holders first, which joins nearly all of a large group of copies with
 one comparison per document; only pairs between the components that remain are
 then looked for.  Every link between different sets is thus found or is between
 documents already in one component.
+
+Many documents can share a passage without being similar.  Where a shingle has
+many holders, they are paired by size as well: how far down its prefix a
+document holds the shingle bounds the size of its partners, so documents that
+can't be similar never meet.  Of the component that most holders belong to,
+members are paired with other components only.
 """
 
 from __future__ import annotations
@@ -34,11 +40,13 @@ WIDTH = 5
 # The sketch has SLABS * SLAB_SIZE counters: 4 MB, whatever the corpus holds.
 SLABS, SLAB_SIZE = 64, 1 << 14
 MATCHES = np.array([1, 2, 4, 8])
-# Distinct document ids of candidate pairs up to which the ids are broadcast.
+# Up to so many ids of documents in pairs (16 MB), the ids are broadcast and texts don't cross a shuffle.
 BROADCAST_IDS = 2_000_000
+# Shingles with more holders than this are paired by size too; sizes in one step differ by at most 2%.
+FEW_HOLDERS, SIZE_STEP = 50, math.log(1.02)
 
 
-def _set_id(shingles: np.ndarray) -> int:
+def set_id(shingles: np.ndarray) -> int:
     return int(mix(np.array([mix(shingles ^ np.uint64(0x5BD1E995)).sum() + np.uint64(len(shingles))]))[0].view(np.int64))
 
 
@@ -54,7 +62,7 @@ def _sizes_and_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
     for batch in batches:
         ids, sizes, waiting, held = [], [], [], 0
         for _, shingles in shingle_sets(batch.column("text"), WIDTH):
-            ids.append(_set_id(shingles) if len(shingles) else None)
+            ids.append(set_id(shingles) if len(shingles) else None)
             sizes.append(len(shingles))
             waiting.append(shingles)
             held += len(shingles)
@@ -95,19 +103,19 @@ def _shingle_counts(slabs: DataFrame) -> np.ndarray:
     return total.ravel()
 
 
-def _prefix(shingles: np.ndarray, counts: np.ndarray, usual: float) -> tuple[np.ndarray, int]:
+def _prefix(shingles: np.ndarray, counts: np.ndarray, usual: float, percent: int) -> tuple[np.ndarray, int]:
     """The shingles of the prefix, rarest first, and how many of them a partner must share."""
     n = len(shingles)
     load = counts[(shingles % np.uint64(len(counts))).astype(np.int64)]
     order = np.lexsort((shingles, load))
-    need = (4 * n + 4) // 5
+    need = -(-percent * n // 100)
     matches = MATCHES[need >= MATCHES]
     cost = np.cumsum(np.maximum(0.0, load[order] - usual))[n - need + matches - 1]
     k = int(matches[np.argmin(cost / matches + matches)])
     return shingles[order[: n - need + k]], k
 
 
-def _postings(docs: DataFrame, counts: np.ndarray) -> DataFrame:
+def _postings(docs: DataFrame, counts: np.ndarray, percent: int) -> DataFrame:
     """``(shingle, set_id, place)``: place packs the set's size, the shingle's rank and the matches asked for."""
     shared = docs.sparkSession.sparkContext.broadcast(counts)
     usual = 2.0 * float(counts.mean()) + 4
@@ -123,9 +131,9 @@ def _postings(docs: DataFrame, counts: np.ndarray) -> DataFrame:
             for _, shingles in shingle_sets(batch.column("text"), WIDTH):
                 if not len(shingles):
                     continue
-                first, k = _prefix(shingles, shared.value, usual)
+                first, k = _prefix(shingles, shared.value, usual, percent)
                 place = (len(shingles) << 32) + (np.arange(len(first), dtype=np.int64) << 4) + k
-                parts.append((first.view(np.int64), np.full(len(first), _set_id(shingles)), place))
+                parts.append((first.view(np.int64), np.full(len(first), set_id(shingles)), place))
                 held += len(first)
                 if held > 1 << 18:
                     yield batch_of(parts)
@@ -136,7 +144,7 @@ def _postings(docs: DataFrame, counts: np.ndarray) -> DataFrame:
     return docs.select("text").mapInArrow(prefixes, "shingle long, set_id long, place long")
 
 
-def _may_reach(x: str, y: str) -> Column:
+def _may_reach(x: str, y: str, percent: int) -> Column:
     """Whether a shingle can be among the first common ones that a similar pair must share.
 
     From it on, two sets have at most as many shingles in common as either has
@@ -147,17 +155,56 @@ def _may_reach(x: str, y: str) -> Column:
     most_before = F.least(column(x, "before"), column(y, "before"), column(x, "k") - 1, column(y, "k") - 1)
     n_x, n_y = column(x, "n"), column(y, "n")
     most = most_before + F.least(n_x - column(x, "rank"), n_y - column(y, "rank"))
-    return (F.least(n_x, n_y) * 5 >= F.greatest(n_x, n_y) * 4) & (most * 9 >= (n_x + n_y) * 4)
+    return (F.least(n_x, n_y) * 100 >= F.greatest(n_x, n_y) * percent) & (most * (100 + percent) >= (n_x + n_y) * percent)
 
 
-def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        keep = []
-        for x, y in zip(batch.column("left"), batch.column("right")):
-            x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
-            both = len(x) + len(y) - len(np.union1d(x, y))
-            keep.append(100 * both >= 80 * (len(x) + len(y) - both))
-        yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+def _by_size(rows: DataFrame, percent: int) -> DataFrame:
+    """``rows`` with ``own`` and ``other``: their size step, and each step where partners may be.
+
+    A partner of size ``m`` needs ``rest >= percent / (100 + percent) * (n + m)``,
+    where ``rest`` is what a document can still have in common with any other.
+    """
+    step = lambda size: F.floor(F.log(size) / SIZE_STEP + 1e-9).cast("int")
+    rest = F.least("before", F.col("k") - 1) + F.col("n") - F.col("rank")
+    largest = F.least(rest * (100 + percent) / percent - F.col("n"), F.col("n") * 100 / percent)
+    first, last = step(F.col("n") * percent / 100), step(F.greatest(largest, F.lit(1e-3)))
+    steps = F.when(first <= last, F.sequence(first, last)).otherwise(F.array().cast("array<int>"))
+    few = F.col("holders") <= FEW_HOLDERS
+    own = F.when(few, F.lit(0)).otherwise(step(F.col("n")))
+    return rows.withColumn("own", own).withColumn("other", F.explode(F.when(few, F.array(F.lit(0))).otherwise(steps)))
+
+
+def _across(shared: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``(a, b)`` of set ids of different components that share as much of their prefixes as similar ones must."""
+    labelled = shared.join(labels, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
+    labelled = materialize(labelled, "labelled-shingles")
+    holders = labelled.groupBy("shingle", "component").agg(F.count(F.lit(1)).alias("n"))
+    holders = holders.groupBy("shingle").agg(
+        F.sum("n").alias("holders"), F.max_by("component", "n").alias("main"), F.count(F.lit(1)).alias("components")
+    )
+    labelled = _by_size(labelled.join(holders.filter("components > 1").drop("components"), "shingle"), percent)
+    x, y = labelled.filter("component != main").alias("x"), labelled.alias("y")
+    same_place = (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.own") == F.col("y.other")) & (F.col("x.other") == F.col("y.own"))
+    # Two documents outside the main component meet twice.
+    once = (F.col("y.component") == F.col("y.main")) | (F.col("x.set_id") < F.col("y.set_id"))
+    met = x.join(y, same_place & (F.col("x.component") != F.col("y.component")) & once & _may_reach("x", "y", percent))
+    pairs = met.groupBy(F.least("x.set_id", "y.set_id").alias("a"), F.greatest("x.set_id", "y.set_id").alias("b"))
+    return pairs.agg(F.count(F.lit(1)).alias("shared"), F.min(F.least("x.k", "y.k")).alias("k")).filter("shared >= k").select("a", "b")
+
+
+def _similar(percent: int):
+    """A function that keeps the pairs whose sets are similar enough."""
+
+    def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keep = []
+            for x, y in zip(batch.column("left"), batch.column("right")):
+                x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
+                both = len(x) + len(y) - len(np.union1d(x, y))
+                keep.append(100 * both >= percent * (len(x) + len(y) - both))
+            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+
+    return similar
 
 
 def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -165,7 +212,7 @@ def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, sets, held = [], [], 0
         for _, shingles in shingle_sets(batch.column("text"), WIDTH):
             if len(shingles):
-                ids.append(_set_id(shingles))
+                ids.append(set_id(shingles))
                 sets.append(shingles.tobytes())
                 held += len(sets[-1])
             if held > 1 << 23:
@@ -174,7 +221,7 @@ def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(sets, pa.binary())], ["set_id", "shingles"])
 
 
-def _verified(docs: DataFrame, classes: DataFrame, pairs: DataFrame) -> DataFrame:
+def verified_pairs(docs: DataFrame, classes: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
     """The pairs ``(a, b)`` of set ids whose whole sets are similar enough."""
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
     wanted = materialize(wanted.join(classes, "set_id").select("doc_id"), "pair-documents")
@@ -185,21 +232,22 @@ def _verified(docs: DataFrame, classes: DataFrame, pairs: DataFrame) -> DataFram
     sets = materialize(sets, "pair-sets").dropDuplicates(["set_id"])
     left = sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("left"))
     right = sets.select(F.col("set_id").alias("b"), F.col("shingles").alias("right"))
-    return materialize(pairs.join(left, "a").join(right, "b").mapInArrow(_similar, "a long, b long"), "links")
+    return materialize(pairs.join(left, "a").join(right, "b").mapInArrow(_similar(percent), "a long, b long"), "links")
 
 
 def _labels(links: DataFrame) -> DataFrame:
     return component_labels(links).withColumnRenamed("vertex", "set_id")
 
 
-def similar_document_groups(docs: DataFrame) -> DataFrame:
+def similar_document_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
     """``(doc_id, n_shingles, component_id)`` for every row of ``docs(doc_id, text)``.
 
     ``component_id`` is the least ``doc_id`` that links reach, the row's own
     included.  Words are runs of characters other than space and 0x09-0x0D,
     with A-Z in lower case.  A text of one to four words is one shingle; a null
     text or one without words has none and links with nothing.  Repeated rows
-    stay repeated; an empty table gives an empty result.
+    stay repeated; an empty table gives an empty result.  Two documents link when
+    ``100 * common >= percent * all`` for the shingles that both and either have.
     """
     first = materialize(
         docs.select("doc_id", "text").mapInArrow(
@@ -211,7 +259,7 @@ def similar_document_groups(docs: DataFrame) -> DataFrame:
     counts = _shingle_counts(first.filter("slab is not null").select("slab", "counts"))
     classes = sizes.filter("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
 
-    postings = _postings(docs, counts)
+    postings = _postings(docs, counts, percent)
     held_twice = postings.groupBy("shingle").agg(F.min("set_id").alias("x"), F.max("set_id").alias("y")).filter("x < y")
     shared = postings.join(held_twice.select("shingle"), "shingle", "left_semi").dropDuplicates(["shingle", "set_id"])
     shared = shared.select(
@@ -229,34 +277,17 @@ def similar_document_groups(docs: DataFrame) -> DataFrame:
     hubs = shared.groupBy("shingle", band.alias("band")).agg(fullest.alias("hub")).select("shingle", "band", "hub.*")
     x, y = shared.withColumn("band", F.explode(F.array(band, band + 1))).alias("x"), hubs.alias("y")
     same_place = (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.band") == F.col("y.band"))
-    near_hub = x.join(y, same_place & (F.col("x.set_id") != F.col("y.set_id")) & _may_reach("x", "y")).select(
+    near_hub = x.join(y, same_place & (F.col("x.set_id") != F.col("y.set_id")) & _may_reach("x", "y", percent)).select(
         F.least("x.set_id", "y.set_id").alias("a"), F.greatest("x.set_id", "y.set_id").alias("b")
     )
     tried = materialize(near_hub.distinct(), "hub-pairs")
-    links = _verified(docs, classes, tried)
+    links = verified_pairs(docs, classes, tried, percent)
     labels = materialize(_labels(links), "labels")
 
-    labelled = shared.join(labels, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
-    apart = labelled.groupBy("shingle").agg(F.min("component").alias("x"), F.max("component").alias("y")).filter("x < y")
-    labelled = labelled.join(apart.select("shingle"), "shingle", "left_semi")
-    x, y = labelled.alias("x"), labelled.alias("y")
-    across = (
-        x.join(
-            y,
-            (F.col("x.shingle") == F.col("y.shingle"))
-            & (F.col("x.set_id") < F.col("y.set_id"))
-            & (F.col("x.component") != F.col("y.component"))
-            & _may_reach("x", "y"),
-        )
-        .groupBy(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b"))
-        .agg(F.count(F.lit(1)).alias("shared"), F.min(F.least("x.k", "y.k")).alias("k"))
-        .filter("shared >= k")
-        .select("a", "b")
-        .join(tried, ["a", "b"], "left_anti")
-    )
+    across = _across(shared, labels, percent).join(tried, ["a", "b"], "left_anti")
     across = materialize(across, "component-pairs")
     if not across.isEmpty():
-        labels = _labels(links.unionByName(_verified(docs, classes, across)))
+        labels = _labels(links.unionByName(verified_pairs(docs, classes, across, percent)))
 
     grouped = classes.join(labels, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     least = grouped.groupBy("component").agg(F.min("doc_id").alias("component_id"))

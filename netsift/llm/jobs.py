@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from netsift.llm import bpe, decontaminate, fingerprint, jaccard_join, language, pii, quality, toxicity, training_order, wrappers
+from netsift.llm import bpe, decontaminate, fingerprint, jaccard_join, language, near_duplicates, pii, quality, toxicity, training_order, wrappers
 from netsift.llm.labelled import held_out, labelled_sample
 
 
@@ -23,6 +23,11 @@ def similar_document_groups(spark: SparkSession, root: str) -> DataFrame:
     return jaccard_join.similar_document_groups(_table(spark, root, "documents"))
 
 
+def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Near-duplicate group of every document, and which document of each group to keep."""
+    return near_duplicates.near_duplicates(_table(spark, root, "documents"))
+
+
 def _share(labels: DataFrame, label: str) -> float:
     """Share of label 1; a half if there are no labels."""
     return labels.agg(F.coalesce(F.avg(F.col(label).cast("double")), F.lit(0.5))).first()[0]

@@ -4,11 +4,12 @@ import hashlib
 import random
 import re
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from netsift.llm import decontaminate, fingerprint, jaccard_join, pii, training_order
+from netsift.llm import decontaminate, fingerprint, jaccard_join, near_duplicates, pii, training_order
 
 WORDS = [a + b for a in ("ka", "lo", "mi", "nu", "re", "so", "ti", "va") for b in ("ba", "de", "fi", "go", "", "n")]
 
@@ -42,22 +43,76 @@ def _shingles(text):
     return {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
 
 
-def test_similar_groups_match_all_pairs(spark):
-    texts = _texts()
+def _groups(texts, percent):
+    """``{doc_id: (set size, least linked id)}`` by comparing all pairs."""
     sets = {3 * i + 1: _shingles(t) for i, t in enumerate(texts)}
     group = {i: i for i in sets}
     for a in sets:
         for b in sets:
-            if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+            if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
                 old, new = sorted((group[a], group[b]), reverse=True)
-                group = {i: new if g == old else g for i, g in group.items()}
-    docs = _frame(spark, texts)
+                if old != new:
+                    group = {i: new if g == old else g for i, g in group.items()}
+    return {i: (len(s), group[i]) for i, s in sets.items()}
+
+
+def test_similar_groups_match_all_pairs(spark):
+    texts = _texts()
+    docs, expected = _frame(spark, texts), _groups(texts, 80)
     got = {r.doc_id: (r.n_shingles, r.component_id) for r in jaccard_join.similar_document_groups(docs).collect()}
-    assert got == {i: (len(s), group[i]) for i, s in sets.items()}
-    assert len(set(group.values())) < len(group) - 15
+    assert got == expected
     kept = jaccard_join.one_of_each_group(docs.unionByName(docs))
+    firsts = {group for _, group in expected.values()}
+    assert len(firsts) < len(expected) - 15
     assert kept.columns == docs.columns
-    assert sorted(r.doc_id for r in kept.collect()) == sorted(set(group.values()))
+    assert sorted(r.doc_id for r in kept.collect()) == sorted(firsts)
+
+
+def _sharing_a_passage(n):
+    """Made-up texts that share most of a passage, some of them similar enough to link."""
+    rng = random.Random(5)
+    passage, texts = _text(rng, 95).split(), []
+    for _ in range(n):
+        words = passage[: rng.randrange(80, 96)]
+        for _ in range(rng.choice((1, 2, 3, 4, 6))):
+            words[rng.randrange(len(words))] = f"own{rng.randrange(10**9)}"
+        texts.append(" ".join(words))
+    return texts
+
+
+def test_similar_groups_of_texts_that_share_a_passage(spark):
+    texts = _sharing_a_passage(220)
+    expected = _groups(texts, 80)
+    got = jaccard_join.similar_document_groups(_frame(spark, texts)).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == expected
+    assert 20 < len({group for _, group in expected.values()}) < 200
+
+
+@pytest.mark.parametrize("crowded", [near_duplicates.CROWDED, 50])
+def test_near_duplicates_match_all_pairs(spark, crowded, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "CROWDED", crowded)
+    texts = _texts() + _sharing_a_passage(120)
+    found = near_duplicates.near_duplicates(_frame(spark, texts)).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == _groups(texts, 85)
+    assert all(r.kept == (r.doc_id == r.component_id) for r in found)
+
+
+def test_near_duplicates_of_an_empty_table(spark):
+    assert near_duplicates.near_duplicates(_frame(spark, [])).count() == 0
+
+
+def test_sketches_estimate_similarity():
+    rng = np.random.default_rng(2)
+    errors = []
+    for n in (1, 3, 40, 900):
+        for share in (0.5, 0.85, 1.0):
+            pool = rng.integers(0, 2**63, 2 * n, dtype=np.uint64)
+            both = round(n * share)
+            a, b = pool[:n], np.concatenate([pool[:both], pool[n : 2 * n - both]])
+            x, y = near_duplicates.sketches([a, b])
+            assert near_duplicates._EMPTY not in x
+            errors.append(abs((x == y).mean() - both / (2 * n - both)))
+    assert max(errors) < 0.15 and np.mean(errors) < 0.05
 
 
 def test_rows_with_null_or_shared_ids_stay_unless_similar(spark):
