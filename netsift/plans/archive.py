@@ -16,7 +16,7 @@ from netsift.operators.html import parse_pages
 from netsift.operators.text import case_fold
 from netsift.sources import archive_files as af
 from netsift.sources import crawl_index as ci
-from netsift.sources.snapshots import usable_page
+from netsift.sources.snapshots import place, rows_at, usable_page
 from netsift.sources.tables import read_table
 
 # Default search: the whole archive, for words that occur in its URL paths.
@@ -28,16 +28,11 @@ def _index(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "crawl_index")
 
 
-def all_crawls(index: DataFrame) -> list[str]:
-    """Names of the crawls in an index (a small distinct list)."""
-    return [r[0] for r in index.select("crawl").distinct().collect()]
-
-
 def scan_crawl_index(spark: SparkSession, root: str, url_prefix: str = DEFAULT_PREFIX,
                      crawls: list[str] | None = None) -> DataFrame:
-    """Typed index lines of the chosen crawls under a prefix (bad ranges set apart)."""
+    """Typed index lines of the chosen crawls (default all) under a prefix (bad ranges set apart)."""
     index = _index(spark, root)
-    good, _bad = ci.scan_crawl_index(index, url_prefix, crawls or all_crawls(index))
+    good, _bad = ci.scan_crawl_index(index, url_prefix, crawls)
     return good
 
 
@@ -45,7 +40,7 @@ def index_quarantine(spark: SparkSession, root: str, url_prefix: str = DEFAULT_P
                      crawls: list[str] | None = None) -> DataFrame:
     """Index lines with an unusable byte range, with the reason."""
     index = _index(spark, root)
-    return ci.scan_crawl_index(index, url_prefix, crawls or all_crawls(index))[1]
+    return ci.scan_crawl_index(index, url_prefix, crawls)[1]
 
 
 def latest_capture(spark: SparkSession, root: str) -> DataFrame:
@@ -88,21 +83,20 @@ def archive_keyword_search_df(index: DataFrame, snapshots: DataFrame, url_prefix
     )
     # Pick each URL's body by its light columns first; the markup is read
     # again only for the winning snapshots, which are parsed once.
-    usable = snapshots.filter(usable_page()).select("snap_id", "url", "fetched_at")
+    usable = snapshots.filter(usable_page()).select("snap_id", "url", "fetched_at", place().alias("at"))
     best = (
         usable.join(lines.select("url").distinct(), "url", "left_semi")
         .groupBy("url")
-        .agg(F.max_by("snap_id", F.struct("fetched_at", "snap_id")).alias("snap_id"))
+        .agg(F.max_by(F.struct("snap_id", "at"), F.struct("fetched_at", "snap_id")).alias("best"))
+        .select("url", "best.*")
     )
     winners = (
         lines.join(best, "url")
         .groupBy("crawl", "url")
-        .agg(F.max_by(F.struct("timestamp", "snap_id"), F.col("seq")).alias("w"))
-        .select("crawl", "url", "w.timestamp", "w.snap_id")
-    )
-    bodies = snapshots.select("snap_id", "html").join(
-        winners.select("snap_id").distinct(), "snap_id", "left_semi"
+        .agg(F.max_by(F.struct("timestamp", "snap_id", "at"), F.col("seq")).alias("w"))
+        .select("crawl", "url", "w.timestamp", "w.snap_id", "w.at")
     )
+    bodies = rows_at(snapshots, winners.select("at.*")).select("snap_id", "html")
     texts = parse_pages(bodies, elements=False).withColumn("folded", case_fold(F.col("text")))
     kw_arr = F.array(*[F.struct(F.lit(k).alias("k"), F.lit(k.casefold()).alias("f")) for k in kws])
     found = texts.select(

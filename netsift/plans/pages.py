@@ -123,7 +123,7 @@ def heading_lists(spark: SparkSession, root: str) -> DataFrame:
 
 
 def enumerate_assets_df(snapshots: DataFrame) -> DataFrame:
-    pages = latest_pages(snapshots.select("snap_id", "url", "fetched_at", "status", "html"))
+    pages = latest_pages(snapshots)
     parsed = parse(pages.select("snap_id", "url", "html"))
     videos = ex.video_urls(parsed, ex.page_title().alias("title"))
     order = Window.partitionBy("url").orderBy("video_url")
@@ -173,11 +173,9 @@ def train_val_split(spark: SparkSession, root: str, p: float = 0.8, seed: str =
 
 def image_candidates(snapshots: DataFrame, references: DataFrame | None = None) -> DataFrame:
     """Per referenced image URL: its latest status-200 stored body and header fields."""
-    refs = (references or image_urls_df(snapshots)).select("image_url").distinct()
-    bodies = snapshots.filter((F.col("status") == 200) & F.col("content").isNotNull()).select(
-        "snap_id", "url", "fetched_at", "content"
-    ).join(refs.withColumnRenamed("image_url", "url"), "url", "left_semi")
-    latest = latest_by(bodies, ["url"], ["fetched_at"])
+    refs = (references or image_urls_df(snapshots)).select(F.col("image_url").alias("url"))
+    bodies = snapshots.filter((F.col("status") == 200) & F.col("content").isNotNull())
+    latest = latest_by(bodies, ["url"], ["fetched_at"], among=refs)
     return latest.select(
         "url", "snap_id", "content", im.header_udf("content").alias("h")
     ).select("url", "snap_id", "content", "h.format", "h.width", "h.height")
@@ -249,7 +247,7 @@ def follow_pagination_df(snapshots: DataFrame, starts: DataFrame | None = None,
     """
     spark = snapshots.sparkSession
     ensure_checkpoint_dir(spark)
-    pages = latest_pages(snapshots.select("snap_id", "url", "fetched_at", "status", "html"))
+    pages = latest_pages(snapshots)
     parsed = parse(pages.select("snap_id", "url", "html"))
     listing = ex.listing_pages(parsed, item_class)
     listing = ex.with_targets(listing, href="next_href", out="next_url").select(
@@ -288,7 +286,7 @@ def follow_pagination(spark: SparkSession, root: str) -> DataFrame:
 
 def keyword_hits_df(snapshots: DataFrame, keywords) -> DataFrame:
     kws = list(dict.fromkeys(keywords))
-    pages = latest_pages(snapshots.select("snap_id", "url", "fetched_at", "status", "html"))
+    pages = latest_pages(snapshots)
     texts = parse(pages.select("snap_id", "url", "html"), elements=False)
     kw_arr = F.array(*[F.struct(F.lit(k).alias("k"), F.lit(k.casefold()).alias("f")) for k in kws])
     folded = texts.select("snap_id", "url", case_fold(F.col("text")).alias("ft"))
@@ -309,7 +307,7 @@ PAGE_LANGS = ("ru", "en", "de")
 
 
 def page_text_corpus_df(snapshots: DataFrame) -> DataFrame:
-    pages = latest_pages(snapshots.select("snap_id", "url", "fetched_at", "status", "html"))
+    pages = latest_pages(snapshots)
     texts = parse(pages.select("snap_id", "url", "fetched_at", "html"), elements=False)
     seg = first_segment("url")
     return texts.select(
@@ -359,7 +357,7 @@ def page_versions(spark: SparkSession, root: str) -> DataFrame:
 
 def ranked_page_search_df(snapshots: DataFrame, terms: DataFrame, k: int = 10) -> DataFrame:
     """``(term, rank, url, score)``: the k pages that fit each dictionary term best."""
-    pages = latest_pages(snapshots.select("snap_id", "url", "fetched_at", "status", "html"))
+    pages = latest_pages(snapshots)
     texts = parse_pages(pages.select("url", "html"), key="url", elements=False)
     return ranked_search(texts, "url", clean_terms(terms), "term", k)
 
@@ -371,7 +369,7 @@ def ranked_page_search(spark: SparkSession, root: str, k: int = 10) -> DataFrame
 
 def snapshot_lookup_df(requests: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Each request row with the body of its URL's latest successful fetch, or nulls."""
-    best = latest_successful(snapshots).select(
+    best = latest_successful(snapshots, among=requests).select(
         "url", "snap_id", "fetched_at", "status", "html", "content"
     )
     return requests.select("query_id", "rank", "url").join(best, "url", "left").select(

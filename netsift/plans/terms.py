@@ -24,10 +24,7 @@ def page_lemmas(snapshots: DataFrame, lexicon: DataFrame, urls: DataFrame | None
     ``urls`` restricts the pages before the page pass, so only listed pages
     are parsed.
     """
-    snaps = snapshots.select("snap_id", "url", "fetched_at", "status", "html")
-    if urls is not None:
-        snaps = snaps.join(urls.select("url").distinct(), "url", "left_semi")
-    pages = latest_pages(snaps)
+    pages = latest_pages(snapshots, among=urls)
     texts = parse_pages(pages.select("url", "html"), key="url", elements=False)
     return tx.lemma_sets(texts, "url", lexicon)
 

@@ -47,7 +47,7 @@ def typed_lines(index: DataFrame) -> DataFrame:
     """Index lines with typed status, offsets and capture time (text kept)."""
     return index.select(
         "crawl", "seq", "url", "timestamp",
-        F.try_to_timestamp("timestamp", F.lit("yyyyMMddHHmmss")).alias("captured_at"),
+        F.try_to_timestamp(F.concat("timestamp", F.lit("+0000")), F.lit("yyyyMMddHHmmssXX")).alias("captured_at"),
         (F.col("status")).try_cast("int").alias("status"),
         "mime", "filename",
         (F.col("offset")).try_cast("bigint").alias("offset"),
@@ -55,17 +55,17 @@ def typed_lines(index: DataFrame) -> DataFrame:
     )
 
 
-def scan_crawl_index(index: DataFrame, url_prefix: str, crawls: list[str]) -> tuple[DataFrame, DataFrame]:
-    """Lines of the chosen crawls under ``url_prefix``: ``(good, quarantine)``.
+def scan_crawl_index(index: DataFrame, url_prefix: str, crawls: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
+    """Lines of the chosen crawls (default all) under ``url_prefix``: ``(good, quarantine)``.
 
     The crawl filter is an ``isin`` on the partition column, so a table stored
     partitioned by crawl is pruned to the chosen crawls; the prefix test is a
     ``startswith`` on the URL without its scheme.  Quarantined lines carry a
     ``reason``.
     """
-    chosen = index.filter(F.col("crawl").isin(*crawls)).filter(
-        strip_http("url").startswith(url_prefix)
-    )
+    chosen = index.filter(strip_http("url").startswith(url_prefix))
+    if crawls is not None:
+        chosen = chosen.filter(F.col("crawl").isin(*crawls))
     flagged = chosen.withColumn("reason", range_error())
     good = typed_lines(flagged.filter(F.col("reason").isNull())).select(*INDEX_COLUMNS)
     bad = flagged.filter(F.col("reason").isNotNull())
