@@ -32,7 +32,7 @@ from netsift.session import materialize
 WIDTH, PERCENT = 5, 85
 BINS, BAND = 192, 6
 # Pairs that one bucket may form; beyond it the prefix join looks for links.
-CROWDED = 20_000
+CROWDED = 400
 _EMPTY = np.uint64(2**64 - 1)
 
 
