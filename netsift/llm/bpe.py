@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import codecs
 import json
+import re
 from collections.abc import Iterable, Iterator
 from heapq import heapify, heappop, heappush
 
@@ -22,9 +23,13 @@ from pyspark.sql import DataFrame
 
 # Where the vocabulary's split rule cuts: contractions, letters, numbers, others, white space.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# The same cuts in texts of ASCII only, for which the standard library's faster engine does.
+ASCII_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^\sA-Za-z0-9]+|\s+(?!\S)|\s+"
 END_OF_TEXT = "<|endoftext|>"
 # Words whose ids a task remembers, and ids that it decodes at a time.
 REMEMBERED, DECODED_AT_ONCE = 500_000, 1 << 16
+# Characters whose words are held and looked up together.
+CUT_AT_ONCE = 1 << 20
 
 
 def _byte_of_letter() -> dict[str, int]:
@@ -47,6 +52,23 @@ def sufficient_lookahead(merges: list[tuple[bytes, bytes]]) -> int:
     return furthest + longest
 
 
+class _Words(dict):
+    """Ids of each word as packed numbers, worked out when a word first comes up."""
+
+    def __init__(self, bpe: ByteBPE) -> None:
+        self.bpe = bpe
+
+    def __missing__(self, word: str) -> bytes:
+        long = len(word) > 64
+        ids = self.bpe.stretch(word.encode()) if long else self.bpe._merge(word.encode())
+        packed = np.fromiter(ids, self.bpe.sequence_type).tobytes()
+        if not long:
+            if len(self) >= REMEMBERED:
+                self.clear()
+            self[word] = packed
+        return packed
+
+
 class ByteBPE:
     """The vocabulary and merges of a tokenizer file's JSON text."""
 
@@ -69,8 +91,11 @@ class ByteBPE:
         self.end, self.padding = added.get(END_OF_TEXT, unused), unused + 1
         self.sequence_type = np.dtype("<u2" if self.padding < 1 << 16 else "<u4")
         self._added = regex.compile("|".join(map(regex.escape, sorted(added, key=len, reverse=True)))) if added else None
-        self._split = regex.compile(SPLIT)
-        self._known: dict[str, list[int]] = {}
+        self._split, self._ascii_split = regex.compile(SPLIT), re.compile(ASCII_SPLIT, re.ASCII)
+        self._words = _Words(self)
+        pair_keys = np.array([(x << 32) | y for x, y in self.ranks], np.int64)
+        self._order = np.argsort(pair_keys).astype(np.int32)
+        self._pair_keys, self._merged = pair_keys[self._order], np.array(self.merged, np.int64)
 
     def _merge(self, data: bytes) -> list[int]:
         """Apply the merges to a stretch of bytes, the earliest rank first, then from the left."""
@@ -106,6 +131,47 @@ class ByteBPE:
                     heappush(waiting, (ranks[ids[x], ids[y]], x, (ids[x], ids[y])))
         return [i for i in ids if i >= 0]
 
+    def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Rank of each pair's merge; beyond all ranks if there is none or an id is negative."""
+        keys = (left << 32) | right
+        at = np.minimum(np.searchsorted(self._pair_keys, keys), len(self._order) - 1)
+        return np.where((self._pair_keys[at] == keys) & (left >= 0) & (right >= 0), self._order[at], len(self._order))
+
+    def _learn(self, words: list[str]) -> None:
+        """Remember the ids of many short words at once: each round applies one merge to every word."""
+        words = sorted(words, key=len)
+        for start in range(0, len(words) if self.ranks else 0, 4096):
+            some = words[start : start + 4096]
+            data = list(map(str.encode, some))
+            sizes = np.fromiter(map(len, data), np.int64, len(data))
+            width = int(sizes.max()) + 1
+            ids = np.full((len(some), width), -1, np.int64)
+            ids[np.arange(width) < sizes[:, None]] = np.array(self.single)[np.frombuffer(b"".join(data), np.uint8)]
+            ranks = self._ranks(ids[:, :-1], ids[:, 1:])
+            row, place = np.arange(len(some)), np.arange(width - 1)
+            while True:
+                at = ranks[row].argmin(1)
+                best = ranks[row, at]
+                going = best < len(self._order)
+                row, at, best = row[going], at[going], best[going]
+                if not len(row):
+                    break
+                # What stands right of the merged pair moves one place to the left.
+                behind = place >= at[:, None] + 1
+                now, held = ids[row], ranks[row]
+                now[:, :-1] = np.where(behind, now[:, 1:], now[:, :-1])
+                held[:, :-1] = np.where(behind[:, :-1], held[:, 1:], held[:, :-1])
+                each = np.arange(len(row))
+                now[each, at] = self._merged[best]
+                held[each, at] = self._ranks(now[each, at], now[each, at + 1])
+                left = at > 0
+                held[each[left], at[left] - 1] = self._ranks(now[each[left], at[left] - 1], now[each[left], at[left]])
+                ids[row], ranks[row] = now, held
+            packed, size = ids.astype(self.sequence_type).tobytes(), self.sequence_type.itemsize
+            starts = np.arange(len(some)) * width * size
+            ends = starts + (ids >= 0).sum(1) * size
+            self._words.update(zip(some, map(packed.__getitem__, map(slice, starts.tolist(), ends.tolist()))))
+
     def stretch(self, data: bytes) -> Iterator[int]:
         """Ids of one unsplit stretch of bytes, emitted as soon as they are settled."""
         at, window = 0, 3 * self.lookahead
@@ -120,32 +186,56 @@ class ByteBPE:
             at = end
         yield from self._merge(data[at:])
 
-    def encode(self, text: str) -> list[int]:
-        """Ids of a text; the strings of added tokens become those tokens."""
-        ids: list[int] = []
-        at = 0
+    def packed(self, text: str) -> bytes:
+        """Ids of a text as numbers of ``sequence_type``; the strings of added tokens become those tokens."""
+        parts, at = [], 0
         for found in self._added.finditer(text) if self._added else ():
-            self._encode(text, at, found.start(), ids)
-            ids.append(self.added[found[0]])
+            parts += [self._packed(text[at : found.start()]), np.array([self.added[found[0]]], self.sequence_type).tobytes()]
             at = found.end()
-        self._encode(text, at, len(text), ids)
-        return ids
-
-    def _encode(self, text: str, start: int, end: int, ids: list[int]) -> None:
-        known = self._known
-        if start or end < len(text):
-            text = text[start:end]
-        for word in self._split.findall(text):
-            try:
-                ids += known[word]
-            except KeyError:
-                if len(word) > 64:
-                    ids.extend(self.stretch(word.encode()))
+        return b"".join([*parts, self._packed(text[at:])]) if at else self._packed(text)
+
+    def _cut(self, text: str) -> list[str]:
+        return (self._ascii_split if text.isascii() else self._split).findall(text)
+
+    def _packed(self, text: str) -> bytes:
+        return b"".join(map(self._words.__getitem__, self._cut(text)))
+
+    def packed_all(self, texts: list[str]) -> Iterator[bytes]:
+        """``packed`` of every text, with the new words of about a million characters learnt together."""
+        at = 0
+        while at < len(texts):
+            end, size = at, 0
+            while end < len(texts) and (end == at or size + len(texts[end]) <= CUT_AT_ONCE):
+                size += len(texts[end])
+                end += 1
+            found: list[bytes | None] = []
+            waiting, new = {}, set()
+            for i, text in enumerate(texts[at:end]):
+                found.append(None)
+                if self._added and self._added.search(text):
+                    found[i] = self.packed(text)
                     continue
-                if len(known) >= REMEMBERED:
-                    known.clear()
-                known[word] = found = self._merge(word.encode())
-                ids += found
+                words = self._cut(text)
+                parts = list(map(self._words.get, words))
+                try:
+                    found[i] = b"".join(parts)
+                except TypeError:
+                    unknown = {at: words[at] for at, part in enumerate(parts) if part is None}
+                    waiting[i] = parts, unknown
+                    new.update(unknown.values())
+            if len(self._words) + len(new) > REMEMBERED:
+                self._words.clear()
+            self._learn([word for word in new if len(word) <= 64])
+            for i, (parts, unknown) in waiting.items():
+                for place, word in unknown.items():
+                    parts[place] = self._words[word]
+                found[i] = b"".join(parts)
+            yield from found
+            at = end
+
+    def encode(self, text: str) -> list[int]:
+        """Ids of a text."""
+        return np.frombuffer(self.packed(text), self.sequence_type).tolist()
 
     def decode(self, ids: Iterable[int]) -> str:
         """Text of ids: a state machine turns bytes into characters, also where one spans tokens."""
@@ -182,7 +272,8 @@ def with_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
         for batch in batches:
             for at in range(0, max(1, len(batch)), 256):
                 part = batch.slice(at, 256)
-                ids = [bpe.encode(text.as_py() or "") for text in part.column("text")]
+                texts = [text or "" for text in part.column("text").to_pylist()]
+                ids = [np.frombuffer(x, bpe.sequence_type).tolist() for x in bpe.packed_all(texts)]
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), pa.array(ids, pa.list_(pa.int32())), pa.array(map(bpe.decode, ids), pa.string())],
                     ["doc_id", "ids", "decoded"],
@@ -204,14 +295,16 @@ def token_sequences(docs: DataFrame, tokenizer_path: str, length: int) -> DataFr
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = _tokenizer(shared.value)
         width = length * bpe.sequence_type.itemsize
+        end = np.array([bpe.end], bpe.sequence_type).tobytes()
         filling = np.full(length, bpe.padding, bpe.sequence_type).tobytes()
         for batch in batches:
             for at in range(0, len(batch), 256):
                 rows = []
-                for doc, text in zip(*(batch.slice(at, 256).column(x) for x in ("doc_id", "text"))):
-                    ids = np.array([*bpe.encode(text.as_py() or ""), bpe.end], bpe.sequence_type).tobytes()
+                docs, texts = (batch.slice(at, 256).column(x).to_pylist() for x in ("doc_id", "text"))
+                for doc, ids in zip(docs, bpe.packed_all([text or "" for text in texts])):
+                    ids += end
                     ids += filling[: -len(ids) % width]
-                    rows += [(doc.as_py(), i, ids[i * width : (i + 1) * width]) for i in range(len(ids) // width)]
+                    rows += [(doc, i, ids[i * width : (i + 1) * width]) for i in range(len(ids) // width)]
                 doc_ids, parts, tokens = zip(*rows)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(doc_ids, pa.int64()), pa.array(parts, pa.int32()), pa.array(tokens, pa.binary())], ["doc_id", "part", "tokens"]
