@@ -5,11 +5,15 @@ Pages of a host come from few templates, so their sequences align: a block in
 all pages is required, one in some is optional, a run of one path is a repeated
 group, and a text that differs from page to page is a slot.  Aligning a host's
 pages one after the other yields its wrapper, a regular expression without
-alternatives.  A page's main text is what stands in content slots.
+alternatives.  A group whose text is the same on all these pages is fixed text of
+the template.  A page's main text is what stands in content slots.
 
-A text in a content slot can still belong to the template.  Such texts are
-counted over all pages of a host: they stand beside different content on a large
-share of them.  Copies of a page have the same content, so they count once.
+Other texts of the template come and go.  They are counted over all pages of a
+host: they stand beside different content on a large share of them.  Copies of a
+page have the same content, so they count once here and in the wrapper.
+
+A heading or label can be the same on every page and still belong to the article,
+such as "Ingredients".  It stays if text of the page's own follows it.
 """
 
 from __future__ import annotations
@@ -37,7 +41,7 @@ SAMPLE_PAGES = 10
 CONSTANT_PAGES, CONSTANT_SHARE = 3, 0.5
 
 _MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(?P<close>/?)(?P<name>[A-Za-z][^\s/>]*)(?P<rest>(?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<[!?][^>]*>", re.S
+    r"<!--.*?(?:-->|\Z)|<(?P<close>/?)(?P<name>[A-Za-z][^\s/>]*)(?P<rest>(?:[^>=]++|=\s*(?:\"[^\"]*\"|'[^']*')|=)*+)>|<[!?][^>]*>", re.S
 )
 _ATTRIBUTE = re.compile(r"(?:^|\s)(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _RAW = frozenset("script style textarea title noscript template iframe".split())
@@ -52,6 +56,12 @@ _ASIDE_NAMES = frozenset(
     contentinfo cookie cookies disqus footer masthead menu nav navbar navigation newsletter notice notices popup promo
     promotion related replies reply search share sharing sidebar social sponsor sponsored subscribe widget""".split()
 )
+# Name parts that only say what shape such an element has.
+_SHAPES = frozenset(
+    """area bar block body bottom box button buttons container content entry form header icon icons inner item items left link
+    links list main outer panel post posts right row section slot text thread title top unit widgets wrap wrapper""".split()
+)
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6 dt th caption legend summary label".split())
 _MAIN = frozenset(["article", "main"])
 # Elements that an opening tag ends although no closing tag has come.
 _ENDS_P = frozenset(
@@ -71,12 +81,18 @@ class Block:
     main: bool
 
 
+def _beside(parts: list[str]) -> bool:
+    """Whether a name such as ``comment-list`` or ``top-ad`` marks an aside; ``share-price`` doesn't."""
+    marks = [x in _ASIDE_NAMES for x in parts]
+    return any(marks) and (marks[-1] or all(mark or x in _SHAPES for mark, x in zip(marks, parts)))
+
+
 def _label(name: str, rest: str) -> tuple[str, bool]:
     """An element's name with its classes, and whether its names mark it as beside the main text."""
     named = {k.lower(): a or b or c for k, a, b, c in _ATTRIBUTE.findall(rest)} if rest else {}
-    parts = {p for value in named.values() for p in re.split(r"[^a-z]+", value.lower())}
+    names = [re.findall("[a-z]+", x) for value in named.values() for x in value.lower().split()]
     classes = ".".join(sorted(named.get("class", "").lower().split()))
-    return f"{name}.{classes}" if classes else name, not parts.isdisjoint(_ASIDE_NAMES)
+    return f"{name}.{classes}" if classes else name, any(map(_beside, names))
 
 
 def blocks(page: str) -> Iterator[Block]:
@@ -139,9 +155,9 @@ def _folded(page: list[Block]) -> list[dict]:
     parts: list[dict] = []
     for b in page:
         if parts and parts[-1]["path"] == b.path:
-            parts[-1]["repeated"] = True
+            parts[-1] |= {"repeated": True, "text": None}
         else:
-            parts.append({"path": b.path, "optional": False, "repeated": False, "aside": b.aside, "main": b.main})
+            parts.append({"path": b.path, "optional": False, "repeated": False, "aside": b.aside, "main": b.main, "text": b.text})
     return parts
 
 
@@ -152,30 +168,38 @@ def _aligned(wrapper: list[dict], page: list[dict]) -> list[dict]:
     for kind, a, b, c, d in matcher.get_opcodes():
         if kind == "equal":
             for old, new in zip(wrapper[a:b], page[c:d]):
-                out.append(old | {"repeated": old["repeated"] or new["repeated"]})
+                text = old["text"] if old["text"] == new["text"] else None
+                out.append(old | {"repeated": old["repeated"] or new["repeated"], "text": text})
         else:
             out += [x | {"optional": True} for x in (*wrapper[a:b], *page[c:d])]
     return out
 
 
 def infer(pages: list[str]) -> list[dict]:
-    """The wrapper of pages of one host: its groups in order."""
+    """The wrapper of pages of one host: its groups in order, with the text of those where it is fixed.
+
+    Pages with the same content count once.  Fewer than ``CONSTANT_PAGES``
+    different ones don't tell fixed text from content.
+    """
+    distinct = {next(template_evidence(page))[1]: page for page in reversed(pages)}
     wrapper: list[dict] = []
-    for i, page in enumerate(pages):
+    for i, page in enumerate(reversed(distinct.values())):
         parts = _folded(list(blocks(page)))
         wrapper = _aligned(wrapper, parts) if i else parts
-    return wrapper
+    if len(distinct) < CONSTANT_PAGES:
+        return [x | {"text": None} for x in wrapper]
+    return [x | {"text": None} if x["optional"] else x for x in wrapper]
 
 
 @lru_cache(maxsize=256)
-def _slots(wrapper: str) -> tuple[bool, dict[str, bool]]:
-    """Whether the host's template has a main element, and for each path whether it is a content slot."""
+def _slots(wrapper: str) -> tuple[bool, dict[str, bool], frozenset[tuple[str, str]]]:
+    """Whether the host's template has a main element, for each path whether it is a content slot, and fixed texts."""
     groups = json.loads(wrapper)
     has_main = any(x["main"] and not x["aside"] for x in groups)
     slots: dict[str, bool] = {}
     for x in groups:
         slots[x["path"]] = slots.get(x["path"], False) or (not x["aside"] and (x["main"] or not has_main))
-    return has_main, slots
+    return has_main, slots, frozenset((x["path"], x["text"]) for x in groups if x["text"])
 
 
 def _digest(*parts: str) -> int:
@@ -199,22 +223,29 @@ def template_evidence(page: str) -> Iterator[tuple[int | None, int]]:
 
 
 def main_text(page: str, wrapper: str, constant: frozenset[int] = frozenset()) -> str:
-    """Texts of a page in its wrapper's content slots, one block a line, without the host's ``constant`` ones.
+    """Texts of a page in its wrapper's content slots, one block a line, without fixed and ``constant`` ones.
 
     A path that the wrapper lacks counts as a slot of the page's own, judged by
     the elements around it.  A page without any main element, in a host that has
     them, is read as a page of a host without.
     """
     found = list(blocks(page))
-    has_main, slots = _slots(wrapper)
+    has_main, slots, fixed = _slots(wrapper)
     own_main = any(b.main and not b.aside for b in found)
-    kept = []
+    kept: list[str] = []
+    headings: list[str] = []  # of the template, until text of the page follows
     for b in found:
         content = slots.get(b.path)
         if content is None or has_main != own_main or b.aside:
             content = not b.aside and (b.main or not own_main)
-        if content and not (constant and _digest(b.path, b.text) in constant):
-            kept.append(b.text)
+        if not content:
+            continue
+        heading = not _HEADINGS.isdisjoint(x.partition(".")[0] for x in b.path.split("/")[-1:])
+        if (b.path, b.text) in fixed or constant and _digest(b.path, b.text) in constant:
+            headings = [*headings, b.text] if heading else headings
+        else:
+            kept += [*headings, b.text]
+            headings = []
     return "\n".join(kept)
 
 

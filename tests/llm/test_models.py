@@ -1,5 +1,6 @@
 """Learnt operators on texts and labels made up here, judged on texts they have not seen; tokens and pages."""
 
+import json
 import os
 import random
 
@@ -145,3 +146,20 @@ def test_template_lines_inside_the_article_are_left_out(spark):
     got = {r.page_id: r.text for r in wrappers.main_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert all(got[i] == f"Head {i}\nA paragraph {i}\n" + ("A quoted law" if i < 4 else f"End {i}") for i in range(30))
     assert all("A paragraph 0\nEnd" in got[100 + i] for i in range(5))
+
+
+def test_headings_names_and_quotes_inside_the_article_keep_their_text(spark):
+    page = """<article><h1>Soup {0}</h1><h2>Ingredients</h2><ul><li>Leek {0}<li>Salt {0}</ul><h2>Method</h2>
+<p data-x=don't>Cut it's skin {0}</p><p class="share-price">Price {0}</p><div class="comment-list">Nice {0}</div><h2>Ratings</h2></article>"""
+    rows = [(i, f"https://a.example/{i}", page.format(f"n{i}")) for i in range(6)]
+    got = {r.page_id: r.text for r in wrappers.main_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {i: "Soup n{0}\nIngredients\nLeek n{0}\nSalt n{0}\nMethod\nCut it's skin n{0}\nPrice n{0}".format(i) for i in range(6)}
+
+
+def test_the_wrapper_tells_fixed_text_from_slots():
+    pages = [f"<div class=x1><p>Read our paper</div><div class=x2><p>Story {i}</div><p>Page {i % 2}" for i in range(5)]
+    wrapper = json.dumps(wrappers.infer(pages))
+    assert wrappers.main_text(pages[3], wrapper) == "Story 3\nPage 1"
+    assert wrappers.main_text(pages[3], "[]") == "Read our paper\nStory 3\nPage 1"
+    copies = json.dumps(wrappers.infer(pages[:1] * 5))
+    assert wrappers.main_text(pages[0], copies) == "Read our paper\nStory 0\nPage 0"
