@@ -75,8 +75,7 @@ def _titles(arr: Column) -> Column:
 def query_pages(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``(pages, quarantine)`` of query responses: one row per page entry.
 
-    Missing pages keep ``missing`` true with null scalar fields and empty
-    lists; absent lists are empty arrays.
+    Of missing pages all other fields are null; absent lists are empty arrays.
     """
     rows = responses.filter(F.col("api") == "query")
     bad = rows.filter(~parses()).withColumn("reason", F.lit("bad_json"))
@@ -91,10 +90,9 @@ def query_pages(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.when(~missing, F.col("p.title")).alias("title"),
         missing.alias("missing"),
         F.when(~missing, F.col("p.extract")).alias("extract"),
-        F.when(~missing, _titles(F.col("p.images"))).otherwise(F.array().cast("array<string>")).alias("images"),
-        F.when(~missing, _titles(F.col("p.links"))).otherwise(F.array().cast("array<string>")).alias("links"),
-        F.when(~missing, F.coalesce(F.transform("p.imageinfo", lambda x: x["url"]), F.array().cast("array<string>")))
-        .otherwise(F.array().cast("array<string>")).alias("image_urls"),
+        F.when(~missing, _titles(F.col("p.images"))).alias("images"),
+        F.when(~missing, _titles(F.col("p.links"))).alias("links"),
+        F.when(~missing, F.coalesce(F.transform("p.imageinfo", lambda x: x["url"]), F.array().cast("array<string>"))).alias("image_urls"),
     )
     return pages, bad
 
