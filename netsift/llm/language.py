@@ -137,21 +137,24 @@ def train(docs: DataFrame) -> LanguageModel:
     """Learn every language of ``docs(doc_id, text, lang)`` from a bounded sample of its texts.
 
     The texts are those with the least hash of their id; Spark keeps only that
-    many of each language in a task before it compares them across tasks.
+    many of each language in a task before it compares them across tasks.  Each
+    text gives a stretch from the beginning of each of its quarters.
     """
     by_language = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     known = docs.filter("lang is not null and doc_id is not null and text rlike '\\\\p{L}'")
     ids = known.select("doc_id", "lang").withColumn("at", F.row_number().over(by_language)).filter(F.col("at") <= TRAINING_TEXTS)
-    part = F.substring("text", 1, 40 * TRAINING_CHARS // TRAINING_TEXTS).alias("text")
+    quarter = F.ceil(F.char_length("text") / 4)
+    most = F.least(quarter, F.lit(10 * TRAINING_CHARS // TRAINING_TEXTS)).cast("int")
+    part = F.array(*[F.substring(F.col("text"), (quarter * i + 1).cast("int"), most) for i in range(4)]).alias("text")
     rows = known.join(F.broadcast(ids.select("doc_id", "lang")), ["doc_id", "lang"]).select("lang", "doc_id", part).distinct()
-    texts: dict[str, list[str]] = {}
+    texts: dict[str, list[list[str]]] = {}
     for row in sorted(rows.collect()):
         texts.setdefault(row.lang, []).append(row.text)
     is_letter = _is_letter()
     samples = {}
     for name, parts in texts.items():
         share = TRAINING_CHARS // len(parts)
-        samples[name] = np.concatenate([np.concatenate([_code_points(x)[:share], [32]]) for x in parts]).astype(np.int64)
+        samples[name] = np.concatenate([np.concatenate([_code_points(x)[: share // 4], [32]]) for text in parts for x in text]).astype(np.int64)
     letters = np.concatenate([x[is_letter[x]] for x in samples.values()]) if samples else np.empty(0, np.int64)
     seen, count = np.unique(letters, return_counts=True)
     seen = seen[np.argsort(-count, kind="stable")]

@@ -107,14 +107,16 @@ class TaggingModel:
     slopes: tuple[float, float] = (0.0, 0.0)
 
     def __post_init__(self) -> None:
-        self.slots = np.zeros(SLOTS, dtype=np.int32)
-        rising = np.argsort(np.maximum(np.abs(self.own), np.abs(self.stem)), kind="stable")  # of words that share a slot, the weightiest stays
-        self.slots[(self.keys[rising] % np.uint64(SLOTS)).astype(np.int64)] = rising
+        self.taken = np.zeros(SLOTS, dtype=bool)  # most unknown words need no search
+        self.taken[(self.keys % np.uint64(SLOTS)).astype(np.int64)] = True
 
     def ids(self, hashes: np.ndarray) -> np.ndarray:
-        """Places of known words in the weights; 0 for others."""
-        found = self.slots[(hashes % np.uint64(SLOTS)).astype(np.int64)]
-        return np.where(self.keys[found] == hashes, found, 0)
+        """Places of known words in the weights, whose keys ascend; 0 for others."""
+        out = np.zeros(len(hashes), dtype=np.int64)
+        maybe = np.flatnonzero(self.taken[(hashes % np.uint64(SLOTS)).astype(np.int64)])
+        found = np.minimum(np.searchsorted(self.keys, hashes[maybe]), len(self.keys) - 1)
+        out[maybe] = np.where(self.keys[found] == hashes[maybe], found, 0)
+        return out
 
     def emission(self, ids: np.ndarray, stems: np.ndarray, sentences: np.ndarray) -> np.ndarray:
         left, right = np.roll(ids, 1), np.roll(ids, -1)

@@ -163,3 +163,21 @@ def test_the_wrapper_tells_fixed_text_from_slots():
     assert wrappers.main_text(pages[3], "[]") == "Read our paper\nStory 3\nPage 1"
     copies = json.dumps(wrappers.infer(pages[:1] * 5))
     assert wrappers.main_text(pages[0], copies) == "Read our paper\nStory 0\nPage 0"
+
+
+def test_every_known_word_is_found():
+    keys = np.unique(np.concatenate([[0], np.random.default_rng(1).integers(1, 2**63, 60_000)]).astype(np.uint64))
+    model = toxicity.TaggingModel(keys, *(np.zeros(len(keys)) for _ in range(4)))
+    assert (model.ids(keys) == np.arange(len(keys))).all()
+    assert (model.ids(keys[1:] + np.uint64(1)) == 0).all()
+
+
+def test_languages_are_learnt_from_all_of_a_text(spark):
+    rng = random.Random(3)
+    header = "general notice " * 40  # made-up header that all texts share
+    syllables = {"a": "kalomi", "b": "xuzewy"}
+    text = lambda lang: header + " ".join("".join(rng.choices(syllables[lang], k=5)) for _ in range(400))
+    rows = [(i, text("ab"[i % 2]), "ab"[i % 2]) for i in range(60)]
+    model = language.train(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    plain = spark.createDataFrame([(i, text("ab"[i % 2])[len(header) :]) for i in range(20)], "doc_id long, text string")
+    assert {(r.doc_id % 2, r.lang_pred) for r in language.languages(plain, model).collect()} == {(0, "a"), (1, "b")}
