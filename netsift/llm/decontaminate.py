@@ -228,5 +228,10 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that hold no benchmark item."""
-    return docs.join(benchmark_matches(docs, benchmark).select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """The rows of ``docs`` that hold no benchmark item.
+
+    What a row holds is told from its text, so null and shared ids change nothing.
+    """
+    texts = docs.select(F.xxhash64("text").alias("doc_id"), "text")
+    leaks = benchmark_matches(texts, benchmark).select(F.col("doc_id").alias("leaking_text")).distinct()
+    return docs.join(leaks, F.xxhash64(docs["text"]) == leaks["leaking_text"], "left_anti").select(docs.columns)

@@ -269,3 +269,13 @@ def test_rare_contexts_stay_trusted_among_millions_of_others(spark):
     others = spark.range(0, 60, 1, 8).select(F.expr("repeat('id: 12345678 ', 100000)").alias("text"))
     docs = others.unionByName(spark.createDataFrame([(k,) for k in keys], "text string"))
     assert pii.trusted_contexts(docs) == ["api_key="]
+
+
+def test_leaks_with_null_or_shared_ids(spark):
+    rng = random.Random(8)
+    item, clean, other = (_text(rng, 30) for _ in range(3))
+    rows = [(None, f"{clean} {item} {other}"), (None, clean), (4, item), (4, other), (5, None), (6, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    kept = decontaminate.without_benchmark(docs, benchmark).collect()
+    assert {(r.doc_id, r.text) for r in kept} == {(None, clean), (4, other), (5, None), (6, "")}
