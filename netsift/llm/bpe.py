@@ -137,8 +137,9 @@ class ByteBPE:
         at = np.minimum(np.searchsorted(self._pair_keys, keys), len(self._order) - 1)
         return np.where((self._pair_keys[at] == keys) & (left >= 0) & (right >= 0), self._order[at], len(self._order))
 
-    def _learn(self, words: list[str]) -> None:
-        """Remember the ids of many short words at once: each round applies one merge to every word."""
+    def _learn(self, words: list[str]) -> dict[str, bytes]:
+        """Packed ids of many short words at once: each round applies one merge to every word."""
+        learnt: dict[str, bytes] = {}
         words = sorted(words, key=len)
         for start in range(0, len(words) if self.ranks else 0, 4096):
             some = words[start : start + 4096]
@@ -170,7 +171,8 @@ class ByteBPE:
             packed, size = ids.astype(self.sequence_type).tobytes(), self.sequence_type.itemsize
             starts = np.arange(len(some)) * width * size
             ends = starts + (ids >= 0).sum(1) * size
-            self._words.update(zip(some, map(packed.__getitem__, map(slice, starts.tolist(), ends.tolist()))))
+            learnt.update(zip(some, map(packed.__getitem__, map(slice, starts.tolist(), ends.tolist()))))
+        return learnt
 
     def stretch(self, data: bytes) -> Iterator[int]:
         """Ids of one unsplit stretch of bytes, emitted as soon as they are settled."""
@@ -223,12 +225,12 @@ class ByteBPE:
                     unknown = {at: words[at] for at, part in enumerate(parts) if part is None}
                     waiting[i] = parts, unknown
                     new.update(unknown.values())
-            if len(self._words) + len(new) > REMEMBERED:
-                self._words.clear()
-            self._learn([word for word in new if len(word) <= 64])
+            learnt = self._learn([word for word in new if len(word) <= 64])
+            if len(self._words) + len(learnt) <= REMEMBERED:  # frequent words come early and stay
+                self._words.update(learnt)
             for i, (parts, unknown) in waiting.items():
                 for place, word in unknown.items():
-                    parts[place] = self._words[word]
+                    parts[place] = learnt[word] if word in learnt else self._words[word]
                 found[i] = b"".join(parts)
             yield from found
             at = end
