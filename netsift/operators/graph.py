@@ -15,7 +15,6 @@ from __future__ import annotations
 
 import itertools
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -280,57 +279,56 @@ def ego_component_stats(egos: DataFrame, friends: DataFrame, edges: DataFrame) -
     )
 
 
-def simple_cycles(arcs: DataFrame, max_length: int = 4, group=("ego",)) -> DataFrame:
-    """Elementary directed cycles of 2..max_length vertices, once each.
+def _from_least(cycle: Column) -> Column:
+    """A cycle rotated to begin at its least vertex."""
+    at = F.array_position(cycle, F.array_min(cycle)).cast("int")
+    return F.concat(F.slice(cycle, at, F.size(cycle)), F.slice(cycle, F.lit(1), at - 1))
 
-    A cycle is written from its least vertex ``s``: paths start at ``s``,
-    extend only to vertices greater than ``s`` not yet on the path, and a
-    path of k vertices is a k-cycle when an arc leads back to ``s`` (a semi
-    join).  The longest cycles are met in the middle instead of walked to
-    the end: a path of ``max_length - 1`` vertices ending in ``b`` is joined
-    on ``(b, s)`` with the two-arc closings ``b -> c -> s``, so the paths of
-    ``max_length`` vertices that never close are not built at all.
+
+def simple_cycles(pairs: DataFrame, max_length: int = 4, group=("ego",)) -> DataFrame:
+    """Elementary cycles of 2..max_length vertices in both directions of distinct edges ``(group..., a, b)``.
+
+    Every cycle is written from its least vertex and in arc direction, so an
+    edge gives one cycle and each longer one appears twice.  It is found once:
+    at its top vertex, the one of highest degree (ties by id), two half paths
+    over lower vertices leave and meet.  Paths never climb to a vertex above
+    their start, so hubs are not walked through again and again.
     ``max_length`` bounds the output, which can otherwise grow exponentially.
     """
     if max_length < 2:
         raise ValueError("max_length must be at least 2")
     g = list(group)
-    arcs = arcs.select(*g, "src", "dst").filter(F.col("src") != F.col("dst")).distinct()
-    arcs = arcs.persist(StorageLevel.MEMORY_AND_DISK)
-    paths = arcs.filter(F.col("dst") > F.col("src")).select(
-        *g, F.col("src").alias("start"), F.col("dst").alias("last"), F.array("src", "dst").alias("path")
+    both = symmetrize(pairs, g)
+    degrees = both.groupBy(*g, "src").agg(F.count(F.lit(1)).alias("degree"))
+    arcs = (
+        both.join(degrees, [*g, "src"]).withColumn("up", F.struct("degree", "src")).drop("degree")
+        .join(degrees.withColumnRenamed("src", "dst"), [*g, "dst"])
+        .select(*g, "src", "dst", "up", F.struct("degree", F.col("dst").alias("src")).alias("down"))
     )
-    back = arcs.select(*g, F.col("src").alias("last"), F.col("dst").alias("start"))
-    found = []
-    for length in range(2, max_length):
-        # paths of `length` vertices are read twice: closed here, extended next
-        paths = paths.persist(StorageLevel.MEMORY_AND_DISK)
-        found.append(paths.join(back, [*g, "last", "start"], "left_semi").select(*g, "path"))
-        if length == max_length - 1:
-            break
-        paths = (
-            paths.join(arcs.select(*g, F.col("src").alias("last"), F.col("dst").alias("nxt")), [*g, "last"])
-            .filter((F.col("nxt") > F.col("start")) & ~F.array_contains("path", F.col("nxt")))
-            .select(*g, "start", F.col("nxt").alias("last"), F.concat("path", F.array("nxt")).alias("path"))
-        )
-    if max_length == 2:
-        found.append(paths.join(back, [*g, "last", "start"], "left_semi").select(*g, "path"))
-    else:
-        # closings b -> c -> s with b and c above s
-        closing = (
-            arcs.select(*g, F.col("src").alias("last"), F.col("dst").alias("mid"))
-            .join(arcs.select(*g, F.col("src").alias("mid"), F.col("dst").alias("start")), [*g, "mid"])
-            .filter((F.col("mid") > F.col("start")) & (F.col("last") > F.col("start")))
-        )
-        found.append(
-            paths.join(closing, [*g, "last", "start"])
-            .filter(~F.array_contains("path", F.col("mid")))
-            .select(*g, F.concat("path", F.array("mid")).alias("path"))
+    arcs = materialize(arcs, "cycle-arcs")
+    half = arcs.filter(F.col("down") < F.col("up")).select(
+        *g, F.col("up").alias("top"), F.col("dst").alias("last"), F.array("dst").alias("path")
+    )
+    halves = [half]
+    onward = arcs.select(*g, F.col("src").alias("last"), F.col("dst").alias("next"), "down")
+    for _ in range(2, (max_length + 1) // 2 + 1):
+        half = half.join(onward, [*g, "last"]).filter(
+            (F.col("down") < F.col("top")) & ~F.array_contains("path", F.col("next"))
+        ).select(*g, "top", F.col("next").alias("last"), F.concat("path", F.array("next")).alias("path"))
+        halves.append(half)
+    found = arcs.filter(F.col("src") < F.col("dst")).select(*g, F.array("src", "dst").alias("cycle"))
+    for length in range(3, max_length + 1):
+        there, back = halves[(length + 1) // 2 - 1], halves[length // 2 - 1].withColumnRenamed("path", "other")
+        inner = F.slice("path", F.lit(1), F.size("path") - 1)
+        # of the two ways round, keep the one that leaves by the lesser vertex
+        met = there.join(back, [*g, "top", "last"]).filter(
+            (F.element_at("path", 1) < F.element_at("other", 1)) & ~F.arrays_overlap(inner, F.col("other"))
         )
-    out = found[0]
-    for part in found[1:]:
-        out = out.unionByName(part)
-    return out.select(*g, F.col("path").alias("cycle"), F.size("path").cast("int").alias("length"))
+        home = F.reverse(F.slice("other", F.lit(1), F.size("other") - 1))
+        once = met.select(*g, _from_least(F.concat(F.array("top.src"), F.col("path"), home)).alias("cycle"))
+        turned = F.concat(F.slice("cycle", 1, 1), F.reverse(F.slice("cycle", F.lit(2), F.size("cycle"))))
+        found = found.unionByName(once.select(*g, F.explode(F.array("cycle", turned)).alias("cycle")))
+    return found.select(*g, "cycle", F.size("cycle").cast("int").alias("length"))
 
 
 def md5_unit(seed: str, a: Column, b: Column) -> Column:

@@ -17,7 +17,7 @@ from netsift.operators import extract as ex
 from netsift.operators import images as im
 from netsift.operators.html import parse_pages
 from netsift.operators.text import case_fold, clean_terms, ranked_search
-from netsift.session import ensure_checkpoint_dir, materialize
+from netsift.session import materialize
 from netsift.sources.snapshots import has_html, latest_by, latest_pages, latest_successful, usable_page
 from netsift.sources.tables import read_table
 
@@ -242,39 +242,39 @@ def follow_pagination_df(snapshots: DataFrame, starts: DataFrame | None = None,
                          item_class: str = "item") -> DataFrame:
     """Items of every listing chain, following next-page links until none is left.
 
-    Listing pages are computed once and checkpointed; each round joins the
-    frontier of all chains to them, so all listings advance together.
+    A chain ends where a page is missing, has no next page or leads back to a
+    page of the chain.  Each job doubles the stretch that is known of every
+    chain: a link table that leaps as far as the stretch is long takes its pages
+    to the next ones.  A page met twice keeps its first place.
     """
-    spark = snapshots.sparkSession
-    ensure_checkpoint_dir(spark)
     pages = latest_pages(snapshots)
     parsed = parse(pages.select("snap_id", "url", "html"))
     listing = ex.listing_pages(parsed, item_class)
-    listing = ex.with_targets(listing, href="next_href", out="next_url").select(
+    listing = materialize(ex.with_targets(listing, href="next_href", out="next_url").select(
         "url", "items", "next_url", "is_listing"
-    ).checkpoint()
+    ), "listing-pages")
+    urls = listing.select(F.col("url").alias("page_url"))
     if starts is None:
         starts = listing.filter("is_listing").select(F.col("url").alias("start_url"))
-    frontier = starts.select(
-        "start_url", F.lit(1).alias("page_no"), F.col("start_url").alias("page_url"),
-        F.array("start_url").alias("seen"),
-    ).distinct()
-    found = []
-    while True:  # no page comes twice in a chain, so chains end
-        step = frontier.join(listing, frontier["page_url"] == listing["url"]).checkpoint()
-        found.append(step.select("start_url", "page_no", "page_url", "items"))
-        frontier = step.filter(
-            F.col("next_url").isNotNull() & ~F.array_contains("seen", F.col("next_url"))
-        ).select(
-            "start_url", (F.col("page_no") + 1).alias("page_no"),
-            F.col("next_url").alias("page_url"), F.concat("seen", F.array("next_url")).alias("seen"),
+    known = starts.select("start_url", F.lit(1).alias("page_no"), F.col("start_url").alias("page_url"))
+    known = materialize(known.distinct().join(urls, "page_url", "left_semi"), "chain-pages")
+    leaps = listing.select("url", F.col("next_url").alias("page_url")).join(urls, "page_url", "left_semi")
+    length, count = 1, known.count()
+    while True:
+        leaps = materialize(leaps, "page-leaps")
+        further = known.withColumnRenamed("page_url", "url").join(leaps, "url").select(
+            "start_url", (F.col("page_no") + length).alias("page_no"), "page_url"
         )
-        if frontier.isEmpty():
+        known = known.unionByName(further).groupBy("start_url", "page_url").agg(F.min("page_no").alias("page_no"))
+        known = materialize(known, "chain-pages")
+        before, count = count, known.count()
+        if count == before:
             break
-    chains = found[0]
-    for part in found[1:]:
-        chains = chains.unionByName(part)
-    return chains.select(
+        leaps = leaps.withColumnRenamed("page_url", "middle").join(
+            leaps.withColumnRenamed("url", "middle"), "middle"
+        ).select("url", "page_url")
+        length *= 2
+    return known.join(listing.select(F.col("url").alias("page_url"), "items"), "page_url").select(
         "start_url", F.col("page_no").cast("int"), "page_url", F.posexplode("items").alias("pos", "item")
     ).select("start_url", "page_no", F.col("pos").cast("int"), "page_url", "item")
 

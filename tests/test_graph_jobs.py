@@ -57,7 +57,7 @@ def test_friend_components_match_union_find(spark, sf_small):
 
 def test_simple_cycles_small_example(spark):
     edges = spark.createDataFrame([(0, 1, 2), (0, 1, 3), (0, 2, 3), (0, 2, 4), (0, 3, 4)], "ego long, a long, b long")
-    got = {tuple(r.cycle) for r in gr.simple_cycles(gr.symmetrize(edges, group=["ego"]), 4, group=["ego"]).collect()}
+    got = {tuple(r.cycle) for r in gr.simple_cycles(edges, 4, group=["ego"]).collect()}
     assert len(got) == 11
     assert (1, 2) in got and (1, 2, 3) in got and (1, 3, 2) in got and (1, 2, 4, 3) in got
     assert all(c[0] == min(c) for c in got)
@@ -79,7 +79,7 @@ def _brute_cycles(adj, max_len):
     return out
 
 
-@pytest.mark.parametrize("max_len", [2, 3, 4, 5])
+@pytest.mark.parametrize("max_len", [2, 3, 4, 5, 6])
 def test_simple_cycles_match_brute_force_on_random_graph(spark, max_len):
     rng = random.Random(3)
     pairs = {tuple(sorted(rng.sample(range(9), 2))) for _ in range(16)}
@@ -88,8 +88,8 @@ def test_simple_cycles_match_brute_force_on_random_graph(spark, max_len):
         adj[a].add(b)
         adj[b].add(a)
     df = spark.createDataFrame([(1, a, b) for a, b in pairs], "ego long, a long, b long")
-    got = {tuple(r.cycle) for r in gr.simple_cycles(gr.symmetrize(df, group=["ego"]), max_len, group=["ego"]).collect()}
-    assert got == _brute_cycles(adj, max_len)
+    got = [tuple(r.cycle) for r in gr.simple_cycles(df, max_len, group=["ego"]).collect()]
+    assert sorted(got) == sorted(_brute_cycles(adj, max_len))
 
 
 def test_cycle_basis_counts_and_shapes(spark, sf_small):
