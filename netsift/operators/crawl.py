@@ -9,10 +9,6 @@ and checkpointed; each round is checkpointed too.
 
 from __future__ import annotations
 
-import io
-import zipfile
-import zlib
-
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,6 +16,7 @@ from pyspark.sql import types as T
 
 from netsift.functions.urls import url_path
 from netsift.session import ensure_checkpoint_dir, materialize
+from netsift.sources.zip_archives import bytes_members
 
 
 def reach(seeds: DataFrame, links: DataFrame, fetched: DataFrame, depth: int) -> DataFrame:
@@ -108,12 +105,6 @@ def archive_paths(reached: DataFrame, pdfs: DataFrame) -> DataFrame:
 
 # --- zip archives ---------------------------------------------------------------------------
 
-SHARD_TYPE = T.StructType([
-    T.StructField("shard", T.IntegerType()),
-    T.StructField("n_files", T.IntegerType()),
-    T.StructField("archive", T.BinaryType()),
-])
-
 ENTRY_TYPE = T.StructType([
     T.StructField("source", T.StringType()),
     T.StructField("path", T.StringType()),
@@ -121,43 +112,6 @@ ENTRY_TYPE = T.StructType([
 ])
 
 
-def zip_shards(files: DataFrame, shards: int) -> DataFrame:
-    """Pack ``(path, content)`` rows into one zip archive per shard.
-
-    Rows are spread over ``shards`` partitions by a hash of the path; each
-    task writes its rows into one archive.  Choose ``shards`` so that a
-    shard fits in a task's memory.
-    """
-    def pack(batches):
-        # Rows arrive sorted by shard, then path; a partition can hold more
-        # than one shard (hash partitioning of the shard id), so an archive
-        # closes whenever the shard id changes.
-        shard, buf, zf, n = None, None, None, 0
-
-        def close():
-            zf.close()
-            return pa.RecordBatch.from_arrays(
-                [pa.array([shard], pa.int32()), pa.array([n], pa.int32()), pa.array([buf.getvalue()], pa.binary())],
-                ["shard", "n_files", "archive"],
-            )
-
-        for batch in batches:
-            for sid, path, content in zip(batch.column("_s").to_pylist(), batch.column("path").to_pylist(),
-                                          batch.column("content").to_pylist()):
-                if sid != shard:
-                    if zf is not None:
-                        yield close()
-                    shard, buf, n = sid, io.BytesIO(), 0
-                    zf = zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED)
-                zf.writestr(path, content or b"")
-                n += 1
-        if zf is not None:
-            yield close()
-
-    keyed = files.select("path", "content", F.pmod(F.hash("path"), F.lit(shards)).cast("int").alias("_s"))
-    return keyed.repartition(shards, "_s").sortWithinPartitions("_s", "path").mapInArrow(pack, SHARD_TYPE)
-
-
 def zip_entries(archives: DataFrame, key: str, content: str = "content") -> DataFrame:
     """``(source, path, content)`` for every member of every zip body in ``archives``.
 
@@ -167,20 +121,10 @@ def zip_entries(archives: DataFrame, key: str, content: str = "content") -> Data
         for batch in batches:
             src, paths, bodies = [], [], []
             for k, body in zip(batch.column(key).to_pylist(), batch.column(content).to_pylist()):
-                try:
-                    with zipfile.ZipFile(io.BytesIO(body)) as zf:
-                        for info in zf.infolist():
-                            if info.is_dir():
-                                continue
-                            try:
-                                member = zf.read(info)
-                            except (zipfile.BadZipFile, zlib.error, OSError, EOFError, NotImplementedError, RuntimeError):
-                                member = None  # damaged, encrypted or of an unknown method
-                            src.append(str(k))
-                            paths.append(info.filename)
-                            bodies.append(member)
-                except (zipfile.BadZipFile, OSError, EOFError):
-                    continue
+                for path, member in bytes_members(body):
+                    src.append(str(k))
+                    paths.append(path)
+                    bodies.append(member)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(src, pa.string()), pa.array(paths, pa.string()), pa.array(bodies, pa.binary())],
                 ["source", "path", "content"],

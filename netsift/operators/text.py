@@ -6,6 +6,9 @@ folding, which Spark lacks, runs in Python.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import ahocorasick
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -103,6 +106,34 @@ def case_fold(text: Column) -> Column:
     return fold(text)
 
 
+def keywords_within(text: Column, keywords: list[str]) -> Column:
+    """``array<string>``: the keywords whose full case folding is part of the case-folded text.
+
+    An automaton of all keywords reads each text once, however many there are.
+    Every text holds the empty keyword; a null text holds none.
+    """
+    by_fold: dict[str, list[str]] = {}
+    for keyword in dict.fromkeys(keywords):
+        by_fold.setdefault(keyword.casefold(), []).append(keyword)
+    everywhere = by_fold.pop("", [])
+
+    @F.arrow_udf("array<string>")
+    def find(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        automaton = ahocorasick.Automaton()
+        for folded in by_fold:
+            automaton.add_word(folded, folded)
+        automaton.make_automaton()
+
+        def held(text: str) -> list[str]:
+            folds = {folded for _, folded in automaton.iter(text.casefold())} if by_fold else ()
+            return everywhere + [keyword for folded in folds for keyword in by_fold[folded]]
+
+        for texts in batches:
+            yield pa.array((None if t is None else held(t) for t in texts.to_pylist()), pa.list_(pa.string()))
+
+    return find(text)
+
+
 def chunk_words(text_col: str = "text", limit: int = 10000) -> Column:
     """Word chunks of a text, as an array of strings: each ends with the word that takes it past ``limit``.
 

@@ -16,7 +16,7 @@ from netsift.functions.urls import first_segment, host, last_segment
 from netsift.operators import extract as ex
 from netsift.operators import images as im
 from netsift.operators.html import parse_pages
-from netsift.operators.text import case_fold, clean_terms, ranked_search
+from netsift.operators.text import clean_terms, keywords_within, ranked_search
 from netsift.session import materialize
 from netsift.sources.snapshots import has_html, latest_by, latest_pages, latest_successful, usable_page
 from netsift.sources.tables import read_table
@@ -285,17 +285,10 @@ def follow_pagination(spark: SparkSession, root: str) -> DataFrame:
 
 
 def keyword_hits_df(snapshots: DataFrame, keywords) -> DataFrame:
-    kws = list(dict.fromkeys(keywords))
     pages = latest_pages(snapshots)
     texts = parse(pages.select("snap_id", "url", "html"), elements=False)
-    kw_arr = F.array(*[F.struct(F.lit(k).alias("k"), F.lit(k.casefold()).alias("f")) for k in kws])
-    folded = texts.select("snap_id", "url", case_fold(F.col("text")).alias("ft"))
-    hits = folded.select(
-        "snap_id", "url", F.explode(F.filter(kw_arr, lambda p: F.instr(F.col("ft"), p["f"]) > 0)).alias("p")
-    )
-    return hits.select(
-        "url", F.col("p.k").alias("keyword"), "snap_id"
-    )
+    found = texts.select("snap_id", "url", F.explode(keywords_within(F.col("text"), list(keywords))).alias("keyword"))
+    return found.select("url", "keyword", "snap_id")
 
 
 def keyword_hits(spark: SparkSession, root: str, keywords=DEFAULT_KEYWORDS) -> DataFrame:
