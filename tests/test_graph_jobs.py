@@ -198,3 +198,11 @@ def test_friend_arcs_and_edges_match_brute_force(spark, request, folder):
     assert got_arcs == want_arcs
     want_edges = {(min(a, b), max(a, b)) for a, b in want_arcs}
     assert {(r.a, r.b) for r in friends.undirected_edges(spark, root).collect()} == want_edges
+
+
+def test_triangles_and_squares_meet_without_a_join(spark, capsys):
+    edges = spark.createDataFrame([(0, a, b) for a in range(6) for b in range(a + 1, 6)], "ego long, a long, b long")
+    cycles = gr.simple_cycles(edges, 4, group=["ego"])
+    assert cycles.count() == 15 + 2 * 20 + 2 * 45
+    cycles.explain()
+    assert "Join" not in capsys.readouterr().out
