@@ -206,3 +206,11 @@ def test_triangles_and_squares_meet_without_a_join(spark, capsys):
     assert cycles.count() == 15 + 2 * 20 + 2 * 45
     cycles.explain()
     assert "Join" not in capsys.readouterr().out
+
+
+def test_rank_steps_broadcast_nothing(spark, capsys):
+    shares = spark.createDataFrame([(1, 2, 0.5), (1, 3, 0.5)], "src long, dst long, share double")
+    step = gr._handed_on(shares, spark.createDataFrame([(1, 4.0)], "vertex long, gain double"))
+    assert sorted(map(tuple, step.collect())) == [(2, 2.0), (3, 2.0)]
+    step.explain()
+    assert "Broadcast" not in capsys.readouterr().out
