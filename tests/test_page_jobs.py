@@ -6,6 +6,7 @@ from datetime import datetime
 import numpy as np
 import pytest
 
+from netsift.operators.html import parse_pages
 from netsift.plans import pages, site_links
 
 SCHEMA = "snap_id long, url string, fetched_at timestamp, status int, content_type string, html string, content binary"
@@ -104,3 +105,15 @@ def test_image_files_are_written_by_split(spark, workdir):
                                   "url string, split string, path string, content binary")
     pages.write_image_files(files, f"{workdir}/images")
     assert [bytes(r.content) for r in spark.read.parquet(f"{workdir}/images/split=val").collect()] == [b"2"]
+
+
+def test_pages_reach_python_in_small_batches(spark):
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    plain = spark.newSession()
+    plain.conf.unset(key)
+    pages = plain.createDataFrame([(1, "<p>a</p>")], "snap_id long, html string")
+    assert parse_pages(pages).first()["text"] == "a"
+    assert int(plain.conf.get(key)) <= 512
+    plain.conf.set(key, 2000)
+    parse_pages(pages)
+    assert plain.conf.get(key) == "2000"
