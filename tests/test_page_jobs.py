@@ -117,3 +117,12 @@ def test_pages_reach_python_in_small_batches(spark):
     plain.conf.set(key, 2000)
     parse_pages(pages)
     assert plain.conf.get(key) == "2000"
+
+
+def test_image_urls_in_a_session_without_settings(spark):
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    plain = spark.newSession()
+    plain.conf.unset(key)
+    snaps = plain.createDataFrame([(1, "http://a.test/", '<img src="b.png">')], "snap_id long, url string, html string")
+    assert pages.image_urls_df(snaps).first()["image_url"] == "http://a.test/b.png"
+    assert int(plain.conf.get(key)) <= 512
