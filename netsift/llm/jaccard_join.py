@@ -159,7 +159,7 @@ def _may_reach(x: str, y: str, percent: int) -> Column:
 
 
 def _by_size(rows: DataFrame, percent: int) -> DataFrame:
-    """``rows`` with ``own`` and ``other``: their size step, and each step where partners may be.
+    """``rows`` that may have partners, with ``own``, ``first`` and ``last``: their size step, and those where partners may be.
 
     A partner of size ``m`` needs ``rest >= percent / (100 + percent) * (n + m)``,
     where ``rest`` is what a document can still have in common with any other.
@@ -168,10 +168,9 @@ def _by_size(rows: DataFrame, percent: int) -> DataFrame:
     rest = F.least("before", F.col("k") - 1) + F.col("n") - F.col("rank")
     largest = F.least(rest * (100 + percent) / percent - F.col("n"), F.col("n") * 100 / percent)
     first, last = step(F.col("n") * percent / 100), step(F.greatest(largest, F.lit(1e-3)))
-    steps = F.when(first <= last, F.sequence(first, last)).otherwise(F.array().cast("array<int>"))
     few = F.col("holders") <= FEW_HOLDERS
-    own = F.when(few, F.lit(0)).otherwise(step(F.col("n")))
-    return rows.withColumn("own", own).withColumn("other", F.explode(F.when(few, F.array(F.lit(0))).otherwise(steps)))
+    steps = {"own": step(F.col("n")), "first": first, "last": last}
+    return rows.withColumns({name: F.when(few, 0).otherwise(x) for name, x in steps.items()}).filter("first <= last")
 
 
 def _across(shared: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
@@ -183,8 +182,9 @@ def _across(shared: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
         F.sum("n").alias("holders"), F.max_by("component", "n").alias("main"), F.count(F.lit(1)).alias("components")
     )
     labelled = _by_size(labelled.join(holders.filter("components > 1").drop("components"), "shingle"), percent)
-    x, y = labelled.filter("component != main").alias("x"), labelled.alias("y")
-    same_place = (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.own") == F.col("y.other")) & (F.col("x.other") == F.col("y.own"))
+    # Only documents outside the main component look for partners, so a large group of copies stays one row each.
+    x, y = labelled.filter("component != main").withColumn("other", F.explode(F.sequence("first", "last"))).alias("x"), labelled.alias("y")
+    same_place = (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.other") == F.col("y.own")) & F.col("x.own").between(F.col("y.first"), F.col("y.last"))
     # Two documents outside the main component meet twice.
     once = (F.col("y.component") == F.col("y.main")) | (F.col("x.set_id") < F.col("y.set_id"))
     met = x.join(y, same_place & (F.col("x.component") != F.col("y.component")) & once & _may_reach("x", "y", percent))

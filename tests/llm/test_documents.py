@@ -279,3 +279,8 @@ def test_leaks_with_null_or_shared_ids(spark):
     benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
     kept = decontaminate.without_benchmark(docs, benchmark).collect()
     assert {(r.doc_id, r.text) for r in kept} == {(None, clean), (4, other), (5, None), (6, "")}
+
+
+def test_holders_of_a_common_shingle_stay_one_row_each(spark):
+    rows = spark.range(100).selectExpr("id as set_id", "140 + id % 5 as n", "0 as rank", "0 as before", "1 as k", "1000 as holders")
+    assert jaccard_join._by_size(rows, 85).count() == 100
