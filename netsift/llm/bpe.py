@@ -21,6 +21,8 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
+from netsift.session import small_batches
+
 # Where the vocabulary's split rule cuts: contractions, letters, numbers, others, white space.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 # The same cuts in texts of ASCII only, for which the standard library's faster engine does.
@@ -266,6 +268,7 @@ def with_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     ``ids`` are the token ids and ``decoded`` is the text they stand for.  A
     null or empty text has no ids.  The tokenizer file is read once, here.
     """
+    small_batches(docs.sparkSession)
     with open(tokenizer_path, encoding="utf-8") as file:
         shared = docs.sparkSession.sparkContext.broadcast(file.read())
 
@@ -291,6 +294,7 @@ def token_sequences(docs: DataFrame, tokenizer_path: str, length: int) -> DataFr
     two bytes each, or four for a vocabulary that needs them.  A null or empty text is one
     sequence that holds the end id only.
     """
+    small_batches(docs.sparkSession)
     with open(tokenizer_path, encoding="utf-8") as file:
         shared = docs.sparkSession.sparkContext.broadcast(file.read())
 

@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from netsift.session import materialize, small_batches
+
 # Share of an item's characters that may be edited.
 EDITED = 0.2
 # Share of the items with that many characters edited, at random places, that the search must find.
@@ -28,6 +30,8 @@ STRETCHES = ((80, 9), (40, 6), (4, 4), (3, 3), (2, 2), (1, 1))
 DRIFT = 6
 # Items sought in one pass over the documents, and bytes of text searched at once.
 ITEMS_AT_ONCE, TEXT_AT_ONCE = 2_000, 1 << 20
+# Up to so many leaking texts (16 MB of hashes), the hashes are broadcast and texts don't cross a shuffle.
+BROADCAST_LEAKS = 2_000_000
 _FILTER_BITS = 22
 _APART = b"\xff"  # never occurs in UTF-8
 
@@ -200,6 +204,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     nothing, nor do such texts.  Items are taken in blocks of bounded size, each
     sought in all documents.
     """
+    small_batches(docs.sparkSession)
     schema = "doc_id long, item_id long, edits int, similarity double"
     items = benchmark.filter("item_id is not null and text is not null").select("item_id", "text").distinct()
     found = docs.sparkSession.createDataFrame([], schema)
@@ -233,5 +238,7 @@ def without_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     What a row holds is told from its text, so null and shared ids change nothing.
     """
     texts = docs.select(F.xxhash64("text").alias("doc_id"), "text")
-    leaks = benchmark_matches(texts, benchmark).select(F.col("doc_id").alias("leaking_text")).distinct()
+    leaks = materialize(benchmark_matches(texts, benchmark).select(F.col("doc_id").alias("leaking_text")).distinct(), "leaking-texts")
+    if leaks.count() <= BROADCAST_LEAKS:
+        leaks = F.broadcast(leaks)
     return docs.join(leaks, F.xxhash64(docs["text"]) == leaks["leaking_text"], "left_anti").select(docs.columns)

@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 
 from netsift.llm.words import mix, shingle_sets
 from netsift.operators.graph import component_labels
-from netsift.session import materialize
+from netsift.session import materialize, small_batches
 
 WIDTH = 5
 # The sketch has SLABS * SLAB_SIZE counters: 4 MB, whatever the corpus holds.
@@ -249,6 +249,7 @@ def similar_document_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
     stay repeated; an empty table gives an empty result.  Two documents link when
     ``100 * common >= percent * all`` for the shingles that both and either have.
     """
+    small_batches(docs.sparkSession)
     first = materialize(
         docs.select("doc_id", "text").mapInArrow(
             _sizes_and_counts, "doc_id long, set_id long, n_shingles long, slab int, counts binary"

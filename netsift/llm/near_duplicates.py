@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from netsift.llm import jaccard_join
 from netsift.llm.words import mix, shingle_sets
 from netsift.operators.graph import component_labels
-from netsift.session import materialize
+from netsift.session import materialize, small_batches
 
 WIDTH, PERCENT = 5, 85
 BINS, BAND = 192, 6
@@ -119,6 +119,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     none and links with nothing.  Repeated rows stay repeated.  A row without an
     id is grouped with equal texts only.  An empty table gives an empty result.
     """
+    small_batches(docs.sparkSession)
     kind = "doc_id long, set_id long, n_shingles long, buckets array<long>"
     sketched = materialize(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(_sketched, kind), "sketches")
     classes = sketched.filter("set_id is not null").groupBy("set_id").agg(

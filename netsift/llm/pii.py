@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from netsift.session import materialize
+from netsift.session import materialize, small_batches
 
 KINDS = ("email", "ip", "card", "phone", "identifier")
 # Rounds of scoring, the score that makes a context trusted, and the distinct values it must have held.
@@ -107,6 +107,7 @@ def trusted_contexts(docs: DataFrame) -> list[str]:
                 [pa.array(x, t) for x, t in zip(columns, (pa.string(), pa.string(), pa.float64()))], ["context", "value", "seed"]
             )
 
+    small_batches(docs.sparkSession)
     found = docs.select("text").mapInArrow(seen, "context string, value string, seed double")
     links = found.groupBy("context", "value").agg(F.max("seed").alias("seed"))
     links = materialize(links, "identifier-contexts")

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from netsift.llm.words import joined, text_slices, word_hashes, word_spans
+from netsift.session import small_batches
 
 FEATURES = (
     "log_bytes", "letters", "capitals", "digits", "spaces", "stops", "symbols", "word_length",
@@ -167,6 +168,7 @@ def train(sample: DataFrame, share: float) -> AdditiveModel:
                 [pa.array(list(rows), pa.list_(pa.float64())), batch.column("label")], ["features", "label"]
             )
 
+    small_batches(sample.sparkSession)
     rows = sample.mapInArrow(features, "features array<double>, label int").toPandas()
     x = np.array(rows["features"].tolist()).reshape(-1, len(FEATURES))
     order = np.lexsort((*x.T, rows["label"]))  # the same model however the rows arrive

@@ -284,3 +284,15 @@ def test_leaks_with_null_or_shared_ids(spark):
 def test_holders_of_a_common_shingle_stay_one_row_each(spark):
     rows = spark.range(100).selectExpr("id as set_id", "140 + id % 5 as n", "0 as rank", "0 as before", "1 as k", "1000 as holders")
     assert jaccard_join._by_size(rows, 85).count() == 100
+
+
+def test_texts_without_benchmark_cross_no_shuffle(spark):
+    plain = spark.newSession()
+    plain.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    plain.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    docs = plain.createDataFrame([(1, "one two three four five six"), (2, "seven")], "doc_id long, text string")
+    benchmark = plain.createDataFrame([(1, "two three four five")], "item_id long, text string")
+    kept = decontaminate.without_benchmark(docs, benchmark)
+    assert [r.doc_id for r in kept.collect()] == [2]
+    assert "Exchange hashpartitioning" not in kept._jdf.queryExecution().executedPlan().toString()
+    assert int(plain.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")) <= 512
